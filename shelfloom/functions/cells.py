@@ -1,7 +1,8 @@
 """Reading spreadsheet cells, in which every value arrives as hand-typed text.
 
 These expressions run on every raw row, so each first tries a cheap test that clean cells pass and
-pays for trimming or replacing only on the dirty rest.
+pays for trimming or replacing only on the dirty rest. They are also kept short: Spark generates
+one method for a whole row, and the JVM does not compile methods of more than 8,000 bytes.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ WHITE_SPACE = (
 MONEY = "decimal(18,6)"
 
 _NUMBER = r"\A[+-]?\d{1,12}(?:\.\d+)?\z"
-_NUMBER_DECORATION = f"[元¥,{WHITE_SPACE}]"
+_NUMBER_DECORATION = f"元¥,{WHITE_SPACE}"
 _PLAIN_DAY = r"\A20\d\d-\d\d-\d\d\z"
 _TIME = (
     r"\A(?:19|[2-9]\d)\d\d[-/]\d\d?[-/]\d\d?"
@@ -32,7 +33,10 @@ _TIME = (
 def text(cell: ColumnOrName) -> Column:
     """The cell without surrounding white space; null if nothing is left."""
     cell = as_column(cell)
-    unpadded = _starts_visibly(cell) & _starts_visibly(F.substring(cell, -1, 1))
+    ends = cell, F.substring(cell, -1, 1)
+    low, high = F.least(*ends), F.greatest(*ends)
+    # No white space lies within visible ASCII or beyond U+3000, where the Chinese characters are.
+    unpadded = (low >= "\u3001") | ((low >= "!") & (high < "\x7f"))
     return F.when(unpadded, cell).otherwise(F.nullif(_trim(cell), F.lit("")))
 
 
@@ -62,17 +66,12 @@ def day(cell: ColumnOrName) -> Column:
     return F.when(cell.rlike(_PLAIN_DAY), cell).otherwise(_dashed_time(cell)).try_cast("date")
 
 
-def _starts_visibly(value: Column) -> Column:
-    """True if the first character is in one of two ranges that hold no white space."""
-    return (value >= "\u3001") | value.between("!", "\x7f")
-
-
 def _trim(cell: Column) -> Column:
     return F.btrim(cell, F.lit(WHITE_SPACE))
 
 
 def _digits(cell: Column) -> Column:
-    bare = F.regexp_replace(cell, _NUMBER_DECORATION, "")
+    bare = F.translate(cell, _NUMBER_DECORATION, "")
     return F.when(cell.rlike(_NUMBER), cell).when(bare.rlike(_NUMBER), bare).otherwise("0")
 
 

@@ -26,7 +26,9 @@ def fit_kmeans(
 
     def fit(run: tuple[int, int]) -> KMeansModel:
         size, restart = run
-        return KMeans(k=size, seed=SEED + restart, maxIter=300, tol=tolerance).fit(vectors)
+        # The default block solver fails when it finds fewer distinct centres than asked for.
+        learner = KMeans(k=size, seed=SEED + restart, maxIter=300, tol=tolerance, solver="row")
+        return learner.fit(vectors)
 
     runs = list(product(sizes, range(restarts)))
     best: dict[int, KMeansModel] = {}
