@@ -7,11 +7,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfloom.functions.arithmetic import or_else, ratio, row_count, sums, total
+from shelfloom.functions.arithmetic import or_else, ratio, row_count, sums
 from shelfloom.functions.dates import seconds_between
 from shelfloom.ml.payments import payment_examples
 from shelfloom.ml.refunds import paid_orders
 from shelfloom.operators.classification_metrics import binary_metrics, roc_points, tally_scores
+from shelfloom.operators.encoding import positive_rate, tally_labels
 from shelfloom.operators.joins import attach, overall
 from shelfloom.operators.regression_metrics import bin_residuals, error_metrics
 from shelfloom.operators.summaries import stacked
@@ -30,9 +31,7 @@ def measure_pay_rates(examples: DataFrame) -> DataFrame:
     All orders of a group share their score, so the groups' counts are all that is needed.
     """
     keys = [key for group in PAY_RATE_SCORERS.values() for key in group]
-    counts = [total("is_paid").alias("positives"), total(1 - F.col("is_paid")).alias("negatives")]
-    cells = materialize(examples.groupBy(keys).agg(*counts))
-    pay_rate = ratio(F.sum("positives"), F.sum(F.col("positives") + F.col("negatives")))
+    cells, pay_rate = materialize(tally_labels(examples, keys, "is_paid")), positive_rate()
     groups = [
         cells.groupBy(group)
         .agg(pay_rate.alias("threshold"), *sums("positives", "negatives"))

@@ -59,7 +59,8 @@ def assign_and_save(vectors: DataFrame, key: str, model: KMeansModel, folder: st
     predicted = model.transform(vectors)
     firsts = sorted(predicted.groupBy("prediction").agg(F.min(key)).collect(), key=lambda r: r[1])
     cluster_ids = {row.prediction: cluster_id for cluster_id, row in enumerate(firsts)}
-    model.write().overwrite().save(f"{folder}/kmeans")
+    StoragePath(vectors.sparkSession, f"{folder}/kmeans").vacate()
+    model.save(f"{folder}/kmeans")
     StoragePath(vectors.sparkSession, f"{folder}/cluster_ids.json").write_json(cluster_ids)
 
     centres = F.array(*[F.lit(centre) for centre in model.clusterCenters()])

@@ -7,16 +7,17 @@ as Parquet tables under ``encodings/``, and one Spark ML pipeline per candidate.
 from __future__ import annotations
 
 from dataclasses import asdict
+from itertools import chain
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfloom.ml.task import Task
-from shelfloom.operators.encoding import apply_codes, fit_codes, fit_rates
+from shelfloom.operators.encoding import apply_codes, fit_codes, fit_rates, tally_labels
 from shelfloom.operators.joins import attach
 from shelfloom.sources.files import StoragePath
 from shelfloom.sources.output import Output
-from shelfloom.workspace import run_concurrently
+from shelfloom.workspace import materialize, run_concurrently
 
 _CODES = "codes"
 
@@ -49,17 +50,22 @@ class SavedModels:
         StoragePath(self.spark, f"{self.folder}/task.json").write_json(manifest)
 
     def save_pipeline(self, candidate: str, pipeline: PipelineModel) -> None:
-        pipeline.write().overwrite().save(f"{self.folder}/{candidate}")
+        StoragePath(self.spark, f"{self.folder}/{candidate}").vacate()
+        pipeline.save(f"{self.folder}/{candidate}")
         self._pipelines[candidate] = pipeline
 
     def fit_encodings(self, training_rows: DataFrame) -> None:
-        """Learn and save the task's codes and group rates."""
+        """Learn and save the task's codes and group rates, reading the rows only once."""
         task, out = self.task, Output(self.spark, f"{self.folder}/encodings")
+        groups = training_rows
+        if task.rates:
+            keys = sorted({*task.codes.values(), *chain(*task.rates.values())})
+            groups = materialize(tally_labels(training_rows, keys, task.target))
 
         def fit(name: str) -> DataFrame:
             if name == _CODES:
-                return out.table(name, fit_codes(training_rows, task.codes))
-            return out.table(name, fit_rates(training_rows, task.rates[name], task.target, name))
+                return out.table(name, fit_codes(groups, task.codes))
+            return out.table(name, fit_rates(groups, task.rates[name], name))
 
         names = [*task.rates, _CODES] if task.codes else [*task.rates]
         self._encodings = dict(zip(names, run_concurrently(self.spark, fit, names)))

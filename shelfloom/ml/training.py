@@ -25,10 +25,11 @@ TREE_MODELS = ("forest", "boosted")
 
 @dataclass(frozen=True)
 class Training:
-    """A finished run: its models, its stored examples, their profile and the test metrics."""
+    """A finished run. ``tested`` holds the test rows' targets and one column per candidate."""
 
     models: SavedModels
     examples: DataFrame
+    tested: DataFrame
     profile: dict[str, Any]
     metrics: dict[str, dict[str, Any]]
 
@@ -74,7 +75,7 @@ def train(task: Task, examples: DataFrame, out: Output) -> Training:
     importances = {name: dict(models.importances(name)) for name in trees}
     report = {**profile, "best": models.best, "metrics": metrics, "importances": importances}
     out.figures(f"{task.name}_training", report)
-    return Training(models, examples, profile, metrics)
+    return Training(models, examples, tested, profile, metrics)
 
 
 def encode_in_sample(task: Task, examples: DataFrame) -> DataFrame:

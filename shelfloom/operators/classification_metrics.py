@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfloom.functions.arithmetic import ColumnOrName, as_column, ratio, row_count, total
+from shelfloom.operators.encoding import tally_labels
 from shelfloom.operators.ordering import with_running_totals
 from shelfloom.operators.summaries import stacked
 from shelfloom.workspace import materialize
@@ -16,12 +17,8 @@ from shelfloom.workspace import materialize
 def tally_scores(rows: DataFrame, label: str, scores: Mapping[str, ColumnOrName]) -> DataFrame:
     """The ``positives`` (label 1) and ``negatives`` at each ``threshold`` of each ``scorer``."""
     as_doubles = {name: as_column(score).cast("double") for name, score in scores.items()}
-    positive = F.col(label) == 1
-    return (
-        rows.select(label, stacked(as_doubles, "scorer", "threshold"))
-        .groupBy("scorer", "threshold")
-        .agg(F.count_if(positive).alias("positives"), F.count_if(~positive).alias("negatives"))
-    )
+    scored = rows.select(label, stacked(as_doubles, "scorer", "threshold"))
+    return tally_labels(scored, ["scorer", "threshold"], label)
 
 
 def roc_points(tally: DataFrame) -> DataFrame:

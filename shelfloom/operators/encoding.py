@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfloom.functions.arithmetic import or_else, ratio
@@ -39,6 +39,19 @@ def apply_codes(rows: DataFrame, codes: DataFrame, sources: Mapping[str, str]) -
     return rows.withColumns({name: or_else(name, 0) for name in sources})
 
 
-def fit_rates(rows: DataFrame, keys: Sequence[str], label: str, name: str) -> DataFrame:
-    """The share of rows with ``label`` 1 in each group, in a column called ``name``."""
-    return rows.groupBy(*keys).agg(ratio(F.sum(label), F.count(label)).alias(name))
+def tally_labels(rows: DataFrame, keys: Sequence[str], label: str) -> DataFrame:
+    """The ``positives`` (label 1) and ``negatives`` of each group."""
+    positive = F.col(label) == 1
+    return rows.groupBy(*keys).agg(
+        F.count_if(positive).alias("positives"), F.count_if(~positive).alias("negatives")
+    )
+
+
+def positive_rate() -> Column:
+    """The share of positives, as an aggregate over a tally."""
+    return ratio(F.sum("positives"), F.sum(F.col("positives") + F.col("negatives")))
+
+
+def fit_rates(tally: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """Roll a tally up to the share of positives per ``keys``, in a column called ``name``."""
+    return tally.groupBy(*keys).agg(positive_rate().alias(name))

@@ -64,6 +64,13 @@ def wholesale_figures(dated_lines: DataFrame) -> DataFrame:
     )
 
 
+def first_rows(rows: DataFrame, count: int) -> DataFrame:
+    """The first rows of a sheet. Their numbers are found first, so only they get parsed."""
+    numbers = rows.select(ROW_NO).orderBy(ROW_NO).limit(count)
+    (last,) = numbers.agg(F.max(ROW_NO)).first()
+    return rows.where(F.col(ROW_NO) <= F.lit(last)).orderBy(ROW_NO).limit(count)
+
+
 def source_overview(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, preview_rows: int = 1000
 ) -> DataFrame:
@@ -71,7 +78,7 @@ def source_overview(
     tables, out = Tables(spark, data_dir), Output(spark, out_dir)
     lines, catalog = tables.dated_lines(), tables.catalog()
     out.report("products_per_category", label_counts(catalog, "category", "products"))
-    out.csv("channel_lines_preview", lines.orderBy(ROW_NO).limit(preview_rows))
+    out.csv("channel_lines_preview", first_rows(lines, preview_rows))
     return publish(
         side_by_side(
             retail_figures(tables.orders()),

@@ -17,17 +17,17 @@ _DIALECT = {
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
-    """Write a folder of UTF-8 part files, each starting with a byte-order mark and the header.
+    """Write a new folder of UTF-8 part files, each starting with a byte-order mark and the header.
 
     Spreadsheet programs need the mark to recognise Chinese text.
     """
     first = rows.columns[0]
     marked = rows.withColumnRenamed(first, BYTE_ORDER_MARK + first)
-    marked.write.options(**_DIALECT, lineSep="\n").mode("overwrite").csv(path)
+    marked.write.options(**_DIALECT, lineSep="\n").csv(path)
 
 
 def read_export(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read what :func:`write_csv` wrote, with or without the byte-order mark."""
+    """Read what :func:`write_csv` wrote, with or without the mark. Empty text is null."""
     options = {**_DIALECT, "lineSep": "\n", "multiLine": True, "mode": "FAILFAST"}
     return spark.read.schema(schema).options(**options).csv(path)
 

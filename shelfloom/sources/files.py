@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+import time
+import uuid
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -12,7 +14,8 @@ class StoragePath:
     """A path on any file system that Spark can reach: local, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._make_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._path = self._make_path(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
@@ -22,6 +25,16 @@ class StoragePath:
         """The existing paths that this path matches as a glob pattern."""
         return [found.getPath().toString() for found in self._system.globStatus(self._path) or ()]
 
+    def vacate(self) -> None:
+        """Make room for a new result. What was here is kept, in ``_replaced`` beside it."""
+        if not self.exists():
+            return
+        stamp = f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
+        archive = self._make_path(self._path.getParent(), "_replaced")
+        kept_as = self._make_path(archive, f"{stamp}-{self._path.getName()}")
+        if not (self._system.mkdirs(archive) and self._system.rename(self._path, kept_as)):
+            raise OSError(f"Could not move {self._path.toString()} out of the way")
+
     def write_json(self, document: Any) -> None:
         """Store a small document, such as a report or a model's feature list."""
         content = json.dumps(document, ensure_ascii=False, indent=2, default=str)

@@ -43,7 +43,8 @@ class Output:
     """Where a job leaves its data sets, reports and models.
 
     Everything gets a fixed name below the folder, so a rerun replaces the job's own results and
-    touches nothing else. Without a folder, a new one is taken in the cluster's shared folder.
+    touches nothing else. Replaced results are set aside and never deleted. Without a folder, a new
+    one is taken in the cluster's shared folder.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
@@ -55,13 +56,13 @@ class Output:
 
     def table(self, name: str, rows: DataFrame) -> DataFrame:
         """Store a Parquet table and return it as stored, so later steps do not compute it again."""
-        path = self._announce(f"{name}.parquet")
-        rows.write.mode("overwrite").parquet(path)
+        path = self._vacant_path(f"{name}.parquet")
+        rows.write.parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def csv(self, name: str, rows: DataFrame) -> None:
         """Export rows as CSV. Sorted rows stay in order across the part files."""
-        write_csv(rows, self._announce(f"{name}.csv"))
+        write_csv(rows, self._vacant_path(f"{name}.csv"))
 
     def export(self, name: str, rows: DataFrame, *order: Column | str) -> DataFrame:
         """Compute rows once, export them as CSV in the given order and return them."""
@@ -71,8 +72,7 @@ class Output:
 
     def json(self, name: str, rows: DataFrame) -> None:
         """Export rows as JSON lines."""
-        writer = publish(rows).write.mode("overwrite").option("ignoreNullFields", False)
-        writer.json(self._announce(f"{name}.json"))
+        publish(rows).write.json(self._vacant_path(f"{name}.json"), ignoreNullFields=False)
 
     def metrics(self, name: str, rows: DataFrame) -> DataFrame:
         """Compute a table of metrics once, export it as CSV and as JSON, and return it."""
@@ -89,6 +89,7 @@ class Output:
         logger.info("%s: %s", name, figures)
         StoragePath(self.spark, self.path(f"reports/{name}.json")).write_json(figures)
 
-    def _announce(self, name: str) -> str:
+    def _vacant_path(self, name: str) -> str:
         logger.info("Writing %s", self.path(name))
+        StoragePath(self.spark, self.path(name)).vacate()
         return self.path(name)

@@ -15,6 +15,7 @@ from shelfloom.sources import schemas, typed
 from shelfloom.sources.output import publish
 from shelfloom.sources.tables import Tables, newest_counts
 from shelfloom.streaming.upsert_table import UpsertTable
+from shelfloom.workspace import materialize
 
 DEALER_ORDER = ["customer_id", "order_id"]
 
@@ -72,8 +73,10 @@ class DealerLedger:
 
 
 def _insert_unseen(table: UpsertTable, rows: DataFrame, version: int) -> DataFrame:
-    offered = rows.select(table.keys).distinct()
-    return table.upsert(offered.join(table.changes(version), table.keys, "left_anti"), version)
+    offered = materialize(rows.select(table.keys).distinct())
+    # Narrowing the history first means that a small load only scans it and never shuffles it.
+    seen = table.changes(matching=offered, before=version)
+    return table.upsert(offered.join(seen, table.keys, "left_anti"), version)
 
 
 class StockLedger:

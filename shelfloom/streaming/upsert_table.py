@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfloom.operators.dedup import last_per_key
 from shelfloom.sources.files import StoragePath
 
-_VERSION = "version"
+MAX_VERSIONS_TO_READ = 50
+
+_VERSION, _SNAPSHOT = "version", "snapshot"
 
 
 class UpsertTable:
@@ -19,6 +23,9 @@ class UpsertTable:
     An upsert costs as much as its rows, not as much as the table, and a key's highest version is
     its current row. A folder counts only once Spark has marked it complete, so a write that stops
     midway is invisible and is simply done again. One writer at a time is assumed.
+
+    When many versions have piled up, they are merged into a snapshot. Folders older than the newest
+    snapshot are never read again and can be left to the storage's retention rules.
     """
 
     def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str], schema: str) -> None:
@@ -26,37 +33,48 @@ class UpsertTable:
         self.schema = StructType.fromDDL(schema)
 
     def next_version(self) -> int:
-        return max(self._marked("_SUCCESS"), default=-1) + 1
+        return max(self._complete(_VERSION) + self._complete(_SNAPSHOT), default=-1) + 1
 
     def upsert(self, rows: DataFrame, version: int) -> DataFrame:
         """Store new or changed rows, one per key, and return them as stored.
 
-        Writing a version again replaces it, so a batch that is delivered twice counts once.
+        Writing the latest version again replaces it, so a batch that comes twice counts once.
         """
-        rows.to(self.schema).write.mode("overwrite").parquet(self._path(version))
-        return self.spark.read.schema(self.schema).parquet(self._path(version))
+        if len(self._folders(before=version)) > MAX_VERSIONS_TO_READ:
+            self._write(self.read(before=version), _SNAPSHOT, version - 1)
+        return self._write(rows, _VERSION, version)
+
+    def read(self, matching: DataFrame | None = None, before: float = math.inf) -> DataFrame:
+        """Each key's latest row among the :meth:`changes`."""
+        return last_per_key(self.changes(matching, before), self.keys, _VERSION).to(self.schema)
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows.
+    def changes(self, matching: DataFrame | None = None, before: float = math.inf) -> DataFrame:
+        """The rows stored ``before`` a version, with their ``version``, outdated ones included.
 
-        ``matching`` has some or all key columns and narrows the rows before they are shuffled.
+        ``matching`` has some or all key columns, and narrows the rows before any shuffle.
         """
-        changes = self.changes()
-        if matching is not None:
-            changes = changes.join(matching, matching.columns, "left_semi")
-        return last_per_key(changes, self.keys, _VERSION).select(self.schema.names)
-
-    def changes(self, before: int | None = None) -> DataFrame:
-        """Every row that was ever stored, with its ``version``."""
-        versions = [no for no in self._marked("_SUCCESS") if before is None or no < before]
-        reader = self.spark.read.schema(StructType(list(self.schema)).add(_VERSION, "long"))
-        if versions:
-            reader = reader.option("basePath", self.folder)
-        return reader.parquet(*map(self._path, versions))
-
-    def _path(self, version: int | str) -> str:
-        return f"{self.folder}/{_VERSION}={version}"
-
-    def _marked(self, marker: str) -> list[int]:
-        found = StoragePath(self.spark, f"{self._path('*')}/{marker}").matches()
-        return sorted(int(path.split("/")[-2].removeprefix(f"{_VERSION}=")) for path in found)
+        versioned = StructType(list(self.schema)).add(_VERSION, "long")
+        folders = self._folders(before)
+        stored = self.spark.read.schema(versioned).parquet(*folders)
+        if not folders:
+            return stored.limit(0)
+        return stored if matching is None else stored.join(matching, matching.columns, "left_semi")
+
+    def _write(self, rows: DataFrame, kind: str, number: int) -> DataFrame:
+        path = self._path(kind, number)
+        StoragePath(self.spark, path).vacate()
+        rows.to(self.schema).withColumn(_VERSION, F.lit(number).cast("long")).write.parquet(path)
+        return self.spark.read.schema(self.schema).parquet(path)
+
+    def _folders(self, before: float) -> list[str]:
+        """The newest snapshot and the versions that follow it."""
+        base = max((number for number in self._complete(_SNAPSHOT) if number < before), default=-1)
+        later = [self._path(_VERSION, no) for no in self._complete(_VERSION) if base < no < before]
+        return later if base < 0 else [self._path(_SNAPSHOT, base), *later]
+
+    def _complete(self, kind: str) -> list[int]:
+        marks = StoragePath(self.spark, f"{self._path(kind, '*')}/_SUCCESS").matches()
+        return sorted(int(mark.split("/")[-2].removeprefix(f"{kind}-")) for mark in marks)
+
+    def _path(self, kind: str, number: int | str) -> str:
+        return f"{self.folder}/{kind}-{number}"

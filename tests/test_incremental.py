@@ -10,6 +10,7 @@ from shelfloom import jobs
 from shelfloom.definitions import sql_definition
 from shelfloom.plans.customers.rfm import score_by_quartiles
 from shelfloom.sources.output import publish
+from shelfloom.streaming import upsert_table
 from shelfloom.streaming.merges import DealerLedger
 from shelfloom.streaming.upsert_table import UpsertTable
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_by
@@ -44,7 +45,7 @@ def interrupt(monkeypatch, action, table=""):
         if not self.folder.endswith(table):
             return upsert(self, rows, version)
         unmarked = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-        unmarked.parquet(f"{self.folder}/version={version}")
+        unmarked.parquet(f"{self.folder}/version-{version}")
         raise InterruptedError("stopped by the test")
 
     with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
@@ -115,7 +116,7 @@ def test_uploads_are_scored_once_by_the_same_model(spark, awkward_dir, tmp_path,
     files, own = catch_up(), tmp_path / "out" / "upload_scoring"
     at_once = jobs.stream_upload_scoring(spark, awkward_dir, model_dir=str(own / "models/refund"))
     assert_same_rows(files, at_once)
-    stored = rows_by(spark.read.parquet(str(own / "records")), "upload_id", "record_no")
+    stored = rows_by(spark.read.parquet(f"{own}/records/version-*"), "upload_id", "record_no")
     assert len(stored) == jobs.order_upload_records(spark, awkward_dir).count()
 
 
@@ -144,3 +145,14 @@ def test_merged_stock_keeps_the_newest_count(spark, awkward_dir, tmp_path, monke
     for load in (second, first, third, second):
         stock = jobs.apply_stock_load(spark, load, store)
     assert_matches_sql(stock, sql_definition("counted_stock"), awkward_dir)
+
+
+def test_snapshots_keep_the_number_of_folders_to_read_small(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(upsert_table, "MAX_VERSIONS_TO_READ", 2)
+    table = UpsertTable(spark, str(tmp_path), ["id"], "id bigint, written_in int")
+    for version in (0, 1, 2, 3, 3, 4, 5):
+        table.upsert(spark.range(version, 8).selectExpr("id", f"{version} AS written_in"), version)
+    assert dict(table.read().collect()) == {key: min(key, 5) for key in range(8)}
+    assert dict(table.read(before=4).collect()) == {key: min(key, 3) for key in range(8)}
+    folders = {file.split("/")[-2] for file in table.read().inputFiles()}
+    assert (folders, table.next_version()) == ({"snapshot-4", "version-5"}, 6)

@@ -21,7 +21,7 @@ UTF8_MARK = b"\xef\xbb\xbf"
 
 def test_csv_round_trip_keeps_every_character(spark, tmp_path):
     titles = ['a,"b"', "line\nbreak", "both\r\nkinds", "lone\rreturn", " padded ", "back\\", "#1"]
-    titles += ['\\"', "😀" * 5000, "", None]
+    titles += ['\\"', "😀" * 5000, None]
     times = [datetime(2025, 11, 1, 9, 5, 0, number) for number in range(len(titles))]
     schema = "title string, seen timestamp_ntz"
     rows = spark.createDataFrame(pa.table({"title": titles, "seen": times}), schema).repartition(2)
@@ -33,10 +33,10 @@ def test_csv_round_trip_keeps_every_character(spark, tmp_path):
 
 
 @pytest.mark.parametrize("mark", [b"", UTF8_MARK])
-def test_exports_are_read_with_or_without_the_mark(spark, tmp_path, mark):
-    (tmp_path / "one.csv").write_bytes(mark + "id,name\n1,面膜\n".encode())
+def test_the_mark_is_optional_and_empty_text_is_null(spark, tmp_path, mark):
+    (tmp_path / "one.csv").write_bytes(mark + 'id,name\n1,面膜\n2,""\n'.encode())
     rows = read_export(spark, str(tmp_path / "one.csv"), "id int, name string")
-    assert [tuple(row) for row in rows.collect()] == [(1, "面膜")]
+    assert [tuple(row) for row in rows.collect()] == [(1, "面膜"), (2, None)]
 
 
 def test_sheets_with_foreign_headings_are_bound_by_position(spark, tmp_path):
