@@ -16,6 +16,12 @@ WEIGHT = "weight"
 _FOREST = {"numTrees": 16, "maxDepth": 7, "minInstancesPerNode": 2, "seed": SEED}
 _BOOSTED = {"maxIter": 15, "maxDepth": 4, "stepSize": 0.3, "minInstancesPerNode": 2, "seed": SEED}
 
+# For targets that are mostly chance, where deep trees with small leaves would learn the noise.
+CAUTIOUS_TREES = {
+    "forest": {"maxDepth": 6, "minInstancesPerNode": 40},
+    "boosted": {"maxDepth": 3, "maxIter": 12, "minInstancesPerNode": 40},
+}
+
 # These are fitted by gradient steps, which a few extreme amounts or delays would dominate.
 _NEED_TAME_INPUT = ("logistic", "neural", "recurrent")
 

@@ -1,46 +1,63 @@
-"""Repeatable k-means with restarts."""
+"""Repeatable k-means for several numbers of clusters at once.
+
+Choosing an elbow needs a near-optimal fit for every number of clusters. Spark ML's k-means makes
+one start per fit and often ends far from the optimum, and each restart costs its own passes over
+the data. Here many starts are tried on a small weighted sample. The best centres are then settled
+on all rows, with every pass of Lloyd's algorithm being one aggregation shared by all the fits.
+
+Inputs have a key and the column ``features``, an array of standardised coordinates.
+"""
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Mapping
-from itertools import product
+from dataclasses import dataclass
 
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfloom.functions.bands import translate
-from shelfloom.operators.splits import SEED
+from shelfloom.functions.arithmetic import ratio, row_count
+from shelfloom.ml.seeding import best_centres
+from shelfloom.operators.joins import with_overall
+from shelfloom.operators.splits import SEED, draw
+from shelfloom.operators.summaries import stacked
 from shelfloom.sources.files import StoragePath
-from shelfloom.workspace import materialize, run_concurrently
 
+SEEDING_SAMPLE = 5000
+MAX_PASSES = 100
 
-def fit_kmeans(
-    vectors: DataFrame, sizes: Iterable[int], restarts: int, tolerance: float
-) -> dict[int, KMeansModel]:
-    """For each number of clusters, the best of several seeded runs on cached ``features``.
 
-    A single run often ends in a poor local optimum, and Spark ML does not restart by itself.
-    """
+@dataclass(frozen=True)
+class Clustering:
+    """The cluster means, and the summed squared distance of all vectors to their nearest."""
 
-    def fit(run: tuple[int, int]) -> KMeansModel:
-        size, restart = run
-        # The default block solver fails when it finds fewer distinct centres than asked for.
-        learner = KMeans(k=size, seed=SEED + restart, maxIter=300, tol=tolerance, solver="row")
-        return learner.fit(vectors)
+    centres: np.ndarray
+    inertia: float
 
-    runs = list(product(sizes, range(restarts)))
-    best: dict[int, KMeansModel] = {}
-    for (size, _), model in zip(runs, run_concurrently(vectors.sparkSession, fit, runs)):
-        if size not in best or inertia(model) < inertia(best[size]):
-            best[size] = model
-    return best
 
+def fit_kmeans(
+    vectors: DataFrame, key: str, sizes: Iterable[int], tolerance: float = 1e-9
+) -> dict[int, Clustering]:
+    """A clustering for each number of clusters; it has fewer only for want of distinct vectors.
 
-def inertia(model: KMeansModel) -> float:
-    """The summed squared distance of the training vectors to their cluster's mean."""
-    return model.summary.trainingCost
+    A fit is settled once no coordinate of a centre moves by more than ``tolerance``.
+    """
+    points, weights = _weighted_sample(vectors, key)
+    if len(points) == 0:
+        return {size: Clustering(points, 0.0) for size in sizes}
+    moving = {size: best_centres(points, weights, size, SEED) for size in sizes}
+    fitted: dict[int, Clustering] = {}
+    for _ in range(MAX_PASSES):
+        if not moving:
+            break
+        for size, fit in _move_centres(vectors, moving).items():
+            fitted[size], before = fit, moving.pop(size)
+            after = _top_up(vectors, fit, size)
+            if after.shape != before.shape or np.abs(after - before).max() > tolerance:
+                moving[size] = after
+    return fitted
 
 
 def elbow(inertias: Mapping[int, float]) -> int | None:
@@ -51,34 +68,78 @@ def elbow(inertias: Mapping[int, float]) -> int | None:
     )
 
 
-def assign_and_save(vectors: DataFrame, key: str, model: KMeansModel, folder: str) -> DataFrame:
-    """Each key's ``cluster_id`` and ``distance`` to the cluster's mean. The model is saved too.
+def save_centres(vectors: DataFrame, key: str, fit: Clustering, folder: str) -> np.ndarray:
+    """Put the centres in the order of their clusters' least keys, save them and return them."""
+    firsts = assign(vectors, key, fit.centres).groupBy("cluster_id").agg(F.min(key).alias("least"))
+    order = [row.cluster_id for row in sorted(firsts.collect(), key=lambda row: row.least)]
+    centres = fit.centres[order]
+    StoragePath(vectors.sparkSession, f"{folder}/centres.json").write_json(centres.tolist())
+    return centres
+
+
+def assign(vectors: DataFrame, key: str, centres: np.ndarray) -> DataFrame:
+    """Each key with the ``cluster_id`` of its nearest centre and the ``distance`` to it."""
+    return vectors.select(key, _nearest(centres).alias("nearest")).select(
+        key,
+        "nearest.cluster_id",
+        F.lit(len(centres)).alias("cluster_count"),
+        F.sqrt("nearest.cost").alias("distance"),
+    )
 
-    Clusters are numbered from 0 by their least key, so the numbers do not depend on the seed.
+
+def _weighted_sample(vectors: DataFrame, key: str) -> tuple[np.ndarray, np.ndarray]:
+    """At most about ``SEEDING_SAMPLE`` vectors, each weighted by how many it stands for.
+
+    Vectors far from the mean are the more likely to be drawn, so that small outlying clusters are
+    seen (Bachem, Lucic and Krause: Scalable k-Means Clustering via Lightweight Coresets, 2018).
     """
-    predicted = model.transform(vectors)
-    firsts = sorted(predicted.groupBy("prediction").agg(F.min(key)).collect(), key=lambda r: r[1])
-    cluster_ids = {row.prediction: cluster_id for cluster_id, row in enumerate(firsts)}
-    StoragePath(vectors.sparkSession, f"{folder}/kmeans").vacate()
-    model.save(f"{folder}/kmeans")
-    StoragePath(vectors.sparkSession, f"{folder}/cluster_ids.json").write_json(cluster_ids)
-
-    centres = F.array(*[F.lit(centre) for centre in model.clusterCenters()])
-    gaps = F.zip_with(
-        vector_to_array("features"), F.get(centres, F.col("prediction")), lambda a, b: a - b
+    spread = vectors.withColumn("spread", _squared_length(F.col("features")))
+    share = (1 / F.col("size") + ratio("spread", "all_spread", default=0)) / 2
+    drawn = (
+        with_overall(spread, size=row_count("size"), all_spread=F.sum("spread"))
+        .withColumn("chance", F.least(SEEDING_SAMPLE * share, F.lit(1.0)))
+        .where(draw([key]) / 2.0**64 + 0.5 <= F.col("chance"))
     )
-    squared = F.aggregate(gaps, F.lit(0.0), lambda so_far, gap: so_far + gap * gap)
-    return materialize(
-        predicted.select(
-            key,
-            translate("prediction", cluster_ids).alias("cluster_id"),
-            F.lit(len(cluster_ids)).alias("cluster_count"),
-            F.sqrt(squared).alias("distance"),
-        )
+    rows = sorted(drawn.select(key, "features", "chance").collect())
+    return np.array([row.features for row in rows]), np.array([1 / row.chance for row in rows])
+
+
+def _move_centres(vectors: DataFrame, centres: dict[int, np.ndarray]) -> dict[int, Clustering]:
+    """One pass over all vectors that moves each centre to the mean of those nearest to it."""
+    width = next(iter(centres.values())).shape[1]
+    mean = F.array(*[F.avg(F.col("features")[place]) for place in range(width)])
+    nearest = {size: _nearest(candidates) for size, candidates in centres.items()}
+    clusters = sorted(
+        vectors.select("features", stacked(nearest, "size", "nearest"))
+        .groupBy("size", "nearest.cluster_id")
+        .agg(mean.alias("mean"), F.sum("nearest.cost").alias("cost"))
+        .collect()
     )
+    by_size = {size: [row for row in clusters if row.size == size] for size in centres}
+    return {
+        size: Clustering(np.array([row.mean for row in rows]), sum(row.cost for row in rows))
+        for size, rows in by_size.items()
+    }
+
+
+def _top_up(vectors: DataFrame, fit: Clustering, size: int) -> np.ndarray:
+    """The centres, joined by the worst-served vector if a cluster is missing and can be filled."""
+    if len(fit.centres) == size or np.isclose(fit.inertia, 0):
+        return fit.centres
+    (farthest,) = vectors.agg(F.max(F.struct(_nearest(fit.centres), "features"))).first()
+    return np.vstack([fit.centres, farthest.features])
+
+
+def _nearest(centres: np.ndarray) -> Column:
+    """The squared distance to the nearest centre as ``cost``, and its ``cluster_id``."""
+
+    def measure(centre: Column, place: Column) -> Column:
+        cost = _squared_length(F.zip_with("features", centre, lambda own, other: own - other))
+        return F.struct(cost.alias("cost"), place.alias("cluster_id"))
+
+    candidates = F.from_json(F.lit(json.dumps(centres.tolist())), "array<array<double>>")
+    return F.array_min(F.transform(candidates, measure))
 
 
-def no_clusters(vectors: DataFrame, key: str) -> DataFrame:
-    """The result of :func:`assign_and_save` for an empty table, on which no model can be fitted."""
-    blank = {"cluster_id": F.lit(0), "cluster_count": F.lit(0), "distance": F.lit(0.0)}
-    return vectors.select(key).withColumns(blank)
+def _squared_length(vector: Column) -> Column:
+    return F.aggregate(vector, F.lit(0.0), lambda so_far, value: so_far + value * value)

@@ -29,7 +29,7 @@ from shelfloom.ml import networks
 cloudpickle.register_pickle_by_value(networks)
 
 _BATCH_ROWS = 256
-_MIN_STEPS_PER_EPOCH = 40
+_MIN_STEPS_PER_EPOCH = 100
 
 
 class _NetworkParams(Params):

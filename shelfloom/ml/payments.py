@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfloom.functions.arithmetic import flag
 from shelfloom.functions.bands import ORDER_VALUE_BANDS, Bands
 from shelfloom.functions.dates import is_weekend
+from shelfloom.ml.candidates import CAUTIOUS_TREES
 from shelfloom.ml.task import BINARY, Task
 from shelfloom.ml.training import encode_in_sample, train, with_decision
 from shelfloom.sources.output import Output, publish
@@ -32,6 +33,7 @@ PAYMENT = Task(
     codes={"province_code": "province"},
     rates={"band_part_pay_rate": ["gross_band", "day_part"], "province_pay_rate": ["province"]},
     unseen_rate=0.5,
+    tuning=CAUTIOUS_TREES,
 )
 
 

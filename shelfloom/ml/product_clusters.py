@@ -11,30 +11,25 @@ from shelfloom.ml import clustering
 from shelfloom.ml.hotness import HOTNESS
 from shelfloom.ml.scaling import Scaling
 from shelfloom.operators.encoding import apply_codes, fit_codes
-from shelfloom.operators.splits import pinned_for_training
 from shelfloom.plans.products.hotness import profile_products
 from shelfloom.sources.files import StoragePath
 from shelfloom.sources.output import Output
 from shelfloom.sources.tables import Tables
 from shelfloom.workspace import materialize
 
-RESTARTS = 8
-
 
 def cluster_products(profiles: DataFrame, model_dir: str, clusters: int = 4) -> DataFrame:
-    """Each product's cluster by the hotness features. Model, scaling and codes are saved."""
-    spark, size = profiles.sparkSession, profiles.count()
-    if size == 0:
-        return clustering.no_clusters(profiles, "product_id")
+    """Each product's cluster by the hotness features. Centres, scaling and codes are saved."""
+    spark = profiles.sparkSession
     labelled = profiles.fillna(UNKNOWN, list(HOTNESS.codes.values()))
     codes = Output(spark, model_dir).table("codes", fit_codes(labelled, HOTNESS.codes))
     encoded = apply_codes(labelled, codes, HOTNESS.codes)
     scaling = Scaling.fit(encoded, HOTNESS.features)
     StoragePath(spark, f"{model_dir}/scaling.json").write_json(scaling.coordinates)
-    vectors = encoded.select("product_id", scaling.vector().alias("features"))
-    with pinned_for_training(vectors, ["product_id"], size) as pinned:
-        model = clustering.fit_kmeans(pinned, [clusters], RESTARTS, tolerance=1e-3)[clusters]
-        return clustering.assign_and_save(pinned, "product_id", model, model_dir)
+    vectors = materialize(encoded.select("product_id", scaling.apply().alias("features")))
+    fit = clustering.fit_kmeans(vectors, "product_id", [clusters], tolerance=1e-3)[clusters]
+    centres = clustering.save_centres(vectors, "product_id", fit, model_dir)
+    return clustering.assign(vectors, "product_id", centres)
 
 
 def describe_clusters(clustered: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,7 +41,7 @@ def fit_balanced_logistic(rows: DataFrame) -> tuple[Scaling, LogisticRegressionM
         return None
     size, scaling = sum(counts.values()), Scaling.fit(rows, FACTORS)
     weight = balanced_weight(F.col(LABEL), counts[0], counts[1])
-    vectors = rows.select(ROW_NO, LABEL, scaling.vector().alias("features"), weight.alias("weight"))
+    vectors = _with_features(rows, scaling).withColumn("weight", weight)
     # Spark halves the penalty and averages the loss, hence 2 / size.
     learner = LogisticRegression(
         labelCol=LABEL, weightCol="weight", regParam=2 / size, standardization=False, tol=1e-11
@@ -57,12 +57,16 @@ def check_on_held_out(rows: DataFrame) -> dict:
     if fitted is None:
         return {}
     scaling, model = fitted
-    tested = split.where(F.col("is_test") == 1).withColumn("features", scaling.vector())
+    tested = _with_features(split.where(F.col("is_test") == 1), scaling)
     scores = {"logistic": vector_to_array(F.col("probability"))[1]}
     points = roc_points(tally_scores(model.transform(tested), LABEL, scores))
     return figures_of(binary_metrics(points, scores, F.col("threshold") > DECISION_THRESHOLD))
 
 
+def _with_features(rows: DataFrame, scaling: Scaling) -> DataFrame:
+    return rows.select(ROW_NO, LABEL, array_to_vector(scaling.apply()).alias("features"))
+
+
 def refund_driver_coefficients(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,10 +35,10 @@ class Scaling:
         figures = [F.struct(*moments(name)).alias(name) for name in columns]
         return cls(figures_of(rows.agg(*figures)))
 
-    def vector(self) -> Column:
-        """The standardised coordinates of a row as a Spark ML vector."""
+    def apply(self) -> Column:
+        """The standardised coordinates of a row as an array."""
         values = [
             standardized(name, F.lit(figures["mean"]), F.lit(figures["deviation"]))
             for name, figures in self.coordinates.items()
         ]
-        return array_to_vector(F.array(*values))
+        return F.array(*values)

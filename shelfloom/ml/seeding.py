@@ -1,0 +1,43 @@
+"""Starting centres for k-means, searched on a weighted sample of bounded size."""
+
+from __future__ import annotations
+
+import numpy as np
+
+STARTS = 40
+_MAX_STEPS = 50
+
+
+def best_centres(points: np.ndarray, weights: np.ndarray, size: int, seed: int) -> np.ndarray:
+    """Up to ``size`` centres: the best outcome of many k-means++ starts."""
+    random = np.random.default_rng(seed)
+    starts = (_spread_out(points, weights, size, random) for _ in range(STARTS))
+    outcomes = (_settle(points, weights, start) for start in starts)
+    return min(outcomes, key=lambda centres: weights @ _costs(points, centres).min(axis=1))
+
+
+def _spread_out(
+    points: np.ndarray, weights: np.ndarray, size: int, random: np.random.Generator
+) -> np.ndarray:
+    """Draw each centre with odds that grow with the squared distance from the earlier ones."""
+    centres, odds, gaps = [], weights, np.inf
+    while len(centres) < size and odds.sum() > 0:
+        centres.append(random.choice(points, p=odds / odds.sum()))
+        gaps = np.minimum(gaps, ((points - centres[-1]) ** 2).sum(axis=1))
+        odds = weights * gaps
+    return np.array(centres)
+
+
+def _settle(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    for _ in range(_MAX_STEPS):
+        nearest = _costs(points, centres).argmin(axis=1)
+        members = (np.unique(nearest)[:, None] == nearest) * weights
+        before, centres = centres, members @ points / members.sum(axis=1, keepdims=True)
+        if np.array_equal(before, centres):
+            break
+    return centres
+
+
+def _costs(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """The squared distance of every point to every centre."""
+    return (points**2).sum(axis=1)[:, None] - 2 * points @ centres.T + (centres**2).sum(axis=1)

@@ -11,7 +11,6 @@ from shelfloom.ml import clustering
 from shelfloom.ml.scaling import moments, standardized
 from shelfloom.operators.joins import with_overall
 from shelfloom.operators.ordering import with_position
-from shelfloom.operators.splits import pinned_for_training
 from shelfloom.plans.baskets.affinity import affinity_matrix, count_pairs
 from shelfloom.sources.output import Output
 from shelfloom.sources.tables import Tables
@@ -19,7 +18,6 @@ from shelfloom.workspace import materialize
 
 MAX_CLUSTERS = 9
 CLUSTERS_WITHOUT_ELBOW = 4
-RESTARTS = 5
 
 # Below this share of the variance, an axis holds nothing but rounding errors.
 _NEGLIGIBLE = 1e-12
@@ -34,31 +32,26 @@ def purchase_vectors(matrix: DataFrame, scaling: DataFrame) -> DataFrame:
     """Each subcategory's standardised row of the matrix, in the order of the subcategory names."""
     value = standardized("affinity", F.col("mean"), F.col("deviation")).alias("value")
     row = F.sort_array(F.collect_list(F.struct("subcategory_b", value)))
-    return (
+    return materialize(
         matrix.join(scaling, "subcategory_b")
         .groupBy(F.col("subcategory_a").alias("subcategory"))
-        .agg(array_to_vector(row["value"]).alias("features"))
+        .agg(row["value"].alias("features"))
     )
 
 
 def cluster_subcategories(matrix: DataFrame, out: Output) -> DataFrame:
-    """Cluster at the elbow of the inertia curve. The curve, model and scaling go to ``out``."""
+    """Cluster at the elbow of the inertia curve. The curve, centres and scaling go to ``out``."""
     folder = "models/subcategory_clusters"
     in_order = with_position(coordinate_scaling(matrix), ["subcategory_b"], "coordinate_no")
     scaling = out.table(f"{folder}/scaling", in_order)
     size, vectors = scaling.count(), purchase_vectors(matrix, scaling)
-    if size == 0:
-        return clustering.no_clusters(vectors, "subcategory")
-
-    tried = range(2, min(MAX_CLUSTERS, size - 1) + 1)
-    # Spark asks for at least two clusters, and makes fewer if there are fewer distinct vectors.
-    fallback = max(2, min(CLUSTERS_WITHOUT_ELBOW, size))
-    with pinned_for_training(vectors, ["subcategory"], size) as pinned:
-        models = clustering.fit_kmeans(pinned, sorted({*tried, fallback}), RESTARTS, tolerance=1e-9)
-        inertias = {k: clustering.inertia(models[k]) for k in tried}
-        chosen = clustering.elbow(inertias) or fallback
-        out.figures("subcategory_elbow", {"inertia_by_clusters": inertias, "chosen": chosen})
-        return clustering.assign_and_save(pinned, "subcategory", models[chosen], out.path(folder))
+    tried, fallback = range(2, min(MAX_CLUSTERS, size - 1) + 1), min(CLUSTERS_WITHOUT_ELBOW, size)
+    fits = clustering.fit_kmeans(vectors, "subcategory", sorted({*tried, fallback}))
+    inertias = {k: fits[k].inertia for k in tried}
+    chosen = clustering.elbow(inertias) or fallback
+    out.figures("subcategory_elbow", {"inertia_by_clusters": inertias, "chosen": chosen})
+    centres = clustering.save_centres(vectors, "subcategory", fits[chosen], out.path(folder))
+    return clustering.assign(vectors, "subcategory", centres)
 
 
 def project_on_plane(vectors: DataFrame) -> DataFrame:
@@ -66,9 +59,9 @@ def project_on_plane(vectors: DataFrame) -> DataFrame:
 
     The direction of a principal axis is arbitrary, so each is turned towards its farthest point.
     """
-    vectors = materialize(vectors)
     shares, place = [], F.array(F.lit(0.0))
-    if vectors.select(vector_to_array("features")).distinct().count() > 1:
+    if vectors.select("features").distinct().count() > 1:
+        vectors = vectors.withColumn("features", array_to_vector("features"))
         model = PCA(k=2, inputCol="features", outputCol="place").fit(vectors)
         vectors, place = model.transform(vectors), vector_to_array("place")
         shares = [float(share) for share in model.explainedVariance if share > _NEGLIGIBLE]

@@ -32,7 +32,7 @@ class Task:
         unseen_rate: The rate of a group that training did not see.
         levels: The labels of an ordinal target, from the lowest up.
         balanced: Whether both classes of a binary target weigh the same in total.
-        log_target: Whether models learn ln(1 + target). Estimates are then never negative.
+        log_target: Whether models learn ln(1 + target). Targets and estimates are cut off at 0.
         tuning: Spark ML parameters that replace a candidate's defaults.
     """
 
@@ -56,7 +56,7 @@ class Task:
         target = F.col(self.target)
         if self.kind == ORDINAL:
             target = F.array_position(F.lit(list(self.levels)), target) - 1
-        return F.log1p(target) if self.log_target else target.cast("double")
+        return F.log1p(at_least(target, 0)) if self.log_target else target.cast("double")
 
     def estimate(self, transformed: DataFrame) -> Column:
         """A model's output in the target's terms: a probability, a level or a quantity."""

@@ -50,7 +50,7 @@ def grand_total(column: str) -> Column:
     return F.sum(column).over(Window.partitionBy())
 
 
-def stacked(values: Mapping[str, ColumnOrName], name: str, value: str) -> Column:
+def stacked(values: Mapping[Any, ColumnOrName], name: str, value: str) -> Column:
     """Turn each row into one row per entry, with the two columns ``name`` and ``value``."""
     entries = [
         F.struct(F.lit(label).alias(name), as_column(column).alias(value))

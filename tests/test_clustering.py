@@ -1,8 +1,10 @@
 """Clusters, the similarity map and the bundles against NumPy."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from shelfloom.ml import clustering
 from shelfloom.ml.bundling import read_bundles
 from shelfloom.ml.clustering import elbow
 from shelfloom.ml.hotness import SALES_FEATURES
@@ -60,7 +62,28 @@ def test_subcategory_clusters_are_tight_and_settled(finished, vectors):
     assert (members.distance**2).sum() <= 1.25 * best_inertia_of_ten_runs(vectors, count)
     curve = run.figures("subcategory_elbow")["inertia_by_clusters"]
     assert list(curve) == list("23456789")
-    assert elbow({int(size): inertia for size, inertia in curve.items()}) == count
+    best = {int(size): best_inertia_of_ten_runs(vectors, int(size)) for size in curve}
+    assert all(inertia <= 1.02 * best[int(size)] for size, inertia in curve.items())
+    assert elbow(best) == count
+
+
+def as_vectors(session, points):
+    return session.createDataFrame(pa.table({"id": range(len(points)), "features": list(points)}))
+
+
+def test_centres_settle_on_all_rows_and_find_a_tiny_far_cluster(scattered, monkeypatch):
+    monkeypatch.setattr(clustering, "SEEDING_SAMPLE", 150)
+    dice = np.random.default_rng(5)
+    groups = [dice.normal(at, 1, (size, 2)) for at, size in ((-3, 2000), (3, 2000), (200, 2))]
+    fit = clustering.fit_kmeans(as_vectors(scattered, np.vstack(groups)), "id", [3])[3]
+    assert np.allclose(sorted(fit.centres.tolist()), [group.mean(axis=0) for group in groups])
+
+
+def test_clusters_that_the_sample_misses_are_filled(spark, monkeypatch):
+    monkeypatch.setattr(clustering, "best_centres", lambda points, *_: points[:1])
+    vectors = as_vectors(spark, np.array([[0.0]] * 50 + [[1.0], [5.0]]))
+    fits = clustering.fit_kmeans(vectors, "id", [2, 3, 4])
+    assert {size: len(fit.centres) for size, fit in fits.items()} == {2: 2, 3: 3, 4: 3}
 
 
 def test_product_clusters_are_tight_and_described(finished):
