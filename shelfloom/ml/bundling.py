@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfloom.functions.arithmetic import row_count, sums, total
 from shelfloom.ml.subcategories import cluster_subcategories
+from shelfloom.operators.joins import side_by_side
 from shelfloom.operators.summaries import keep_range, keep_values
 from shelfloom.plans.baskets import affinity
 from shelfloom.plans.baskets.affinity import PAIR
@@ -99,7 +100,9 @@ def bundle_recommendations(
     purchases = affinity.purchases_by_product(lines, catalog)
     items = F.array(*PAIR).alias("items")
     out.json("bundles", best_per_cluster(pairs).select(items, *BUNDLE_FIELDS))
-    out.json("bundle_clusters", profile_clusters(members, purchases, pairs))
+    profiles = materialize(profile_clusters(members, purchases, pairs))
+    out.json("bundle_clusters", profiles)
     bundles = read_bundles(spark, out.folder, min_support, clusters)
-    out.figures("bundles", figures_of(bundle_totals(bundles)))
+    covered = profiles.agg(row_count("clusters"), *sums("products", "qty"))
+    out.figures("bundles", figures_of(side_by_side(bundle_totals(bundles), covered)))
     return bundles

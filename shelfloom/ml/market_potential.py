@@ -117,6 +117,8 @@ def market_potential_scan(
     models = train(MARKET_POTENTIAL, examples, out).models
     scan = grade_potential(forecast_markets(months, provinces, categories, models, month_no))
     out.csv("market_potential", scan)
+    forecasts = scan.withColumnRenamed("forecast_amount", "amount")
+    out.report("potential_heat_map", markets.pivot_leading_markets(forecasts))
     blank = scan.where(F.col("status") == FORECAST_ONLY)
     out.csv(BLANK_MARKETS, blank.orderBy(F.desc("forecast_amount"), *MARKET))
     return scan

@@ -72,6 +72,7 @@ def leading_bundles(priced_pairs: DataFrame, count: int) -> DataFrame:
 
 
 def read_priced_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The :func:`price_pairs` of an input folder."""
     tables = Tables(spark, data_dir)
     lines, catalog = tables.lines(), tables.catalog()
     return price_pairs(count_pairs(lines, catalog), lines, catalog)

@@ -92,11 +92,14 @@ def customer_value_scores(
     return publish(scores)
 
 
-def customer_segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Size each dealer segment by head count and spend, with its priority and budget share."""
+def customer_segment_summary(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Size each dealer segment by head count and spend, and report the marketing plan for it."""
+    segments = summarize_segments(_scores(spark, data_dir))
+    Output(spark, out_dir).report("segment_plans", segments)
     return publish(
-        summarize_segments(_scores(spark, data_dir)),
-        "segment customers customer_share monetary monetary_share priority budget_share",
+        segments, "segment customers customer_share monetary monetary_share priority budget_share"
     )
 
 

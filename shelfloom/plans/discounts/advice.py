@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfloom.functions.bands import Bands
+from shelfloom.functions.display import percent_text
 from shelfloom.operators.dedup import first_per_key
 from shelfloom.plans.baskets.bundles import leading_bundles, read_priced_pairs
 from shelfloom.plans.discounts.planning import plan_discounts
@@ -53,11 +54,7 @@ def write_up(plan: DataFrame) -> DataFrame:
         F.when(units_short > 0, F.format_string("需补货 %d 件", units_short)),
     )
     return plan.withColumns(
-        {
-            "rate_text": F.format_string("%d%%", "rate_pct"),
-            "units_short": units_short,
-            "strategy": strategy,
-        }
+        {"rate_text": percent_text("rate"), "units_short": units_short, "strategy": strategy}
     )
 
 

@@ -15,6 +15,7 @@ from shelfloom.functions.arithmetic import (
     total,
 )
 from shelfloom.functions.bands import PRICE_BANDS, Bands
+from shelfloom.functions.display import HUNDRED_MILLION, TEN_THOUSAND, in_units
 from shelfloom.labels import UNBRANDED
 from shelfloom.operators.joins import with_overall
 from shelfloom.operators.ordering import top
@@ -87,7 +88,11 @@ def profile_leaders(brands: DataFrame, rank_by: str = "gmv", count: int = 15) ->
 def brand_scorecard(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Compare brands by turnover, price level, comment rate, hit rate and price-band coverage."""
     scorecard = index_against_market(brand_totals(Tables(spark, data_dir).snapshots()))
-    Output(spark, out_dir).csv("brand_scorecard", scorecard)
+    readable = {
+        "gmv_100m": in_units("gmv", HUNDRED_MILLION),
+        "sales_10k": in_units("total_sales", TEN_THOUSAND),
+    }
+    Output(spark, out_dir).csv("brand_scorecard", scorecard.withColumns(readable))
     return publish(scorecard)
 
 

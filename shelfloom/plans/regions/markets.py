@@ -112,12 +112,8 @@ def unsold_markets(markets: DataFrame) -> DataFrame:
     return possible.join(markets.select(MARKET), MARKET, "left_anti")
 
 
-def leading_markets(
-    dated_lines: DataFrame, catalog: DataFrame, provinces: int = 8, categories: int = 6
-) -> DataFrame:
-    """Sales of the leading provinces, with one column for each of the leading categories."""
-    lines = with_catalog(dated_lines, catalog, "category")
-    markets = materialize(lines.groupBy(MARKET).agg(*sums("amount")).dropna(subset=MARKET))
+def pivot_leading_markets(markets: DataFrame, provinces: int = 8, categories: int = 6) -> DataFrame:
+    """The ``amount`` of the leading provinces, with one column for each leading category."""
     by_category = markets.groupBy("category").agg(*sums("amount"))
     leaders = by_category.orderBy(F.desc("amount"), "category").take(categories)
     names = [leader.category for leader in leaders]
@@ -171,9 +167,12 @@ def province_category_matrix(
 ) -> DataFrame:
     """Lay out sales as a heat-map table of the leading provinces by the leading categories."""
     tables = Tables(spark, data_dir)
-    return publish(leading_markets(tables.dated_lines(), tables.catalog(), provinces, categories))
+    lines = with_catalog(tables.dated_lines(), tables.catalog(), "category")
+    markets = materialize(lines.groupBy(MARKET).agg(*sums("amount")).dropna(subset=MARKET))
+    return publish(pivot_leading_markets(markets, provinces, categories))
 
 
 def read_market_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The :func:`market_lines` of an input folder."""
     tables = Tables(spark, data_dir)
     return market_lines(tables.dated_lines(), tables.catalog())

@@ -12,6 +12,7 @@ from shelfloom.functions import cells
 from shelfloom.functions.arithmetic import money_ratio, ratio
 from shelfloom.functions.bands import BASKET_BANDS, ORDER_VALUE_BANDS, Bands
 from shelfloom.functions.dates import hours_between, is_weekend, sale_phase, season
+from shelfloom.functions.display import TEN_THOUSAND, in_units, percent_text
 from shelfloom.functions.keywords import keyword_category
 
 
@@ -116,3 +117,10 @@ def test_quotients_are_exact_and_never_fail(spark):
     tenth, three_tenths = F.lit(Decimal("0.1")), F.lit(Decimal("0.3"))
     quotients = money_ratio(tenth, three_tenths), ratio(tenth, "id"), ratio(tenth, "id", default=7)
     assert tuple(spark.range(1).select(*quotients).first()) == (1 / 3, None, 7)
+
+
+def test_display_figures_round_half_to_even(spark):
+    in_ten_thousands = {1250: 0.12, 3750: 0.38}
+    assert evaluate(spark, lambda it: in_units(it, TEN_THOUSAND), [1250, 3750]) == in_ten_thousands
+    percentages = {0.7: "70%", 0.125: "12%", None: None}
+    assert evaluate(spark, percent_text, percentages) == percentages
