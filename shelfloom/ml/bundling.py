@@ -46,13 +46,17 @@ def best_per_cluster(pairs: DataFrame, count: int = BUNDLES_PER_CLUSTER) -> Data
     return kept.withColumn("bundle_id", F.row_number().over(Window.orderBy("cluster_id", "place")))
 
 
-def profile_clusters(members: DataFrame, purchases: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Each cluster's subcategories, products, units, mean unit price and pairs within it."""
+def profile_clusters(
+    members: DataFrame, pairs: DataFrame, lines: DataFrame, catalog: DataFrame
+) -> DataFrame:
+    """Each cluster's subcategories, catalog products, units, mean unit price and inner pairs."""
+    bought = affinity.purchases_by_product(lines)
     names = members.groupBy("cluster_id").agg(
         F.sort_array(F.collect_list("subcategory")).alias("subcategories")
     )
     sales = (
-        purchases.join(members, "subcategory")
+        catalog.join(bought, "product_id", "left")
+        .join(members, "subcategory")
         .groupBy("cluster_id")
         .agg(row_count("products"), *sums("qty"), F.avg("avg_unit_price").alias("avg_unit_price"))
     )
@@ -97,10 +101,9 @@ def bundle_recommendations(
     counted = materialize(affinity.count_pairs(lines, catalog))
     members = cluster_subcategories(affinity.affinity_matrix(counted, catalog), out)
     pairs = materialize(pairs_within_clusters(price_pairs(counted, lines, catalog), members))
-    purchases = affinity.purchases_by_product(lines, catalog)
     items = F.array(*PAIR).alias("items")
     out.json("bundles", best_per_cluster(pairs).select(items, *BUNDLE_FIELDS))
-    profiles = materialize(profile_clusters(members, purchases, pairs))
+    profiles = materialize(profile_clusters(members, pairs, lines, catalog))
     out.json("bundle_clusters", profiles)
     bundles = read_bundles(spark, out.folder, min_support, clusters)
     covered = profiles.agg(row_count("clusters"), *sums("products", "qty"))

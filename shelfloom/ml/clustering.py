@@ -100,7 +100,7 @@ def _weighted_sample(vectors: DataFrame, key: str) -> tuple[np.ndarray, np.ndarr
         .withColumn("chance", F.least(SEEDING_SAMPLE * share, F.lit(1.0)))
         .where(draw([key]) / 2.0**64 + 0.5 <= F.col("chance"))
     )
-    rows = sorted(drawn.select(key, "features", "chance").collect())
+    rows = sorted(drawn.select(key, "features", "chance").take(2 * SEEDING_SAMPLE))
     return np.array([row.features for row in rows]), np.array([1 / row.chance for row in rows])
 
 

@@ -13,7 +13,7 @@ from shelfloom.functions.arithmetic import or_else
 from shelfloom.functions.bands import translate
 from shelfloom.ml.store import SavedModels
 from shelfloom.ml.task import ORDINAL, Task
-from shelfloom.ml.training import train
+from shelfloom.ml.training import load_or_train, train
 from shelfloom.operators.joins import attach
 from shelfloom.plans.inventory.adjustment import plan_adjustments, rate_by_quartiles
 from shelfloom.plans.inventory.items import read_items
@@ -94,13 +94,12 @@ def inventory_hotness_scoring(
 ) -> DataFrame:
     """Label all inventory items with the saved hotness model, and derive the action for each.
 
-    Without ``model_dir`` the models are first trained and saved. If they do not load, the quartile
-    rule labels the items; ``labelled_by`` tells which it was.
+    If the model does not load, the quartile rule labels the items; ``labelled_by`` tells which.
     """
     tables = Tables(spark, data_dir)
     profiles = profile_products(tables.dated_lines(), tables.catalog())
     if model_dir is None:
-        model_dir = train(HOTNESS, profiles, Output(spark, out_dir)).models.folder
+        model_dir = load_or_train(HOTNESS, lambda: profiles, Output(spark, out_dir)).folder
     labelled = label_items(read_items(spark, data_dir), profiles, load_if_usable(spark, model_dir))
     return publish(
         plan_adjustments(labelled).withColumn("advice", translate("hotness", STOCKING_ADVICE)),

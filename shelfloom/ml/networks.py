@@ -93,10 +93,11 @@ def unflatten(network: Network, vector: np.ndarray) -> list[np.ndarray]:
 
 
 class Adam:
-    """Adam steps on the mean squared error, starting from a copy of the given weights."""
+    """Adam steps on the mean squared error plus ``penalty`` times the squared weights."""
 
-    def __init__(self, network: Network, start: np.ndarray, step_size: float) -> None:
-        self.network, self.vector, self.step_size = network, start.copy(), step_size
+    def __init__(self, network: Network, start: np.ndarray, step_size: float, penalty: float):
+        self.network, self.vector = network, start.copy()
+        self.step_size, self.penalty = step_size, penalty
         self._weights = unflatten(network, self.vector)
         self._mean = self._square = 0.0
         self._steps = 0
@@ -104,6 +105,7 @@ class Adam:
     def step(self, x: np.ndarray, y: np.ndarray) -> None:
         outputs, remembered = self.network.forward(self._weights, x)
         gradient = flatten(self.network.backward(self._weights, remembered, (outputs - y) / len(y)))
+        gradient += self.penalty * self.vector
         self._steps += 1
         self._mean = 0.9 * self._mean + 0.1 * gradient
         self._square = 0.999 * self._square + 0.001 * gradient**2

@@ -68,22 +68,24 @@ class NetworkRegressor(_NetworkParams, Estimator, HasMaxIter, HasStepSize, HasSe
             scaled = rows.select("x", ((F.col("label") - centre) / spread).alias("y"))
             network = self._network(inputs)
             weights = networks.initial_weights(network, self.getSeed())
-            passes = math.ceil(_MIN_STEPS_PER_EPOCH / math.ceil(size / _BATCH_ROWS))
             for epoch in range(self.getMaxIter()):
-                weights = self._run_epoch(scaled, network, weights, epoch, passes)
+                weights = self._run_epoch(scaled, network, weights, epoch, size)
         finally:
             rows.unpersist()
         model = self._copyValues(NetworkModel())
         return model.setParams(inputs=inputs, weights=weights.tolist(), scaling=[centre, spread])
 
     def _run_epoch(
-        self, rows: DataFrame, network: networks.Network, start: np.ndarray, epoch: int, passes: int
+        self, rows: DataFrame, network: networks.Network, start: np.ndarray, epoch: int, size: int
     ) -> np.ndarray:
         step_size = self.getStepSize() * (1 - epoch / self.getMaxIter())
         seed = self.getSeed() + epoch
+        # A small table is gone through several times, and is held back more by the penalty.
+        passes = math.ceil(_MIN_STEPS_PER_EPOCH / math.ceil(size / _BATCH_ROWS))
+        penalty = 1 / size
 
         def improve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            optimizer = networks.Adam(network, start, step_size)
+            optimizer = networks.Adam(network, start, step_size, penalty)
             random, seen = np.random.default_rng(seed), 0
             for batch in batches:
                 y = batch.column("y").to_numpy()

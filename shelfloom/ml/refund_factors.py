@@ -72,8 +72,9 @@ def refund_driver_coefficients(
 ) -> DataFrame:
     """Explain refund risk by signed coefficients, and report how well such a model predicts."""
     rows = risk_factors(Tables(spark, data_dir).located_orders())
-    steps = (fit_balanced_logistic, check_on_held_out)
-    fitted, check = run_concurrently(spark, lambda step: step(rows), steps)
+    fitted, check = run_concurrently(
+        spark, lambda: fit_balanced_logistic(rows), lambda: check_on_held_out(rows)
+    )
     Output(spark, out_dir).figures("refund_factor_model", check)
     coefficients = []
     if fitted is not None:

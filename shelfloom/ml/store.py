@@ -7,6 +7,7 @@ as Parquet tables under ``encodings/``, and one Spark ML pipeline per candidate.
 from __future__ import annotations
 
 from dataclasses import asdict
+from functools import partial
 from itertools import chain
 
 from pyspark.ml import PipelineModel
@@ -68,7 +69,8 @@ class SavedModels:
             return out.table(name, fit_rates(groups, task.rates[name], name))
 
         names = [*task.rates, _CODES] if task.codes else [*task.rates]
-        self._encodings = dict(zip(names, run_concurrently(self.spark, fit, names)))
+        tables = run_concurrently(self.spark, *[partial(fit, name) for name in names])
+        self._encodings = dict(zip(names, tables))
 
     def pipeline(self, candidate: str) -> PipelineModel:
         if candidate not in self.task.candidates:

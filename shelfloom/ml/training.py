@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -56,7 +58,7 @@ def train(task: Task, examples: DataFrame, out: Output) -> Training:
         seen = [level for level in task.levels if profile["training_classes"][level]]
         task = replace(task, levels=seen or task.levels[:1])
 
-    models = SavedModels(out.spark, out.path(f"models/{task.name}"), task)
+    models = SavedModels(out.spark, _model_folder(task, out), task)
     models.save_manifest()
     models.fit_encodings(examples.where(_is_training()))
     needed = list(dict.fromkeys([*task.keys, *task.features, task.target, "is_test"]))
@@ -78,6 +80,18 @@ def train(task: Task, examples: DataFrame, out: Output) -> Training:
     return Training(models, examples, tested, profile, metrics)
 
 
+def load_or_train(
+    task: Task, examples: Callable[[], DataFrame], out: Output, model_dir: str | None = None
+) -> SavedModels:
+    """The models saved in ``model_dir``, or else those in the output folder.
+
+    If the output folder has none yet, they are first trained on the examples and saved there.
+    """
+    if model_dir is None and not SavedModels.exist(out.spark, _model_folder(task, out)):
+        train(task, examples(), out)
+    return SavedModels.load(out.spark, model_dir or _model_folder(task, out))
+
+
 def encode_in_sample(task: Task, examples: DataFrame) -> DataFrame:
     """Add the task's codes and rates as learnt from these same rows, for exploring the features.
 
@@ -94,6 +108,10 @@ def with_decision(predictions: DataFrame) -> DataFrame:
     return predictions.withColumn("predicted", flag(F.col("probability") > DECISION_THRESHOLD))
 
 
+def _model_folder(task: Task, out: Output) -> str:
+    return out.path(f"models/{task.name}")
+
+
 def _is_training() -> Column:
     return F.col("is_test") == 0
 
@@ -144,7 +162,7 @@ def _fit_candidates(models: SavedModels, rows: DataFrame, profile: dict[str, Any
         else:
             models.save_pipeline(candidate, constant_model(sole_label))
 
-    run_concurrently(models.spark, fit, task.candidates)
+    run_concurrently(models.spark, *[partial(fit, candidate) for candidate in task.candidates])
 
 
 def balanced_weight(label: Column, negatives: int, positives: int) -> Column:

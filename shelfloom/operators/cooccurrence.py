@@ -37,19 +37,18 @@ def count_cooccurrences(lines: DataFrame, basket: str, item: str) -> DataFrame:
             row_of, column_of = baskets.value_parent_indices().to_numpy(), items.indices.to_numpy()
             counts = entries.field("lines").to_numpy()
 
-            width = len(items.dictionary)
             dtype = np.float64 if counts.sum() < _EXACT_IN_DOUBLES else np.int64
-            product = np.zeros((width, width), dtype)
-            height = max(1, min(len(baskets), _BLOCK_CELLS // max(width, 1)))
+            height = max(1, _BLOCK_CELLS // max(len(items.dictionary), 1))
             for first_row in range(0, len(baskets), height):
                 part = slice(*np.searchsorted(row_of, (first_row, first_row + height)))
-                block = np.zeros((height, width), dtype)
-                block[row_of[part] - first_row, column_of[part]] = counts[part]
-                product += block.T @ block - np.diag(block.sum(axis=0))
-
-            a, b = product.nonzero()
-            cells = [items.dictionary.take(a), items.dictionary.take(b), product[a, b].astype(int)]
-            yield pa.record_batch(cells, names=names)
+                # A block has columns only for the items that its own baskets hold.
+                held, columns = np.unique(column_of[part], return_inverse=True)
+                block = np.zeros((min(height, len(baskets) - first_row), len(held)), dtype)
+                block[row_of[part] - first_row, columns] = counts[part]
+                product = block.T @ block - np.diag(block.sum(axis=0))
+                a, b = product.nonzero()
+                sides = [items.dictionary.take(held[side]) for side in (a, b)]
+                yield pa.record_batch([*sides, product[a, b].astype(np.int64)], names=names)
 
     counted = lines.groupBy(basket, item).agg(row_count("lines")).dropna(subset=[basket, item])
     return (

@@ -42,14 +42,12 @@ def mark_busiest(matrix: DataFrame, count: int = 12) -> DataFrame:
     return matrix.withColumn(f"in_top_{count}", flag(both_busy))
 
 
-def purchases_by_product(lines: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Units, amount, orders and mean unit price of each catalogued product that was ordered."""
+def purchases_by_product(lines: DataFrame) -> DataFrame:
+    """Units, amount, orders and mean unit price of each product that was ordered."""
     bought = lines.groupBy("product_id").agg(
         *sums("qty", "amount"), *distinct_counts(orders="order_id")
     )
-    described = catalog.select("product_id", "product_name", "subcategory", "category")
-    unit_price = ratio("amount", one_if_zero("qty"))
-    return described.join(bought, "product_id").withColumn("avg_unit_price", unit_price)
+    return bought.withColumn("avg_unit_price", ratio("amount", one_if_zero("qty")))
 
 
 def subcategory_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,4 +60,5 @@ def subcategory_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_purchase_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what each catalogued product has sold, and the unit price that dealers really paid."""
     tables = Tables(spark, data_dir)
-    return publish(purchases_by_product(tables.lines(), tables.catalog()))
+    described = tables.catalog().select("product_id", "product_name", "subcategory", "category")
+    return publish(described.join(purchases_by_product(tables.lines()), "product_id"))

@@ -19,7 +19,7 @@ from shelfloom.functions.arithmetic import (
     sums,
     total,
 )
-from shelfloom.functions.bands import Bands, translate
+from shelfloom.functions.bands import Bands
 from shelfloom.operators.ordering import top
 from shelfloom.operators.summaries import label_counts
 from shelfloom.plans.discounts.policy import DiscountPolicy
@@ -37,62 +37,66 @@ FULL_PRICE_SELL_THROUGH = 0.5
 SALES_CLASSES = Bands((4_999, 19_999, 50_000), ("呆滞", "正常", "热销", "爆款"))
 
 
-def best_rate(policy: DiscountPolicy) -> Column:
-    """The most profitable rate whose demand the stock covers, else the one that falls least short.
+def with_best_rate(products: DataFrame, policy: DiscountPolicy) -> DataFrame:
+    """Add ``best_pct``: the most profitable rate that stock covers, else the one least short.
 
     While stock lasts, profit is the price times a factor that depends on the rate alone. So the
     rates are ranked once here, and each row takes the first that it can serve: no shuffle.
     """
     fallback = min(policy.rates, key=policy.uplift)
-    base, available = _base_demand(policy), _available_stock(policy)
-    covered = {rate: base * F.lit(policy.uplift(rate)) <= available for rate in policy.rates}
+    quantities = {"base_365": _base_demand(policy), "available_365": _available_stock(policy)}
+    base, available = map(F.col, quantities)
+    covers = {f"covers_{it}": base * F.lit(policy.uplift(it)) <= available for it in policy.rates}
 
     def first_covered(price_sign: int) -> Column:
         ranked = sorted(policy.rates, key=lambda rate: -price_sign * policy.profit_factor(rate))
-        return first_match(*[(covered[rate], rate) for rate in ranked], otherwise=fallback)
+        return first_match(*[(F.col(f"covers_{it}"), it) for it in ranked], otherwise=fallback)
 
     price = F.col("price")
-    return first_match(
+    best = first_match(
         (price > 0, first_covered(1)), (price < 0, first_covered(-1)), otherwise=first_covered(0)
     )
+    tried = products.withColumns(quantities).withColumns(covers)
+    return tried.withColumn("best_pct", best).drop(*covers)
 
 
 def with_outcome(offers: DataFrame, policy: DiscountPolicy) -> DataFrame:
-    """Add demand, shortage, revenue and profit to products that have a ``rate_pct``."""
-    price, rate = F.col("price").cast("double"), F.col("rate")
-    base, available = _base_demand(policy), _available_stock(policy)
-    uplift = translate("rate_pct", {pct: policy.uplift(pct) for pct in policy.rates})
-    demand = F.col("demand_365")
-    revenue = _units(F.least(demand, available)) * price * rate
-    full_price_revenue = _units(F.least(base, available)) * price
-    change = F.when(full_price_revenue > 0, revenue / full_price_revenue - 1).otherwise(0.0)
-    return (
-        offers.withColumns({"rate": F.col("rate_pct") / 100, "demand_365": base * uplift})
-        .withColumns(
-            {
-                "new_price": price * rate,
-                "demand": _units(demand),
-                "stock_gap": _units(at_least(demand - available, 0)),
-                "revenue": revenue,
-                "profit": revenue * (1 - rate * policy.cost_pct / 100),
-                "revenue_change": change,
-                "hotness": SALES_CLASSES.label(or_else("total_qty", UNSTATED_YEARLY_UNITS)),
-            }
-        )
-        .withColumn("margin", ratio_if_positive("profit", "revenue"))
+    """Add demand, shortage, revenue and profit at ``rate_pct`` to rows of ``with_best_rate``."""
+    base, demand, available = map(F.col, ("base_365", "demand_365", "available_365"))
+    price, rate, revenue = F.col("price").cast("double"), F.col("rate"), F.col("revenue")
+    uplifts = F.lit([policy.uplift(pct) for pct in policy.rates])
+    rate_no = ((F.col("rate_pct") - policy.lowest_rate) / policy.rate_step).cast("int")
+    measured = offers.withColumns(
+        {"rate": F.col("rate_pct") / 100, "demand_365": base * F.get(uplifts, rate_no)}
+    ).withColumns(
+        {
+            "new_price": price * rate,
+            "demand": _units(demand),
+            "stock_gap": at_least(_units(demand - available), 0.0),
+            "revenue": _units(F.least(demand, available)) * price * rate,
+            "usual_revenue": _units(F.least(base, available)) * price,
+        }
+    )
+    margin = 1 - rate * policy.cost_pct / 100
+    return measured.withColumns(
+        {
+            "profit": revenue * margin,
+            "margin": F.when(revenue > 0, margin).otherwise(0.0),
+            "revenue_change": ratio_if_positive(revenue - F.col("usual_revenue"), "usual_revenue"),
+            "hotness": SALES_CLASSES.label(or_else("total_qty", UNSTATED_YEARLY_UNITS)),
+        }
     )
 
 
 def plan_discounts(products: DataFrame, policy: DiscountPolicy = DiscountPolicy()) -> DataFrame:
     """Each product at its best rate."""
-    return with_outcome(products.withColumn("rate_pct", best_rate(policy)), policy)
+    offers = with_best_rate(products, policy).withColumnRenamed("best_pct", "rate_pct")
+    return with_outcome(offers, policy)
 
 
 def try_all_rates(products: DataFrame, policy: DiscountPolicy = DiscountPolicy()) -> DataFrame:
     """Each product at every rate on trial, with ``is_chosen`` flagging its best."""
-    offers = products.withColumn("best_pct", best_rate(policy)).withColumn(
-        "rate_pct", F.explode(F.lit(policy.rates))
-    )
+    offers = with_best_rate(products, policy).withColumn("rate_pct", F.explode(F.lit(policy.rates)))
     is_chosen = flag(F.col("rate_pct") == F.col("best_pct"))
     return with_outcome(offers, policy).withColumn("is_chosen", is_chosen)
 

@@ -7,6 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfloom.functions import cells
+
 ROW_NO = "row_no"
 
 
@@ -48,7 +50,13 @@ class Sheet:
 def _conform(name: str, found_type: str | None, declared_type: str) -> Column | str:
     if found_type == declared_type:
         return name
-    return (F.col(name) if found_type else F.lit(None)).try_cast(declared_type).alias(name)
+    value = F.col(name) if found_type else F.lit(None)
+    if found_type == "string" and declared_type in ("date", "timestamp_ntz"):
+        value = cells.wall_clock(value)
+    elif found_type == "string" and declared_type in ("int", "bigint"):
+        as_typed = F.when(cells.text(value).isNotNull(), cells.whole_number(value))
+        value = F.coalesce(value.try_cast("bigint"), as_typed)
+    return value.try_cast(declared_type).alias(name)
 
 
 CHANNEL_LINES = Sheet(

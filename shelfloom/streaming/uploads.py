@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from shelfloom.functions.arithmetic import row_count
 from shelfloom.ml.refunds import RISK_LEVELS, load_scoring_model, rate_refund_risk
-from shelfloom.ml.store import SavedModels
 from shelfloom.sources import order_files, schemas
 from shelfloom.sources.output import Output
 from shelfloom.sources.tables import Tables
@@ -47,8 +46,6 @@ def stream_upload_scoring(
     """
     out = Output(spark, out_dir)
     own = Output(spark, out.path("upload_scoring"))
-    if model_dir is None and SavedModels.exist(spark, own.path("models/refund")):
-        model_dir = own.path("models/refund")
     models = load_scoring_model(Tables(spark, data_dir), own, model_dir)
     records = UpsertTable(spark, own.path("records"), ["upload_id", "record_no"], RECORDS_SCHEMA)
     files = UpsertTable(spark, own.path("files"), ["upload_id"], FILES_SCHEMA)

@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 from shelfloom import jobs
 from shelfloom.session import build_session
+from tests.patterns import patterned_sheets
 from tests.running import Run, run_job, started
 from tests.sheets import awkward_sheets, write_sheets
 
@@ -57,18 +58,29 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_sheets(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="session")
+def patterned_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_sheets(tmp_path_factory.mktemp("patterned"), **patterned_sheets())
+
+
+@pytest.fixture(scope="module", params=["medium_dir", "patterned_dir"])
+def data_dir(request: pytest.FixtureRequest) -> str:
+    """The sample tables, and then tables with planted patterns and odd rows."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="module")
 def finished(
     request: pytest.FixtureRequest,
     spark: SparkSession,
-    medium_dir: str,
+    data_dir: str,
     tmp_path_factory: pytest.TempPathFactory,
 ) -> Iterator[Callable[[str], Run]]:
-    """The run on the given tables of each job that the test module lists in ``JOBS``."""
+    """The run of each job that the test module lists in ``JOBS``."""
     folder = tmp_path_factory.mktemp("runs")
 
     def run(name: str) -> Run:
-        return run_job(getattr(jobs, name), spark, medium_dir, folder / name)
+        return run_job(getattr(jobs, name), spark, data_dir, folder / name)
 
     with started(run, request.module.JOBS) as running:
         yield lambda name: running[name].result()

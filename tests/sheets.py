@@ -61,7 +61,7 @@ _MONEY = """
     0 0 0.005 0.1 0.3 2.345 2.355 10 25 49.99 50 50.01 80 100 100.01 200 500 1000 1000.01 10000.5
     999999 1000000 -5 -0.5 +7 12元 ¥1,200.50 1e3 1. .5 １２ 1234567890123 待定
 """.split()
-_PROVINCES = "甲省 乙省 丙自治区 丁市 戊省 己省 庚省 辛省 壬省 ｚ省 𠮷省".split()
+PROVINCES = "甲省 乙省 丙自治区 丁市 戊省 己省 庚省 辛省 壬省 ｚ省 𠮷省".split()
 _SUBCATEGORIES = "面膜 面霜 口红 牙膏 洗发水 精华 眼霜 粉底 香皂 纸巾 防晒 喷雾 ｚ类 𠮷类".split()
 _TITLE_WORDS = """
     面膜 面贴 眼膜 眼霜 精华水 补水保湿 睫毛 隔离 BB bb 洁面 口红 礼盒 三件套 SeT 男士 控油祛痘
@@ -131,10 +131,10 @@ def awkward_sheets(seed: int = 1) -> dict[str, Rows]:
         ],
         "province_points": [
             {"province": name, "lon": dice.choice([72.9, 73, 135]), "lat": dice.choice([18, 54.1])}
-            for name in _PROVINCES[:-2]
+            for name in PROVINCES[:-2]
         ],
         "city_directory": [
-            {"city_id": no, "province": dice.choice(_PROVINCES), "city": dice.choice("一二三四")}
+            {"city_id": no, "province": dice.choice(PROVINCES), "city": dice.choice("一二三四")}
             for no in range(40)
         ],
     }
@@ -151,7 +151,7 @@ def _line(dice: _Dice, products: list[str]) -> dict[str, Any]:
         "order_date": dice.cell(dice.choice(dates)),
         "customer_id": dice.key([f"K{no}" for no in range(90)] + ["k1", "未知客户"]),
         "sales_region": dice.key(["东区", "东 区", "北区", "南区", "西区", "未知"]),
-        "province": dice.key(_PROVINCES),
+        "province": dice.key(PROVINCES),
         "city": dice.key(["一", "二", "三"]),
         "product_id": dice.key(products),
         "qty": dice.cell(dice.choice([str(qty)] * 25 + ["0", "-2", "2.9999999", "3箱", "500"])),
@@ -173,7 +173,7 @@ def _product(dice: _Dice, product_id: str) -> dict[str, Any]:
 def _order(dice: _Dice) -> dict[str, Any]:
     created = datetime(2025, 11, 7) + timedelta(minutes=dice.randrange(4 * 24 * 60))
     delay = timedelta(seconds=dice.choice([-60, 0, 0.25, 300, 86_399, 86_400, 200_000]))
-    address = dice.key([*_PROVINCES, "丙", "丙\xa0某街 1号", "丁", "癸省 某街"])
+    address = dice.key([*PROVINCES, "丙", "丙\xa0某街 1号", "丁", "癸省 某街"])
     returns_a_lot = address == "乙省"
     gross = dice.money()
     return {

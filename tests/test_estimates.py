@@ -8,11 +8,6 @@ from shelfloom.definitions import sql_definition
 from tests.comparing import connect
 
 
-@pytest.fixture(params=["medium_dir", "awkward_dir"])
-def data_dir(request):
-    return request.getfixturevalue(request.param)
-
-
 @pytest.fixture
 def lines(data_dir):
     with connect(data_dir) as connection:

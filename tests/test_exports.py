@@ -17,6 +17,11 @@ JOBS = """
 """.split()
 
 
+@pytest.fixture(scope="module")
+def data_dir(patterned_dir):
+    return patterned_dir
+
+
 @pytest.fixture(scope="module")
 def prepared(spark, small_dir, awkward_dir, tmp_path_factory):
     """A preparation run into a folder that holds another run's exports and a file of the user's."""
@@ -135,9 +140,9 @@ def test_an_impossible_policy_is_refused():
         DiscountPolicy(lowest_rate=90, highest_rate=80)
 
 
-def test_filters_narrow_the_plan_without_changing_ratings(spark, medium_dir, finished, tmp_path):
+def test_filters_narrow_the_plan_without_changing_ratings(spark, data_dir, finished, tmp_path):
     options = {"hotness": ["热销"], "health": ["库存偏低", "库存正常"]}
-    narrowed = run_job(jobs.inventory_adjustment_plan, spark, medium_dir, tmp_path, **options)
+    narrowed = run_job(jobs.inventory_adjustment_plan, spark, data_dir, tmp_path, **options)
     expected = finished("inventory_adjustment_plan").result.query("action_priority <= 2")
     assert sorted(narrowed.result.product_id) == sorted(expected.product_id)
 

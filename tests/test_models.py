@@ -73,10 +73,10 @@ def test_refund_model_ranks_as_well_as_any_single_feature(finished):
         assert auc(test.is_refunded, test.probability) >= auc(test.is_refunded, single) - 0.02
 
 
-def test_saved_models_score_as_the_fresh_ones_did(spark, medium_dir, finished):
+def test_saved_models_score_as_the_fresh_ones_did(spark, data_dir, finished):
     run = finished("refund_model_train")
     models = SavedModels.load(spark, str(run.folder / "models" / "refund"))
-    examples = refund_examples(Tables(spark, medium_dir).located_orders())
+    examples = refund_examples(Tables(spark, data_dir).located_orders())
     scored = models.score(examples, "again").drop("is_refunded").toPandas()
     rows = run.result.merge(scored, on="row_no")
     assert list(models.task.features) == list(REFUND.features)
@@ -190,14 +190,22 @@ def test_price_curves_end_at_the_models_own_estimate(finished):
     assert np.allclose(full_price.predicted_sales, full_price.row_no.map(estimates))
 
 
-def test_price_curves_reuse_a_saved_model_on_any_grid(spark, medium_dir, finished, tmp_path):
+def test_price_curves_reuse_a_saved_model_on_any_grid(spark, data_dir, finished, tmp_path):
     model_dir = str(finished("listing_demand_model_train").folder / "models" / "listing_demand")
     options = {"model_dir": model_dir, "rates": [33, 120]}
-    run = run_job(jobs.price_response_curves, spark, medium_dir, tmp_path, **options)
+    run = run_job(jobs.price_response_curves, spark, data_dir, tmp_path, **options)
     assert set(run.result.rate_pct) == {33, 120}
     assert not (tmp_path / "models").exists()
 
 
+def test_scoring_finds_the_models_in_its_output_folder(spark, finished, tmp_path):
+    trained = finished("refund_model_train")
+    no_tables = str(tmp_path)
+    rows = run_job(jobs.feature_importances, spark, no_tables, trained.folder).result
+    importances = trained.figures("refund_training")["importances"]
+    assert dict(zip(rows.feature, rows.importance)) == pytest.approx(importances["boosted"])
+
+
 def test_reorder_plan_follows_the_monthly_forecast(finished):
     plan = finished("province_reorder_plan").result.set_index("province").sort_index()
     months = finished("province_demand_model_train").result.groupby("province")
@@ -223,10 +231,10 @@ def test_market_scan_uses_history_where_there_is_any(finished):
 
 
 @pytest.mark.parametrize("potentials", [["高潜力"], ["建议放弃", "低潜力"]])
-def test_shortlist_takes_the_best_blank_markets(spark, medium_dir, finished, tmp_path, potentials):
+def test_shortlist_takes_the_best_blank_markets(spark, data_dir, finished, tmp_path, potentials):
     scan = finished("market_potential_scan")
     options = {"scan_dir": str(scan.folder), "potentials": potentials}
-    picked = run_job(jobs.expansion_shortlist, spark, medium_dir, tmp_path, **options).result
+    picked = run_job(jobs.expansion_shortlist, spark, data_dir, tmp_path, **options).result
     openings = scan.result.query("status == '空白-预测' and potential in @potentials")
     expected = openings.forecast_amount.nlargest(10)
     assert picked.sort_values("market_rank").forecast_amount.tolist() == expected.tolist()
@@ -242,9 +250,9 @@ def test_inventory_is_labelled_by_the_model(finished):
     assert wholesale.hotness.eq(wholesale.product_id.map(learnt)).all()
 
 
-def test_inventory_falls_back_to_the_rule_without_a_model(spark, medium_dir, finished, tmp_path):
+def test_inventory_falls_back_to_the_rule_without_a_model(spark, data_dir, finished, tmp_path):
     options = {"model_dir": str(tmp_path / "nothing")}
-    rows = run_job(jobs.inventory_hotness_scoring, spark, medium_dir, tmp_path, **options).result
+    rows = run_job(jobs.inventory_hotness_scoring, spark, data_dir, tmp_path, **options).result
     ruled = finished("inventory_adjustment_plan").result.set_index("product_id").hotness
     assert set(rows.labelled_by) == {"rule"} and rows.hotness.eq(rows.product_id.map(ruled)).all()
 
@@ -258,8 +266,8 @@ def test_networks_are_serious_rivals_to_the_forests(finished):
     assert networks.r2[networks.model_name == "neural"].gt(0).all()
 
 
-def test_refund_coefficients_solve_their_objective(spark, medium_dir, finished):
-    orders = Tables(spark, medium_dir).located_orders().toPandas().dropna(subset="created_at")
+def test_refund_coefficients_solve_their_objective(spark, data_dir, finished):
+    orders = Tables(spark, data_dir).located_orders().toPandas().dropna(subset="created_at")
     orders = orders.assign(refunded=orders.refund > 0, is_paid=orders.paid > 0)
     provinces = orders.groupby("province")[["refunded", "is_paid"]].sum()
     paid = orders[orders.is_paid]

@@ -59,6 +59,13 @@ def test_csv_sheets_are_numbered_in_file_order(spark, tmp_path):
     assert {key: row.list_price for key, row in products.items()} == {"X1": 5, "X2": 7}
 
 
+def test_typed_columns_of_csv_sheets_are_read_like_other_cells(spark, tmp_path):
+    rows = ["日期,编号,标题,价格,销量,评论,店名", '2025/11/3 9:05,L1,面膜,5,"1,200.0",,甲店']
+    (tmp_path / "listing_snapshots.csv").write_text("\n".join(rows), "utf-8")
+    (row,) = Tables(spark, str(tmp_path)).raw(schemas.LISTING_SNAPSHOTS).collect()
+    assert (str(row.snapshot_date), row.sale_count, row.comment_count) == ("2025-11-03", 1200, None)
+
+
 def test_a_price_sheet_is_rejected_with_its_missing_columns(spark, tmp_path):
     table = as_table("price_uploads", [{"product_id": "M1"}]).drop_columns(["category", "stock"])
     pq.write_table(table, tmp_path / "price_uploads.parquet")
