@@ -33,7 +33,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("shelfloom").setLevel(logging.INFO)
-    spark = build_session(args.master)
+    spark = build_session(args.master, dict(args.spark))
     Output(spark, args.output).table(f"results/{args.job}", job(spark, args.input, **options))
 
 
@@ -46,6 +46,14 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--input", required=True, help="the folder with the raw tables")
     run.add_argument("--output", required=True, help="the folder for results, reports and models")
     run.add_argument("--master", help="the Spark master, unless spark-submit has chosen one")
+    run.add_argument(
+        "--spark",
+        action="append",
+        default=[],
+        type=_option,
+        metavar="NAME=VALUE",
+        help="a Spark setting, which may also replace a recommended one",
+    )
     run.add_argument(
         "--set",
         action="append",

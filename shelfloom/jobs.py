@@ -6,7 +6,7 @@ from shelfloom.ml.baselines import (
     residual_histogram,
     roc_curve_points,
 )
-from shelfloom.ml.bundling import bundle_recommendations
+from shelfloom.ml.bundling import bundle_cluster_profiles, bundle_recommendations
 from shelfloom.ml.daily_sales import daily_sales_model_train
 from shelfloom.ml.hotness import hotness_model_train, inventory_hotness_scoring
 from shelfloom.ml.leaderboard import model_leaderboard
@@ -59,6 +59,7 @@ from shelfloom.plans.marketplace.titles import (
     listing_category_share,
     listing_title_tags,
 )
+from shelfloom.plans.preparation.audit import cleaning_audit
 from shelfloom.plans.preparation.cleaning import (
     clean_channel_lines,
     clean_listings,
@@ -118,6 +119,7 @@ from shelfloom.streaming.orders import stream_hourly_payments, stream_order_inge
 from shelfloom.streaming.uploads import stream_upload_scoring
 
 __all__ = [
+    "cleaning_audit",
     "clean_retail_orders",
     "clean_listings",
     "clean_channel_lines",
@@ -193,6 +195,7 @@ __all__ = [
     "regression_metrics",
     "residual_histogram",
     "bundle_recommendations",
+    "bundle_cluster_profiles",
     "daily_sales_model_train",
     "hotness_model_train",
     "inventory_hotness_scoring",

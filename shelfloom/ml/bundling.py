@@ -98,9 +98,7 @@ def bundle_recommendations(
     """
     tables, out = Tables(spark, data_dir), Output(spark, out_dir)
     lines, catalog = tables.lines(), tables.catalog()
-    counted = materialize(affinity.count_pairs(lines, catalog))
-    members = cluster_subcategories(affinity.affinity_matrix(counted, catalog), out)
-    pairs = materialize(pairs_within_clusters(price_pairs(counted, lines, catalog), members))
+    members, pairs = _cluster_and_price(lines, catalog, out)
     items = F.array(*PAIR).alias("items")
     out.json("bundles", best_per_cluster(pairs).select(items, *BUNDLE_FIELDS))
     profiles = materialize(profile_clusters(members, pairs, lines, catalog))
@@ -109,3 +107,22 @@ def bundle_recommendations(
     covered = profiles.agg(row_count("clusters"), *sums("products", "qty"))
     out.figures("bundles", figures_of(side_by_side(bundle_totals(bundles), covered)))
     return bundles
+
+
+def bundle_cluster_profiles(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Describe each cluster of subcategories that are bought alike: its range, sales and pairs."""
+    tables = Tables(spark, data_dir)
+    lines, catalog = tables.lines(), tables.catalog()
+    members, pairs = _cluster_and_price(lines, catalog, Output(spark, out_dir))
+    return profile_clusters(members, pairs, lines, catalog)
+
+
+def _cluster_and_price(
+    lines: DataFrame, catalog: DataFrame, out: Output
+) -> tuple[DataFrame, DataFrame]:
+    counted = materialize(affinity.count_pairs(lines, catalog))
+    members = cluster_subcategories(affinity.affinity_matrix(counted, catalog), out)
+    pairs = pairs_within_clusters(price_pairs(counted, lines, catalog), members)
+    return members, materialize(pairs)

@@ -151,7 +151,8 @@ def discount_plan(
         plan_discounts(Tables(spark, data_dir).price_uploads(), DiscountPolicy(**policy)),
         "row_no product_id rate new_price demand stock_gap revenue profit revenue_change hotness",
     )
-    return Output(spark, out_dir).export("discount_plan", plan)
+    Output(spark, out_dir).csv("discount_plan", plan)
+    return plan
 
 
 def discount_rate_scenarios(spark: SparkSession, data_dir: str, **policy: Any) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from shelfloom import labels
 from shelfloom.functions.arithmetic import at_least, one_if_zero, row_count
 from shelfloom.operators.dedup import first_per_key
-from shelfloom.operators.joins import side_by_side
 from shelfloom.sources import schemas
 from shelfloom.sources.output import Output, figures_of, publish
 from shelfloom.sources.schemas import ROW_NO
@@ -91,11 +90,10 @@ def cleaned_products(catalog: DataFrame) -> DataFrame:
     return catalog.fillna(gaps).withColumn("list_price", at_least("list_price", 0)).drop(ROW_NO)
 
 
-def row_balance(raw: DataFrame, cleaned: DataFrame, *further: Column) -> DataFrame:
-    """One row with the rows read, kept and dropped, and further aggregates of those kept."""
-    read, kept = raw.agg(row_count("rows_read")), cleaned.agg(row_count("rows_kept"), *further)
-    both = side_by_side(read, kept)
-    return both.withColumn("rows_dropped", F.col("rows_read") - F.col("rows_kept"))
+def row_balance(raw: DataFrame, rows_kept: int) -> dict[str, int]:
+    """The rows of a sheet that were read, kept and dropped."""
+    rows_read = raw.count()
+    return {"rows_read": rows_read, "rows_kept": rows_kept, "rows_dropped": rows_read - rows_kept}
 
 
 def clean_retail_orders(
@@ -140,5 +138,6 @@ def _store_and_report(
     out: Output, name: str, raw: DataFrame, cleaned: DataFrame, *further: Column
 ) -> DataFrame:
     stored = out.table(name, cleaned)
-    out.figures(f"{name}_rows", figures_of(row_balance(raw, stored, *further)))
+    figures = figures_of(stored.agg(row_count("rows_kept"), *further))
+    out.figures(f"{name}_rows", row_balance(raw, figures["rows_kept"]) | figures)
     return publish(stored)

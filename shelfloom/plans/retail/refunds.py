@@ -16,7 +16,7 @@ MAX_PLAUSIBLE_GROSS = 999_999
 
 
 def refunds_by_province(orders: DataFrame, min_orders: int = 50, count: int = 15) -> DataFrame:
-    """The provinces with the highest refund rate, among those with enough orders to judge."""
+    """The provinces with the highest refund rate, among those with enough orders."""
     provinces = (
         orders.groupBy("province")
         .agg(row_count("orders"), *sums("gross", "paid", "refund"))

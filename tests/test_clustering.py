@@ -11,7 +11,8 @@ from shelfloom.ml.hotness import SALES_FEATURES
 
 JOBS = """
     subcategory_clusters bundle_recommendations product_hotness_clusters subcategory_map
-    subcategory_cooccurrence bundle_candidates product_hotness_profile
+    subcategory_cooccurrence bundle_candidates product_hotness_profile bundle_cluster_profiles
+    product_purchase_stats
 """.split()
 PAIR = ["subcategory_a", "subcategory_b"]
 
@@ -129,6 +130,15 @@ def test_bundles_are_the_best_pairs_of_each_cluster(finished):
     assert run.figures("bundles")["saving"] == pytest.approx(saving)
 
 
+def test_cluster_profiles_sum_their_products(finished):
+    cluster_of = finished("subcategory_clusters").result.set_index("subcategory").cluster_id
+    products = finished("product_purchase_stats").result
+    expected = products.groupby(products.subcategory.map(cluster_of))
+    profiles = finished("bundle_cluster_profiles").result.set_index("cluster_id").sort_index()
+    assert profiles.qty.eq(expected.qty.sum().reindex(profiles.index, fill_value=0)).all()
+    assert np.allclose(profiles.avg_unit_price.dropna(), expected.avg_unit_price.mean())
+
+
 def test_stored_bundles_can_be_filtered(spark, finished):
     run = finished("bundle_recommendations")
     least = float(run.result.support.median())

@@ -36,9 +36,10 @@ def test_a_rerun_replaces_its_own_exports_only(spark, awkward_dir, prepared):
     exported = read_prepared(spark, str(prepared.folder), "listing_features")
     cleaned = jobs.clean_listings(spark, awkward_dir)
     assert_same_rows(exported.select("row_no", "title"), cleaned.select("row_no", "title"))
-    sheets = prepared.json("reports/rows_per_sheet").set_index("sheet")
-    assert sheets.rows_read.channel_lines == 770 and len(sheets) == 4
-    assert sheets.rows_kept.channel_lines == len(prepared.csv("channel_line_features"))
+    sheets = prepared.figures("rows_per_sheet")
+    assert sheets["channel_lines"]["rows_read"] == 770 and len(sheets) == 4
+    assert sheets["channel_lines"]["rows_kept"] == len(prepared.csv("channel_line_features"))
+    assert len(list((prepared.folder / "_replaced").iterdir())) == len(EXPORT_SCHEMAS)
 
 
 @pytest.mark.parametrize("name", EXPORT_SCHEMAS)
