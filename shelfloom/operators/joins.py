@@ -9,6 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfloom.operators.ordering import number_rows
+from shelfloom.workspace import materialize
+
+MAX_HOT_GROUPS = 10_000
 
 
 def attach(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -23,6 +26,30 @@ def attach(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.join(table.withColumnsRenamed(renamed), same_key, "left").drop(*renamed.values())
 
 
+def attach_group_figures(
+    rows: DataFrame, groups: DataFrame, keys: Sequence[str], size: str, row_key: str
+) -> DataFrame:
+    """Bring figures per group back to the rows they were computed from, whatever the skew.
+
+    ``groups`` has one row per key, with its number of rows in the column ``size``. A group is hot
+    if it holds more than one in ``MAX_HOT_GROUPS`` rows, so the hot ones are few enough to
+    broadcast. Their rows are salted by ``row_key`` and pass the other groups' join evenly spread.
+    """
+    figures = F.struct(*[name for name in groups.columns if name not in (*keys, size)])
+    groups = materialize(groups.withColumn("_salt", F.lit(0).cast("bigint")))
+    is_hot = F.col(size) > overall(groups, F.sum(size)) / MAX_HOT_GROUPS
+    hot = groups.where(is_hot).select(*keys, figures.alias("_hot"))
+    others = groups.select(*keys, "_salt", figures.alias("_other"))
+
+    salt = F.when(F.col("_hot").isNotNull(), F.xxhash64(row_key)).otherwise(0)
+    salted = attach(rows, F.broadcast(hot), keys).withColumn("_salt", salt)
+    return (
+        attach(salted, others, [*keys, "_salt"])
+        .withColumn("_figures", F.coalesce("_hot", "_other"))
+        .select(*rows.columns, "_figures.*")
+    )
+
+
 def overall(rows: DataFrame, aggregate: Column) -> Column:
     """An aggregate over a whole table, for use in a row expression (a scalar subquery)."""
     return rows.agg(aggregate).scalar()

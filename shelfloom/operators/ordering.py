@@ -72,8 +72,10 @@ def with_running_totals(
         name: F.when(opens_part, F.col(f"_carried.{name}")).otherwise(F.lag(value).over(part))
         for name, value in previous.items()
     }
+    # Placing slices by their number keeps them even, where hashing would pile some up.
     return (
-        sliced.join(F.broadcast(carried), same_part, "left")
+        sliced.repartitionById(max(len(sliced.inputFiles()), 1), _SLICE)
+        .join(F.broadcast(carried), same_part, "left")
         .withColumns(added)
         .drop("_carried", _SLICE, _SERIAL)
     )

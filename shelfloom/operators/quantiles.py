@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from shelfloom.functions.arithmetic import row_count
-from shelfloom.operators.joins import attach, overall
+from shelfloom.operators.joins import attach_group_figures, overall
 from shelfloom.operators.ordering import number_rows, with_running_totals
 
 
@@ -85,7 +85,7 @@ def mean_ranks(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     values = rows.select(key, _stacked(columns))
     tally = values.groupBy("column_no", "value").agg(row_count("ties"))
     ranks = with_running_totals(tally, ["column_no"], ["value"], {"last_rank": "ties"}).select(
-        "column_no", "value", (F.col("last_rank") - (F.col("ties") - 1) / 2).alias("rank")
+        "column_no", "value", "ties", (F.col("last_rank") - (F.col("ties") - 1) / 2).alias("rank")
     )
     types = dict(rows.dtypes)
     regrouped = []
@@ -93,5 +93,6 @@ def mean_ranks(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
         own = F.col("column_no") == column_no
         regrouped.append(F.max(F.when(own, F.col("value"))).cast(types[name]).alias(name))
         regrouped.append(F.max(F.when(own, F.col("rank"))).alias(f"{name}_rank"))
-    ranked = attach(values, ranks, ["column_no", "value"]).groupBy(key).agg(*regrouped)
+    ranked_values = attach_group_figures(values, ranks, ["column_no", "value"], "ties", key)
+    ranked = ranked_values.groupBy(key).agg(*regrouped)
     return ranked.withColumn("ranked_rows", overall(rows, row_count("rows")))

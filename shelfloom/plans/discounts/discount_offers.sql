@@ -6,14 +6,15 @@ WITH offers AS (
     FROM typed_price_uploads
 ), outcomes AS (
     SELECT *, base * (1 + if(rate < 0.8, 1.5, 1.2) * (1 - rate)) AS wanted,
-        greatest(0, wanted - available) AS gap, least(wanted, available) * price * rate AS takings,
-        takings * (1 - 0.6 * rate) AS gain, least(base, available) * price AS usual
+        greatest(0, wanted - available) AS gap,
+        least(wanted, available)::DOUBLE * price * rate AS takings,
+        takings * (1 - 0.6 * rate) AS gain, least(base, available)::DOUBLE * price AS usual
     FROM offers
 )
 SELECT row_no, product_id, subcategory, price, stock, sold, wanted, rate::DOUBLE AS rate,
     (price * rate)::DOUBLE AS new_price, wanted::DOUBLE / 365 AS demand,
-    gap::DOUBLE / 365 AS stock_gap, takings::DOUBLE / 365 AS revenue, gain::DOUBLE / 365 AS profit,
-    CASE WHEN usual > 0 THEN takings::DOUBLE / usual - 1 ELSE 0 END AS revenue_change,
+    gap::DOUBLE / 365 AS stock_gap, takings / 365 AS revenue, gain / 365 AS profit,
+    CASE WHEN usual > 0 THEN takings / usual - 1 ELSE 0 END AS revenue_change,
     CASE WHEN takings > 0 THEN profit / revenue ELSE 0 END AS margin,
     (row_number() OVER (PARTITION BY row_no ORDER BY gap, gain DESC, rate) = 1)::INT AS is_chosen
 FROM outcomes

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shelfloom.operators import cooccurrence
 from shelfloom.operators.dedup import first_per_key, last_per_key
 from shelfloom.operators.encoding import apply_codes, fit_codes
-from shelfloom.operators.joins import attach, matrix_cells, side_by_side
+from shelfloom.operators.joins import attach, attach_group_figures, matrix_cells, side_by_side
 from shelfloom.operators.ordering import top, with_position, with_running_totals
 from shelfloom.operators.quantiles import mean_ranks, quartiles
 from shelfloom.operators.splits import is_held_out, pinned_for_training, split_stratified
@@ -62,7 +62,7 @@ def test_running_totals_spread_a_single_key_over_tasks(scattered):
     rows = scattered.range(4000).withColumn("key", F.lit("hot"))
     walked = with_running_totals(rows, ["key"], ["id"], {"sum": "id"})
     per_task = walked.groupBy(F.spark_partition_id()).agg(F.count("sum").alias("rows")).collect()
-    assert max(task.rows for task in per_task) < 3000
+    assert max(task.rows for task in per_task) < 1300
 
 
 def test_top_rows_are_ranked(spark, records):
@@ -115,6 +115,16 @@ def test_attaching_totals_splits_a_hot_key(spark):
     assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
 
 
+def test_group_figures_reach_a_hot_groups_rows_in_all_tasks(scattered):
+    key = F.when(F.col("id") % 3 != 0, F.col("id"))
+    rows = scattered.range(30_000).withColumn("key", key)
+    groups = rows.groupBy("key").agg(F.count("id").alias("size"), F.max("id").alias("last"))
+    joined = attach_group_figures(rows, groups, ["key"], "size", row_key="id")
+    found = joined.withColumn("task", F.spark_partition_id()).toArrow().to_pandas()
+    assert len(found) == 30_000 and found["last"].eq(found.key.fillna(29_997)).all()
+    assert found.task[found.key.isna()].value_counts().max() < 3000
+
+
 def test_a_matrix_has_every_cell_once(scattered):
     cells = matrix_cells(scattered.range(3).toDF("row"), scattered.range(5).toDF("col"), "col")
     assert set(rows_by(cells, "row", "col")) == {(row, col) for row in range(3) for col in range(5)}
