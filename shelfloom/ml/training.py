@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 from typing import Any
@@ -18,6 +18,7 @@ from shelfloom.ml.task import BINARY, ORDINAL, REGRESSION, Task
 from shelfloom.operators import classification_metrics as classified
 from shelfloom.operators.regression_metrics import as_predictions, error_metrics
 from shelfloom.operators.splits import is_held_out, pinned_for_training
+from shelfloom.sources.files import StoragePath
 from shelfloom.sources.output import Output, figures_of, publish
 from shelfloom.workspace import fresh_folder, materialize, run_concurrently
 
@@ -47,7 +48,7 @@ def train(task: Task, examples: DataFrame, out: Output) -> Training:
     """Fit all candidates on the same training rows and pick the best on the held-out rest.
 
     Unless ``examples`` bring their own ``is_test``, a fifth of them is held out by key. Encodings
-    are learnt from the training rows only, so no test label reaches a model. The models go to
+    are learnt from the training rows only, so they carry no test label. The models go to
     ``models/<task>`` in the output folder, with their metrics and reports beside them.
     """
     if "is_test" not in examples.columns:
@@ -98,8 +99,9 @@ def encode_in_sample(task: Task, examples: DataFrame) -> DataFrame:
     A row's own label is part of its rates, which is why :func:`train` fits its own encodings.
     """
     spark = examples.sparkSession
-    models = SavedModels(spark, fresh_folder(spark, task.name), task)
+    models = SavedModels(spark, fresh_folder(spark, "scratch"), task)
     models.fit_encodings(examples)
+    StoragePath(spark, models.folder).discard_on_exit()
     return models.encode(examples)
 
 
@@ -119,20 +121,31 @@ def _is_training() -> Column:
 def _profile(task: Task, examples: DataFrame) -> dict[str, Any]:
     """Sizes, and the class balance or the range of the target, overall and in training."""
     target = F.col(task.target)
-    figures = [row_count("rows"), total("is_test").alias("test_rows")]
-    for prefix, value in (("", target), ("training_", F.when(_is_training(), target))):
-        if task.kind == REGRESSION:
-            spread = {"min": F.min, "max": F.max, "mean": F.avg, "approx_median": _median}
-            parts = [figure(value.cast("double")).alias(name) for name, figure in spread.items()]
-            figures.append(F.struct(*parts).alias(f"{prefix}target"))
-        else:
-            parts = [F.count_if(value == it).alias(str(it)) for it in task.levels or (0, 1)]
-            figures.append(F.struct(*parts).alias(f"{prefix}classes"))
-    return figures_of(examples.agg(*figures))
+    if task.kind == REGRESSION:
+        name, describe = "target", _spread
+    else:
+        name, describe = "classes", partial(_class_sizes, task.levels or (0, 1))
+    profile = examples.agg(
+        row_count("rows"),
+        total("is_test").alias("test_rows"),
+        describe(target).alias(name),
+        describe(F.when(_is_training(), target)).alias(f"training_{name}"),
+    )
+    return figures_of(profile)
+
+
+def _spread(target: Column) -> Column:
+    value = target.cast("double")
+    return F.struct(
+        F.min(value).alias("min"),
+        F.max(value).alias("max"),
+        F.avg(value).alias("mean"),
+        F.percentile_approx(value, 0.5).alias("approx_median"),
+    )
 
 
-def _median(value: Column) -> Column:
-    return F.percentile_approx(value, 0.5)
+def _class_sizes(classes: Sequence[Any], target: Column) -> Column:
+    return F.struct(*[F.count_if(target == label).alias(str(label)) for label in classes])
 
 
 def _sole_label(task: Task, profile: dict[str, Any]) -> float | None:
@@ -175,7 +188,7 @@ def _measure(task: Task, tested: DataFrame, out: Output) -> dict[str, dict[str,
     estimates = {name: name for name in task.candidates}
     if task.kind == BINARY:
         points = classified.roc_points(classified.tally_scores(tested, task.target, estimates))
-        points = out.export(f"{task.name}_roc_points", points)
+        out.csv(f"{task.name}_roc_points", points)
         says_yes = F.col("threshold") > DECISION_THRESHOLD
         metrics = classified.binary_metrics(points, estimates, says_yes)
     elif task.kind == ORDINAL:

@@ -11,7 +11,7 @@ from pyspark.sql.types import DecimalType, TimestampNTZType
 
 from shelfloom.sources.csv_files import write_csv
 from shelfloom.sources.files import StoragePath
-from shelfloom.workspace import fresh_folder, materialize
+from shelfloom.workspace import fresh_folder, materialize, run_concurrently
 
 logger = logging.getLogger(__name__)
 
@@ -76,8 +76,8 @@ class Output:
 
     def metrics(self, name: str, rows: DataFrame) -> DataFrame:
         """Compute a table of metrics once, export it as CSV and as JSON, and return it."""
-        rows = self.export(name, rows)
-        self.json(name, rows)
+        rows = materialize(rows)
+        run_concurrently(self.spark, lambda: self.csv(name, rows), lambda: self.json(name, rows))
         return rows
 
     def report(self, name: str, rows: DataFrame) -> None:
