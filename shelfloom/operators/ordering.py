@@ -74,7 +74,7 @@ def with_running_totals(
     }
     # Placing slices by their number keeps them even, where hashing would pile some up.
     return (
-        sliced.repartitionById(max(len(sliced.inputFiles()), 1), _SLICE)
+        sliced.repartitionById(max(len(sliced.inputFiles()), 2), _SLICE)
         .join(F.broadcast(carried), same_part, "left")
         .withColumns(added)
         .drop("_carried", _SLICE, _SERIAL)
