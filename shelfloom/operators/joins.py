@@ -8,10 +8,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfloom.functions.arithmetic import ColumnOrName
 from shelfloom.operators.ordering import number_rows
 from shelfloom.workspace import materialize
 
 MAX_HOT_GROUPS = 10_000
+SALTS = 1024
 
 
 def attach(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -26,6 +28,26 @@ def attach(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.join(table.withColumnsRenamed(renamed), same_key, "left").drop(*renamed.values())
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether Spark's estimate of the table's size is within the session's broadcast limit."""
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+
+
+def attach_spread(rows: DataFrame, table: DataFrame, key: str, row_key: ColumnOrName) -> DataFrame:
+    """Add the columns of ``table``, which has one row per key, without a hot key piling up.
+
+    A table that is small enough is broadcast. Otherwise the rows are salted by ``row_key``, and a
+    row of the table is copied only for the salts that its key really occurs with, so rare keys
+    cost nothing extra. A null key matches nothing.
+    """
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), key, "left")
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(row_key), F.lit(SALTS)))
+    copies = salted.select(key, "_salt").distinct().join(table, key)
+    return salted.join(copies, [key, "_salt"], "left").drop("_salt")
+
+
 def attach_group_figures(
     rows: DataFrame, groups: DataFrame, keys: Sequence[str], size: str, row_key: str
 ) -> DataFrame:

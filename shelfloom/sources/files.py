@@ -38,9 +38,12 @@ class StoragePath:
     def write_json(self, document: Any) -> None:
         """Store a small document, such as a report or a model's feature list."""
         content = json.dumps(document, ensure_ascii=False, indent=2, default=str)
+        self.write_bytes(f"{content}\n".encode())
+
+    def write_bytes(self, content: bytes) -> None:
         stream = self._system.create(self._path, True)
         try:
-            stream.write(f"{content}\n".encode())
+            stream.write(content)
         finally:
             stream.close()
 
