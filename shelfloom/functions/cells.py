@@ -22,6 +22,11 @@ WHITE_SPACE = (
 MONEY = "decimal(18,6)"
 
 _NUMBER = r"\A[+-]?\d{1,12}(?:\.\d+)?\z"
+_PLAIN_MONEY = r"\A[+-]?\d{1,12}(?:\.\d{1,6})?\z"
+# Matches the end of a number with ``_DIGITS`` appended. If the sixth decimal is even and a later
+# one is not 0, groups 1 and 3 are five decimals and the next higher digit; else group 4 is six.
+_DIGITS = "|0123456789"
+_EXCESS = r"(?:(\.\d{5})([02468])0*[1-9]\d*\|\d*\2(\d)|(\.\d{6})|\|).*"
 _NUMBER_DECORATION = f"元¥,{WHITE_SPACE}"
 _PLAIN_DAY = r"\A20\d\d-\d\d-\d\d\z"
 _TIME = (
@@ -46,13 +51,21 @@ def first_word(cell: ColumnOrName) -> Column:
 
 
 def number(cell: ColumnOrName) -> Column:
-    """An exact decimal from text such as ``¥1,200.50`` or ``12元``; 0 if null or unreadable."""
-    return _digits(as_column(cell)).try_cast(MONEY)
+    """An exact decimal from text such as ``¥1,200.50`` or ``12元``; 0 if null or unreadable.
+
+    Decimals beyond the sixth are cut off, and the sixth is made odd if that lost anything. The
+    value so keeps its sign and its side of every number with fewer decimals, and cannot overflow.
+    """
+    cell = as_column(cell)
+    shortened = F.regexp_replace(F.concat(_undecorated(cell), F.lit(_DIGITS)), _EXCESS, "$1$3$4")
+    return F.when(cell.rlike(_PLAIN_MONEY), cell).otherwise(shortened).try_cast(MONEY)
 
 
 def whole_number(cell: ColumnOrName) -> Column:
     """Like :func:`number`, with the fraction dropped."""
-    return F.substring_index(_digits(as_column(cell)), ".", 1).cast("bigint")
+    cell = as_column(cell)
+    digits = F.when(cell.rlike(_NUMBER), cell).otherwise(_undecorated(cell))
+    return F.substring_index(digits, ".", 1).cast("bigint")
 
 
 def wall_clock(cell: ColumnOrName) -> Column:
@@ -70,9 +83,9 @@ def _trim(cell: Column) -> Column:
     return F.btrim(cell, F.lit(WHITE_SPACE))
 
 
-def _digits(cell: Column) -> Column:
+def _undecorated(cell: Column) -> Column:
     bare = F.translate(cell, _NUMBER_DECORATION, "")
-    return F.when(cell.rlike(_NUMBER), cell).when(bare.rlike(_NUMBER), bare).otherwise("0")
+    return F.when(bare.rlike(_NUMBER), bare).otherwise("0")
 
 
 def _dashed_time(cell: Column) -> Column:

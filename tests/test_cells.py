@@ -53,6 +53,22 @@ def test_numbers_lose_their_decoration(spark):
     assert evaluate(spark, cells.number, expected) == expected
 
 
+def test_excess_decimals_leave_an_odd_sixth(spark):
+    shortened = {
+        "0.0000001": "0.000001",
+        "-0.00000000009": "-0.000001",
+        "¥50.0000001": "50.000001",
+        "49.9999999": "49.999999",
+        "999999999999.9999999": "999999999999.999999",
+        "1.2345689": "1.234569",
+        "1.2345679": "1.234567",
+        "2.50000000": "2.5",
+        "1,000.000002": "1000.000002",
+    }
+    expected = {text: Decimal(value) for text, value in shortened.items()}
+    assert evaluate(spark, cells.number, expected) == expected
+
+
 def test_unreadable_numbers_are_zero(spark):
     values = [None, "", "30箱", "1e3", "1.", ".5", "1.2.3", "１２", "￥5", "NaN", "1234567890123"]
     assert set(evaluate(spark, cells.number, values).values()) == {0}
