@@ -54,6 +54,10 @@ class StoragePath:
         finally:
             stream.close()
 
+    def discard(self) -> None:
+        """Remove a scratch folder that this application has made."""
+        self._system.delete(self._path, True)
+
     def discard_on_exit(self) -> None:
         """Mark a scratch folder that this application has just made for removal when it ends."""
         self._system.deleteOnExit(self._path)

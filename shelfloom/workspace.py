@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import io
 import tempfile
 import threading
 import uuid
+import weakref
+import zipfile
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -16,6 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfloom.sources.files import StoragePath
 
 _FOLDER_LOCK = threading.Lock()
+_SHIPPING_LOCK = threading.Lock()
+_SHIPPED_TO: weakref.WeakSet = weakref.WeakSet()
+_SCRATCH_FOLDERS: weakref.WeakKeyDictionary = weakref.WeakKeyDictionary()
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -49,8 +56,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = fresh_folder(spark, "scratch")
     rows.write.parquet(path)
-    StoragePath(spark, path).discard_on_exit()
-    return spark.read.schema(rows.schema).parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _SCRATCH_FOLDERS[stored] = StoragePath(spark, path)
+    _SCRATCH_FOLDERS[stored].discard_on_exit()
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Free results of :func:`materialize` that nothing will read again; others are left alone."""
+    for table in tables:
+        if table in _SCRATCH_FOLDERS:
+            _SCRATCH_FOLDERS.pop(table).discard()
 
 
 @contextmanager
@@ -69,3 +85,25 @@ def run_concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[A
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Send this library to the executors, once per application, so that they need no copy."""
+    with _SHIPPING_LOCK:
+        package = Path(__file__).parent
+        # A library that was imported from an archive was itself submitted with the application.
+        if spark.sparkContext not in _SHIPPED_TO and package.is_dir():
+            path = f"{fresh_folder(spark, 'library')}.zip"
+            archive = StoragePath(spark, path)
+            archive.write_bytes(_zipped(package))
+            archive.discard_on_exit()
+            spark.sparkContext.addPyFile(path)
+            _SHIPPED_TO.add(spark.sparkContext)
+
+
+def _zipped(package: Path) -> bytes:
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
+        for module in sorted(package.rglob("*.py")):
+            archive.write(module, module.relative_to(package.parent))
+    return content.getvalue()
