@@ -2,31 +2,33 @@
 
 Choosing an elbow needs a near-optimal fit for every number of clusters. Spark ML's k-means makes
 one start per fit and often ends far from the optimum, and each restart costs its own passes over
-the data. Here many starts are tried on a small weighted sample. The best centres are then settled
-on all rows, with every pass of Lloyd's algorithm being one aggregation shared by all the fits.
+the data. Here many starts are drawn by k-means++ and improved by Lloyd's algorithm side by side:
+each step is one aggregation over all rows, shared by all of them.
 
 Inputs have a key and the column ``features``, an array of standardised coordinates.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfloom.functions.arithmetic import ratio, row_count
-from shelfloom.ml.seeding import best_centres
-from shelfloom.operators.joins import with_overall
 from shelfloom.operators.splits import SEED, draw
-from shelfloom.operators.summaries import stacked
 from shelfloom.sources.files import StoragePath
+from shelfloom.workspace import ship_library
 
-SEEDING_SAMPLE = 5000
-MAX_PASSES = 100
+STARTS = 40
+MAX_PASSES = 300
+
+# A start is given up once it trails the best of its size by so many times its latest gain.
+_HOPELESS = 20
 
 
 @dataclass(frozen=True)
@@ -38,26 +40,57 @@ class Clustering:
 
 
 def fit_kmeans(
-    vectors: DataFrame, key: str, sizes: Iterable[int], tolerance: float = 1e-9
+    vectors: DataFrame,
+    key: str,
+    sizes: Iterable[int],
+    tolerance: float = 1e-9,
+    starts: int = STARTS,
+    max_passes: int = MAX_PASSES,
 ) -> dict[int, Clustering]:
     """A clustering for each number of clusters; it has fewer only for want of distinct vectors.
 
-    A fit is settled once no coordinate of a centre moves by more than ``tolerance``.
+    A fit is settled once no coordinate of a centre moves by more than ``tolerance``. It is an error
+    if the best start of a size has not settled after ``max_passes``.
     """
-    points, weights = _weighted_sample(vectors, key)
-    if len(points) == 0:
-        return {size: Clustering(points, 0.0) for size in sizes}
-    moving = {size: best_centres(points, weights, size, SEED) for size in sizes}
-    fitted: dict[int, Clustering] = {}
-    for _ in range(MAX_PASSES):
+    sizes, drawn = list(sizes), [np.empty((0, 0))] * starts
+    for step in range(max(sizes, default=0)):
+        drawn = _draw_one_more(vectors, key, drawn, SEED + step)
+    if len(drawn[0]) == 0:
+        return {size: Clustering(drawn[0], 0.0) for size in sizes}
+
+    fits = {
+        (size, start): Clustering(centres[:size], np.inf)
+        for size in sizes
+        for start, centres in enumerate(drawn)
+    }
+    moving, unsettled = list(fits), set(fits)
+
+    def best(size: int) -> tuple[int, int]:
+        # Rounding lets starts that found the same clusters tie, whatever the order of the sums.
+        rivals = [(size, start) for start in range(starts)]
+        return min(rivals, key=lambda run: (np.float32(fits[run].inertia), run in unsettled))
+
+    for _ in range(max_passes):
+        gains = {}
+        for run, fit in zip(moving, _move_centres(vectors, [fits[run].centres for run in moving])):
+            before, centres = fits[run], fit.centres
+            for lost in range(len(before.centres) - len(centres)):
+                (centres,) = _draw_one_more(vectors, key, [centres], SEED - 1 - lost)
+            if np.abs(centres - before.centres).max() <= tolerance:
+                unsettled.remove(run)
+            fits[run], gains[run] = Clustering(centres, fit.inertia), before.inertia - fit.inertia
+        leaders = {size: best(size) for size in sizes}
+        moving = [
+            run
+            for run in moving
+            if run in unsettled
+            and fits[run].inertia - fits[leaders[run[0]]].inertia <= _HOPELESS * abs(gains[run])
+        ]
         if not moving:
             break
-        for size, fit in _move_centres(vectors, moving).items():
-            fitted[size], before = fit, moving.pop(size)
-            after = _top_up(vectors, fit, size)
-            if after.shape != before.shape or np.abs(after - before).max() > tolerance:
-                moving[size] = after
-    return fitted
+    if unsettled.intersection(map(best, sizes)):
+        raise RuntimeError(f"k-means has not settled after {max_passes} passes")
+    return {size: fits[best(size)] for size in sizes}
 
 
 def elbow(inertias: Mapping[int, float]) -> int | None:
@@ -79,67 +112,83 @@ def save_centres(vectors: DataFrame, key: str, fit: Clustering, folder: str) ->
 
 def assign(vectors: DataFrame, key: str, centres: np.ndarray) -> DataFrame:
     """Each key with the ``cluster_id`` of its nearest centre and the ``distance`` to it."""
-    return vectors.select(key, _nearest(centres).alias("nearest")).select(
-        key,
-        "nearest.cluster_id",
-        F.lit(len(centres)).alias("cluster_count"),
-        F.sqrt("nearest.cost").alias("distance"),
-    )
+    ship_library(vectors.sparkSession)
 
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            nearest, costs = _nearest(_points(batch), centres)
+            counts = np.full(len(batch), len(centres), np.int32)
+            yield pa.record_batch([batch[key], nearest.astype(np.int32), counts, costs**0.5], names)
 
-def _weighted_sample(vectors: DataFrame, key: str) -> tuple[np.ndarray, np.ndarray]:
-    """At most about ``SEEDING_SAMPLE`` vectors, each weighted by how many it stands for.
+    names = [key, "cluster_id", "cluster_count", "distance"]
+    types = [dict(vectors.dtypes)[key], "int", "int", "double"]
+    schema = ", ".join(map(" ".join, zip(names, types)))
+    return vectors.select(key, "features").mapInArrow(measure, schema)
 
-    Vectors far from the mean are the more likely to be drawn, so that small outlying clusters are
-    seen (Bachem, Lucic and Krause: Scalable k-Means Clustering via Lightweight Coresets, 2018).
-    """
-    spread = vectors.withColumn("spread", _squared_length(F.col("features")))
-    share = (1 / F.col("size") + ratio("spread", "all_spread", default=0)) / 2
-    drawn = (
-        with_overall(spread, size=row_count("size"), all_spread=F.sum("spread"))
-        .withColumn("chance", F.least(SEEDING_SAMPLE * share, F.lit(1.0)))
-        .where(draw([key]) / 2.0**64 + 0.5 <= F.col("chance"))
-    )
-    rows = sorted(drawn.select(key, "features", "chance").take(2 * SEEDING_SAMPLE))
-    return np.array([row.features for row in rows]), np.array([1 / row.chance for row in rows])
 
+def _draw_one_more(
+    vectors: DataFrame, key: str, runs: Sequence[np.ndarray], seed: int
+) -> list[np.ndarray]:
+    """Give each set of centres one more, drawn with odds by the squared distance from the others.
 
-def _move_centres(vectors: DataFrame, centres: dict[int, np.ndarray]) -> dict[int, Clustering]:
-    """One pass over all vectors that moves each centre to the mean of those nearest to it."""
-    width = next(iter(centres.values())).shape[1]
-    mean = F.array(*[F.avg(F.col("features")[place]) for place in range(width)])
-    nearest = {size: _nearest(candidates) for size, candidates in centres.items()}
-    clusters = sorted(
-        vectors.select("features", stacked(nearest, "size", "nearest"))
-        .groupBy("size", "nearest.cluster_id")
-        .agg(mean.alias("mean"), F.sum("nearest.cost").alias("cost"))
+    Every row gets a waiting time, exponential at the rate of its odds, and the earliest wins. A
+    set that has every distinct vector already stays as it is.
+    """
+    ship_library(vectors.sparkSession)
+
+    def race(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            points, draws = _points(batch), _points(batch, "draws").view(np.uint64)
+            waits = -np.log(((draws >> 12) + 0.5) * 2.0**-52)
+            odds = [_nearest(points, own)[1] if len(own) else np.ones(len(batch)) for own in runs]
+            speeds = np.transpose(odds) / waits
+            winners = {"speed": speeds.max(axis=0), "features": list(points[speeds.argmax(axis=0)])}
+            yield pa.record_batch({"run": range(len(runs)), **winners})
+
+    own_draw = draw([key], seed)
+    draws = F.transform(F.sequence(F.lit(1), F.lit(len(runs))), lambda n: F.xxhash64(own_draw, n))
+    winners = dict(
+        vectors.select("features", draws.alias("draws"))
+        .mapInArrow(race, "run bigint, speed double, features array<double>")
+        .where("speed > 0")
+        .groupBy("run")
+        .agg(F.max_by("features", "speed"))
         .collect()
     )
-    by_size = {size: [row for row in clusters if row.size == size] for size in centres}
-    return {
-        size: Clustering(np.array([row.mean for row in rows]), sum(row.cost for row in rows))
-        for size, rows in by_size.items()
-    }
-
+    return [np.array([*own, winners[n]]) if n in winners else own for n, own in enumerate(runs)]
 
-def _top_up(vectors: DataFrame, fit: Clustering, size: int) -> np.ndarray:
-    """The centres, joined by the worst-served vector if a cluster is missing and can be filled."""
-    if len(fit.centres) == size or np.isclose(fit.inertia, 0):
-        return fit.centres
-    (farthest,) = vectors.agg(F.max(F.struct(_nearest(fit.centres), "features"))).first()
-    return np.vstack([fit.centres, farthest.features])
 
+def _move_centres(vectors: DataFrame, runs: Sequence[np.ndarray]) -> list[Clustering]:
+    """One pass over all vectors that moves each centre to the mean of those nearest to it."""
 
-def _nearest(centres: np.ndarray) -> Column:
-    """The squared distance to the nearest centre as ``cost``, and its ``cluster_id``."""
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = [np.zeros((len(centres), centres.shape[1] + 2)) for centres in runs]
+        for points in map(_points, batches):
+            for centres, total in zip(runs, totals):
+                nearest, costs = _nearest(points, centres)
+                members = np.arange(len(centres))[:, None] == nearest
+                total += members @ np.column_stack([np.ones(len(points)), costs, points])
+        yield pa.record_batch({"run": range(len(runs)), "totals": [own.ravel() for own in totals]})
+
+    summed = (
+        vectors.select("features")
+        .mapInArrow(add_up, "run bigint, totals array<double>")
+        .groupBy("run")
+        .agg(Summarizer.sum(array_to_vector("totals")))
+    )
+    fits = []
+    for run, totals in sorted(summed.collect()):
+        clusters = totals.toArray().reshape(len(runs[run]), -1)
+        counts, costs, sums = np.hsplit(clusters[clusters[:, 0] > 0], [1, 2])
+        fits.append(Clustering(sums / counts, float(costs.sum())))
+    return fits
 
-    def measure(centre: Column, place: Column) -> Column:
-        cost = _squared_length(F.zip_with("features", centre, lambda own, other: own - other))
-        return F.struct(cost.alias("cost"), place.alias("cluster_id"))
 
-    candidates = F.from_json(F.lit(json.dumps(centres.tolist())), "array<array<double>>")
-    return F.array_min(F.transform(candidates, measure))
+def _nearest(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each point's nearest centre, and its squared distance to it."""
+    nearest = ((centres**2).sum(axis=1) - 2 * points @ centres.T).argmin(axis=1)
+    return nearest, ((points - centres[nearest]) ** 2).sum(axis=1)
 
 
-def _squared_length(vector: Column) -> Column:
-    return F.aggregate(vector, F.lit(0.0), lambda so_far, value: so_far + value * value)
+def _points(batch: pa.RecordBatch, column: str = "features") -> np.ndarray:
+    return batch[column].flatten().to_numpy().reshape(len(batch), -1)

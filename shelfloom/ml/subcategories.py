@@ -51,7 +51,7 @@ def cluster_subcategories(matrix: DataFrame, out: Output) -> DataFrame:
     chosen = clustering.elbow(inertias) or fallback
     out.figures("subcategory_elbow", {"inertia_by_clusters": inertias, "chosen": chosen})
     centres = clustering.save_centres(vectors, "subcategory", fits[chosen], out.path(folder))
-    return clustering.assign(vectors, "subcategory", centres)
+    return materialize(clustering.assign(vectors, "subcategory", centres))
 
 
 def project_on_plane(vectors: DataFrame) -> DataFrame:

@@ -72,21 +72,25 @@ def as_vectors(session, points):
     return session.createDataFrame(pa.table({"id": range(len(points)), "features": list(points)}))
 
 
-def test_centres_settle_on_all_rows_and_find_a_tiny_far_cluster(scattered, monkeypatch):
-    monkeypatch.setattr(clustering, "SEEDING_SAMPLE", 150)
+def test_centres_settle_on_all_rows_and_find_a_tiny_far_cluster(scattered):
     dice = np.random.default_rng(5)
-    groups = [dice.normal(at, 1, (size, 2)) for at, size in ((-3, 2000), (3, 2000), (200, 2))]
+    groups = [dice.normal(at, 1, (size, 2)) for at, size in ((-4, 6000), (4, 6000), (400, 2))]
     fit = clustering.fit_kmeans(as_vectors(scattered, np.vstack(groups)), "id", [3])[3]
     assert np.allclose(sorted(fit.centres.tolist()), [group.mean(axis=0) for group in groups])
 
 
-def test_clusters_that_the_sample_misses_are_filled(spark, monkeypatch):
-    monkeypatch.setattr(clustering, "best_centres", lambda points, *_: points[:1])
+def test_clusters_are_fewer_only_for_want_of_distinct_vectors(spark):
     vectors = as_vectors(spark, np.array([[0.0]] * 50 + [[1.0], [5.0]]))
     fits = clustering.fit_kmeans(vectors, "id", [2, 3, 4])
     assert {size: len(fit.centres) for size, fit in fits.items()} == {2: 2, 3: 3, 4: 3}
 
 
+def test_a_fit_that_has_not_settled_is_an_error(spark):
+    vectors = as_vectors(spark, np.random.default_rng(1).random((500, 2)))
+    with pytest.raises(RuntimeError, match="not settled"):
+        clustering.fit_kmeans(vectors, "id", [2], max_passes=1)
+
+
 def test_product_clusters_are_tight_and_described(finished):
     profiles = finished("product_hotness_profile").result.set_index("product_id").sort_index()
     codes = profiles[["category", "subcategory"]].fillna("未知").rank(method="dense")
@@ -126,6 +130,9 @@ def test_bundles_are_the_best_pairs_of_each_cluster(finished):
     clusters = run.json("bundle_clusters")
     assert sorted(clusters.subcategories.explode()) == sorted(cluster_of.index)
     assert clusters.inner_pair_count.sum() == within.pair_count.sum()
+    totals = {"clusters": len(clusters), "subcategories": len(cluster_of)}
+    totals |= clusters[["products", "qty"]].sum().to_dict()
+    assert totals.items() <= run.figures("bundles").items()
     saving = (bundles.original_price - bundles.bundle_price).sum()
     assert run.figures("bundles")["saving"] == pytest.approx(saving)
 
