@@ -1,7 +1,8 @@
 """Loads merged into stored tables, without reading earlier loads again.
 
 Loads may be cut anywhere and applied in any order. Applying one twice changes nothing, and one
-that stopped midway can simply be applied again.
+that stopped midway can simply be applied again. A load reads only the stored partitions that it
+touches: the weeks of its lines, and the buckets of its orders, dealers or products.
 """
 
 from __future__ import annotations
@@ -14,10 +15,11 @@ from shelfloom.plans.preparation.cleaning import LINE_VALUES, valid_lines
 from shelfloom.sources import schemas, typed
 from shelfloom.sources.output import publish
 from shelfloom.sources.tables import Tables, newest_counts
-from shelfloom.streaming.upsert_table import UpsertTable
-from shelfloom.workspace import materialize
+from shelfloom.streaming.upsert_table import UpsertTable, key_bucket
+from shelfloom.workspace import materialize, release
 
-DEALER_ORDER = ["customer_id", "order_id"]
+DEALER = "customer_id"
+DEALER_ORDER = [DEALER, "order_id"]
 
 LINES_SCHEMA = """
     order_id string, order_date date, customer_id string, sales_region string, province string,
@@ -36,16 +38,21 @@ class DealerLedger:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.lines = UpsertTable(spark, f"{folder}/counted_lines", LINE_VALUES, LINES_SCHEMA)
-        self.orders = UpsertTable(spark, f"{folder}/counted_orders", DEALER_ORDER, ORDERS_SCHEMA)
-        self.totals = UpsertTable(spark, f"{folder}/dealer_totals", ["customer_id"], TOTALS_SCHEMA)
+        week = F.floor(F.unix_date("order_date") / 7)
+        self.lines = UpsertTable(spark, f"{folder}/counted_lines", LINE_VALUES, LINES_SCHEMA, week)
+        self.orders = UpsertTable(
+            spark, f"{folder}/counted_orders", DEALER_ORDER, ORDERS_SCHEMA, key_bucket("order_id")
+        )
+        self.totals = UpsertTable(
+            spark, f"{folder}/dealer_totals", [DEALER], TOTALS_SCHEMA, key_bucket(DEALER)
+        )
 
     def apply(self, raw_lines: DataFrame) -> None:
         """Merge one load of raw wholesale lines."""
         version = self.totals.next_version()
         offered = valid_lines(typed.parse_dated_lines(raw_lines))
-        new_lines = _insert_unseen(self.lines, offered, version)
-        new_orders = _insert_unseen(self.orders, new_lines, version)
+        new_lines = self.lines.insert_unseen(offered.select(LINE_VALUES).distinct(), version)
+        new_orders = self.orders.insert_unseen(new_lines.select(DEALER_ORDER).distinct(), version)
 
         gained_lines = new_lines.groupBy("customer_id").agg(
             F.min("order_date").alias("first_day"),
@@ -72,29 +79,23 @@ class DealerLedger:
         return self.totals.read()
 
 
-def _insert_unseen(table: UpsertTable, rows: DataFrame, version: int) -> DataFrame:
-    offered = materialize(rows.select(table.keys).distinct())
-    # Narrowing the history first means that a small load only scans it and never shuffles it.
-    seen = table.changes(matching=offered, before=version)
-    return table.upsert(offered.join(seen, table.keys, "left_anti"), version)
-
-
 class StockLedger:
     """Each product's newest warehouse count."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        schema = schemas.STOCK_COUNTS.ddl
-        self.stock = UpsertTable(spark, f"{folder}/current_stock", ["product_id"], schema)
+        schema, part = schemas.STOCK_COUNTS.ddl, key_bucket("product_id")
+        self.stock = UpsertTable(spark, f"{folder}/current_stock", ["product_id"], schema, part)
 
     def apply(self, raw_counts: DataFrame) -> None:
         """Merge one load of raw counts. An older count never replaces a newer one."""
-        offered = newest_counts(typed.parse_stock_counts(raw_counts))
+        offered = materialize(newest_counts(typed.parse_stock_counts(raw_counts)))
         recency = F.struct("last_restock", "stock")
         stored = self.stock.read(matching=offered.select("product_id"))
         known = stored.select("product_id", recency.alias("known"))
         is_news = F.col("known").isNull() | (recency > F.col("known"))
         newer = offered.join(known, "product_id", "left").where(is_news)
         self.stock.upsert(newer, self.stock.next_version())
+        release(offered)
 
     def read(self) -> DataFrame:
         return self.stock.read()

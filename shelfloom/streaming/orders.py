@@ -12,7 +12,8 @@ from shelfloom.sources.output import Output, figures_of, publish
 from shelfloom.sources.schemas import ROW_NO
 from shelfloom.sources.tables import Tables
 from shelfloom.streaming.runner import FILES_PER_BATCH, catch_up, read_arrivals
-from shelfloom.streaming.upsert_table import UpsertTable
+from shelfloom.streaming.upsert_table import UpsertTable, key_bucket
+from shelfloom.workspace import materialize, release
 
 ORDERS_SCHEMA = """
     order_id string, row_no bigint, gross decimal(18,6), paid decimal(18,6), refund decimal(18,6),
@@ -21,19 +22,19 @@ HOURS_SCHEMA = """
     province string, hour_start timestamp_ntz, orders bigint, paid_orders bigint,
     abandoned_orders bigint, paid decimal(38,6), refund decimal(38,6), refund_rate double"""
 
+_STRETCH_ROWS = 10_000_000
+_STRETCHES = 4096
 
-def first_sightings(orders: DataFrame) -> DataFrame:
-    """Each order's row with the lowest ``row_no`` so far, and how many rows it has had.
 
-    A row that is delivered again counts once. Rows without an id gather under a null one.
+def first_sightings(sightings: DataFrame) -> DataFrame:
+    """Each order's row with the lowest ``row_no``, with ``times_seen`` summed over all its rows.
+
+    Rows without an id gather under a null one.
     """
     values = [name for name in ORDER_COLUMNS if name != "order_id"]
     return (
-        clip_amounts(orders)
-        .select(ORDER_COLUMNS)
-        .dropDuplicates([ROW_NO])
-        .groupBy("order_id")
-        .agg(F.min_by(F.struct(*values), ROW_NO).alias("first"), row_count("times_seen"))
+        sightings.groupBy("order_id")
+        .agg(F.min_by(F.struct(*values), ROW_NO).alias("first"), *sums("times_seen"))
         .select("order_id", "first.*", "times_seen")
     )
 
@@ -61,11 +62,26 @@ def stream_order_ingest(
     out_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """Upsert newly arrived order exports into the table of cleaned orders, and return it."""
-    out = Output(spark, out_dir)
-    table = UpsertTable(spark, out.path("orders"), ["order_id"], ORDERS_SCHEMA)
-    changes = first_sightings(_arriving_orders(spark, data_dir, files_per_batch))
-    catch_up(changes, out.path("checkpoints/orders"), table.upsert)
+    """Upsert newly arrived order exports into the table of cleaned orders, and return it.
+
+    The stream keeps no state. A row that is delivered again is recognised in a stored table of row
+    numbers, of which a batch reads only the stretches that it touches.
+    """
+    out, by_order = Output(spark, out_dir), key_bucket("order_id")
+    stretch = F.pmod(F.floor(F.col(ROW_NO) / _STRETCH_ROWS), F.lit(_STRETCHES))
+    seen = UpsertTable(spark, out.path("seen_rows"), [ROW_NO], "row_no bigint", stretch)
+    table = UpsertTable(spark, out.path("orders"), ["order_id"], ORDERS_SCHEMA, by_order)
+
+    def store(batch: DataFrame, version: int) -> None:
+        arrived = materialize(clip_amounts(batch).select(ORDER_COLUMNS).dropDuplicates([ROW_NO]))
+        unseen = seen.insert_unseen(arrived, version)
+        news = arrived.join(unseen, ROW_NO, "left_semi").withColumn("times_seen", F.lit(1))
+        known = table.read(matching=arrived.select("order_id").distinct(), before=version)
+        table.upsert(first_sightings(news.unionByName(known)), version)
+        release(arrived)
+
+    arrivals = _arriving_orders(spark, data_dir, files_per_batch)
+    catch_up(arrivals, out.path("checkpoints/orders"), store)
     stored, has_id = table.read(), F.col("order_id").isNotNull()
     dropped = stored.where(~has_id).agg(total("times_seen").alias("rows_without_id"))
     out.figures("order_ingest", figures_of(dropped))

@@ -3,18 +3,27 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Collection, Sequence
+from itertools import chain
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfloom.operators.dedup import last_per_key
 from shelfloom.sources.files import StoragePath
+from shelfloom.workspace import materialize, release
 
 MAX_VERSIONS_TO_READ = 50
+KEY_BUCKETS = 16
 
-_VERSION, _SNAPSHOT = "version", "snapshot"
+_VERSION, _SNAPSHOT, _PART = "version", "snapshot", "part"
+
+
+def key_bucket(*keys: str) -> Column:
+    """A partitioning by a hash of key columns."""
+    return F.pmod(F.xxhash64(*keys), F.lit(KEY_BUCKETS))
 
 
 class UpsertTable:
@@ -24,25 +33,48 @@ class UpsertTable:
     its current row. A folder counts only once Spark has marked it complete, so a write that stops
     midway is invisible and is simply done again. One writer at a time is assumed.
 
-    When many versions have piled up, they are merged into a snapshot. Folders older than the newest
-    snapshot are never read again and can be left to the storage's retention rules.
+    ``part`` partitions the folders. It is a whole number of bounded range that follows from the
+    keys, and must stay the same for the table's life. A lookup reads only the parts that it asks
+    about. When many versions have piled up in a part that is written to, they are merged into a
+    snapshot of that part, and its older files are never read again.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str], schema: str) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        keys: Sequence[str],
+        schema: str,
+        part: Column | None = None,
+    ) -> None:
         self.spark, self.folder, self.keys = spark, folder, list(keys)
         self.schema = StructType.fromDDL(schema)
+        self._part = F.lit(0) if part is None else part
 
     def next_version(self) -> int:
-        return max(self._complete(_VERSION) + self._complete(_SNAPSHOT), default=-1) + 1
+        return max(self._complete(_VERSION) | self._complete(_SNAPSHOT), default=-1) + 1
 
     def upsert(self, rows: DataFrame, version: int) -> DataFrame:
         """Store new or changed rows, one per key, and return them as stored.
 
         Writing the latest version again replaces it, so a batch that comes twice counts once.
         """
-        if len(self._folders(before=version)) > MAX_VERSIONS_TO_READ:
-            self._write(self.read(before=version), _SNAPSHOT, version - 1)
-        return self._write(rows, _VERSION, version)
+        path = self._write(rows, _VERSION, version)
+        if version > MAX_VERSIONS_TO_READ and version - 1 not in self._complete(_SNAPSHOT):
+            touched = {_number(own) for own in StoragePath(self.spark, f"{path}/*=*").matches()}
+            history = self._folders(touched, before=version).values()
+            if piled_up := [own for own in history if len(own) > MAX_VERSIONS_TO_READ]:
+                merged = last_per_key(self._scan(piled_up), self.keys, _VERSION)
+                self._write(merged, _SNAPSHOT, version - 1)
+        return self.spark.read.schema(self.schema).parquet(path).drop(_PART)
+
+    def insert_unseen(self, rows: DataFrame, version: int) -> DataFrame:
+        """Store and return those of the rows, one per key, that no earlier version has."""
+        offered = materialize(rows.to(self.schema))
+        seen = self.changes(matching=offered.select(self.keys), before=version)
+        inserted = self.upsert(offered.join(seen, self.keys, "left_anti"), version)
+        release(offered)
+        return inserted
 
     def read(self, matching: DataFrame | None = None, before: float = math.inf) -> DataFrame:
         """Each key's latest row among the :meth:`changes`."""
@@ -51,30 +83,52 @@ class UpsertTable:
     def changes(self, matching: DataFrame | None = None, before: float = math.inf) -> DataFrame:
         """The rows stored ``before`` a version, with their ``version``, outdated ones included.
 
-        ``matching`` has some or all key columns, and narrows the rows before any shuffle.
+        ``matching`` has at least the key columns that decide the part. Only its parts are read, and
+        their rows are narrowed to its keys before any shuffle.
         """
+        if matching is None or min(before, self.next_version()) == 0:
+            return self._scan(self._folders(None, before).values())
+        parts = {part for (part,) in matching.select(self._part).distinct().collect()}
+        wanted = matching.select(F.struct("*").alias("_wanted"))
+        same_key = [F.col(key).eqNullSafe(F.col("_wanted")[key]) for key in matching.columns]
+        return self._scan(self._folders(parts, before).values()).join(wanted, same_key, "left_semi")
+
+    def _scan(self, folders: Collection[list[str]]) -> DataFrame:
         versioned = StructType(list(self.schema)).add(_VERSION, "long")
-        folders = self._folders(before)
-        stored = self.spark.read.schema(versioned).parquet(*folders)
-        if not folders:
-            return stored.limit(0)
-        return stored if matching is None else stored.join(matching, matching.columns, "left_semi")
+        stored = self.spark.read.schema(versioned).parquet(*chain(*folders))
+        return stored if folders else stored.limit(0)
 
-    def _write(self, rows: DataFrame, kind: str, number: int) -> DataFrame:
+    def _write(self, rows: DataFrame, kind: str, number: int) -> str:
         path = self._path(kind, number)
         StoragePath(self.spark, path).vacate()
-        rows.to(self.schema).withColumn(_VERSION, F.lit(number).cast("long")).write.parquet(path)
-        return self.spark.read.schema(self.schema).parquet(path)
-
-    def _folders(self, before: float) -> list[str]:
-        """The newest snapshot and the versions that follow it."""
-        base = max((number for number in self._complete(_SNAPSHOT) if number < before), default=-1)
-        later = [self._path(_VERSION, no) for no in self._complete(_VERSION) if base < no < before]
-        return later if base < 0 else [self._path(_SNAPSHOT, base), *later]
-
-    def _complete(self, kind: str) -> list[int]:
+        marks = {_VERSION: F.lit(number).cast("long"), _PART: self._part}
+        # Rebalancing keeps a small part in one file and still splits a large one over many tasks.
+        marked = rows.to(self.schema).withColumns(marks).hint("rebalance", _PART)
+        marked.write.partitionBy(_PART).parquet(path)
+        return path
+
+    def _folders(self, parts: Collection[int] | None, before: float) -> dict[int, list[str]]:
+        """For each of the parts, or for all, its newest snapshot and the versions that follow."""
+        stored = []
+        for kind in (_VERSION, _SNAPSHOT):
+            complete = self._complete(kind)
+            for path in StoragePath(self.spark, f"{self._path(kind, '*')}/*=*").matches():
+                number = _number(path.rpartition("/")[0], "-")
+                if number in complete and number < before:
+                    stored.append((number, kind == _SNAPSHOT, _number(path), path))
+        folders: dict[int, list[str]] = defaultdict(list)
+        for _, is_snapshot, part, path in sorted(stored):
+            if parts is None or part in parts:
+                folders[part] = [path] if is_snapshot else [*folders[part], path]
+        return folders
+
+    def _complete(self, kind: str) -> set[int]:
         marks = StoragePath(self.spark, f"{self._path(kind, '*')}/_SUCCESS").matches()
-        return sorted(int(mark.split("/")[-2].removeprefix(f"{kind}-")) for mark in marks)
+        return {_number(mark.rpartition("/")[0], "-") for mark in marks}
 
     def _path(self, kind: str, number: int | str) -> str:
         return f"{self.folder}/{kind}-{number}"
+
+
+def _number(path: str, after: str = "=") -> int:
+    return int(path.rpartition(after)[2])

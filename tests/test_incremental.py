@@ -5,6 +5,7 @@ from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from shelfloom import jobs
 from shelfloom.definitions import sql_definition
@@ -15,7 +16,7 @@ from shelfloom.streaming.merges import DealerLedger
 from shelfloom.streaming.upsert_table import UpsertTable
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_by
 from tests.running import run_job
-from tests.sheets import as_table, awkward_sheets, write_sheets
+from tests.sheets import as_table, awkward_sheets, line, write_sheets
 
 SHEETS = awkward_sheets()
 
@@ -86,6 +87,7 @@ def test_an_order_export_delivered_twice_counts_once(spark, awkward_dir, tmp_pat
     run = run_job(jobs.stream_order_ingest, spark, data_dir, tmp_path / "out", files_per_batch=1)
     assert run.result[["paid", "times_seen"]].to_numpy().tolist() == [[5, 2]]
     assert run.figures("order_ingest") == {"rows_without_id": 1}
+    assert not (run.folder / "checkpoints/orders/state").exists()
 
 
 def test_a_late_snapshot_withdraws_a_cut_and_adds_another(spark, awkward_dir, tmp_path):
@@ -116,7 +118,8 @@ def test_uploads_are_scored_once_by_the_same_model(spark, awkward_dir, tmp_path,
     files, own = catch_up(), tmp_path / "out" / "upload_scoring"
     at_once = jobs.stream_upload_scoring(spark, awkward_dir, model_dir=str(own / "models/refund"))
     assert_same_rows(files, at_once)
-    stored = rows_by(spark.read.parquet(f"{own}/records/version-*"), "upload_id", "record_no")
+    versions = spark.read.parquet(f"{own}/records/version-*", recursiveFileLookup=True)
+    stored = rows_by(versions, "upload_id", "record_no")
     assert len(stored) == jobs.order_upload_records(spark, awkward_dir).count()
 
 
@@ -154,5 +157,23 @@ def test_snapshots_keep_the_number_of_folders_to_read_small(spark, tmp_path, mon
         table.upsert(spark.range(version, 8).selectExpr("id", f"{version} AS written_in"), version)
     assert dict(table.read().collect()) == {key: min(key, 5) for key in range(8)}
     assert dict(table.read(before=4).collect()) == {key: min(key, 3) for key in range(8)}
-    folders = {file.split("/")[-2] for file in table.read().inputFiles()}
+    folders = {file.split("/")[-3] for file in table.read().inputFiles()}
     assert (folders, table.next_version()) == ({"snapshot-4", "version-5"}, 6)
+
+
+def test_a_small_load_reads_only_the_stored_week_that_it_touches(spark, tmp_path):
+    year = [line(order_date=f"2025-{month}-15") for month in range(1, 13)]
+    jobs.apply_line_load(spark, write_sheets(tmp_path / "in", channel_lines=year), str(tmp_path))
+    stored = DealerLedger(spark, str(tmp_path)).lines
+    june = stored.read().where("month(order_date) = 6")
+    assert len(stored.changes().inputFiles()) == 12
+    assert len(stored.changes(spark.createDataFrame(june.toArrow())).inputFiles()) == 1
+
+
+def test_only_the_parts_that_are_written_to_are_merged(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(upsert_table, "MAX_VERSIONS_TO_READ", 2)
+    table = UpsertTable(spark, str(tmp_path), ["id"], "id bigint, written_in int", F.col("id") % 2)
+    for version, keys in enumerate((2, 2, 2, 1)):
+        table.upsert(spark.range(keys).selectExpr("id", f"{version} AS written_in"), version)
+    assert dict(table.read().collect()) == {0: 3, 1: 2}
+    assert [part.name for part in tmp_path.glob("snapshot-*/part=*")] == ["part=0"]
