@@ -104,7 +104,8 @@ def bundle_recommendations(
     profiles = materialize(profile_clusters(members, pairs, lines, catalog))
     out.json("bundle_clusters", profiles)
     bundles = read_bundles(spark, out.folder, min_support, clusters)
-    covered = profiles.agg(row_count("clusters"), *sums("products", "qty"))
+    subcategories = total(F.size("subcategories")).alias("subcategories")
+    covered = profiles.agg(row_count("clusters"), subcategories, *sums("products", "qty"))
     out.figures("bundles", figures_of(side_by_side(bundle_totals(bundles), covered)))
     return bundles
 
@@ -122,7 +123,7 @@ def bundle_cluster_profiles(
 def _cluster_and_price(
     lines: DataFrame, catalog: DataFrame, out: Output
 ) -> tuple[DataFrame, DataFrame]:
-    counted = materialize(affinity.count_pairs(lines, catalog))
+    counted = affinity.count_pairs(lines, catalog)
     members = cluster_subcategories(affinity.affinity_matrix(counted, catalog), out)
-    pairs = pairs_within_clusters(price_pairs(counted, lines, catalog), members)
+    pairs = pairs_within_clusters(price_pairs(counted, catalog), members)
     return members, materialize(pairs)

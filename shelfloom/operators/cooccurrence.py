@@ -25,17 +25,22 @@ def count_cooccurrences(lines: DataFrame, basket: str, item: str) -> DataFrame:
     item, then each task multiplies its own baskets and Spark adds up the partial matrices.
     ``item`` should be a class such as a subcategory, as the matrix is quadratic in its values.
 
-    The result has the columns ``<item>_a``, ``<item>_b`` and ``pair_count``.
+    The result has the columns ``<item>_a``, ``<item>_b`` and ``pair_count``. One more row, null on
+    both sides, counts the baskets with two lines or more, whether or not these have an item.
     """
     names = [f"{item}_a", f"{item}_b", "pair_count"]
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             baskets = batch.column("entries")
-            entries = baskets.flatten()
+            entries, row_of = baskets.flatten(), baskets.value_parent_indices().to_numpy()
+            shared = (np.bincount(row_of, entries.field("lines").to_numpy()) >= 2).sum()
+            yield pa.record_batch([*[pa.nulls(1, pa.string())] * 2, [int(shared)]], names=names)
+
+            known = entries.field(item).is_valid().to_numpy(zero_copy_only=False)
+            entries, row_of = entries.filter(known), row_of[known]
             items = entries.field(item).dictionary_encode()
-            row_of, column_of = baskets.value_parent_indices().to_numpy(), items.indices.to_numpy()
-            counts = entries.field("lines").to_numpy()
+            column_of, counts = items.indices.to_numpy(), entries.field("lines").to_numpy()
 
             dtype = np.float64 if counts.sum() < _EXACT_IN_DOUBLES else np.int64
             height = max(1, _BLOCK_CELLS // max(len(items.dictionary), 1))
@@ -50,7 +55,7 @@ def count_cooccurrences(lines: DataFrame, basket: str, item: str) -> DataFrame:
                 sides = [items.dictionary.take(held[side]) for side in (a, b)]
                 yield pa.record_batch([*sides, product[a, b].astype(np.int64)], names=names)
 
-    counted = lines.groupBy(basket, item).agg(row_count("lines")).dropna(subset=[basket, item])
+    counted = lines.dropna(subset=basket).groupBy(basket, item).agg(row_count("lines"))
     return (
         counted.groupBy(basket)
         .agg(F.collect_list(F.struct(item, "lines")).alias("entries"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfloom.functions.arithmetic import or_else, ratio
 from shelfloom.functions.bands import translate
-from shelfloom.operators.joins import attach
+from shelfloom.operators.joins import attach_spread
 from shelfloom.operators.ordering import with_position
 from shelfloom.operators.summaries import stacked
 
@@ -29,14 +29,20 @@ def fit_codes(rows: DataFrame, sources: Mapping[str, str]) -> DataFrame:
     return numbered.select("name", "value", code.cast("int").alias("code"))
 
 
-def apply_codes(rows: DataFrame, codes: DataFrame, sources: Mapping[str, str]) -> DataFrame:
-    """Add one code column per entry of ``sources``; a value that was never fitted gets 0."""
+def apply_codes(
+    rows: DataFrame, codes: DataFrame, sources: Mapping[str, str], row_keys: Sequence[str] = ()
+) -> DataFrame:
+    """Add one code column per entry of ``sources``; null or a value never fitted gets 0.
+
+    The rows of a frequent value are spread by ``row_keys``, or else by all their columns.
+    """
+    coded, row_key = rows, F.struct(*(row_keys or rows.columns))
     for name, source in sources.items():
         table = codes.where(F.col("name") == name).select(
             F.col("value").alias(source), F.col("code").alias(name)
         )
-        rows = attach(rows, table, [source])
-    return rows.withColumns({name: or_else(name, 0) for name in sources})
+        coded = attach_spread(coded, table, source, row_key, origin=rows)
+    return coded.withColumns({name: or_else(name, 0) for name in sources})
 
 
 def tally_labels(rows: DataFrame, keys: Sequence[str], label: str) -> DataFrame:

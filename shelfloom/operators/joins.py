@@ -34,18 +34,26 @@ def fits_broadcast(table: DataFrame) -> bool:
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
-def attach_spread(rows: DataFrame, table: DataFrame, key: str, row_key: ColumnOrName) -> DataFrame:
+def attach_spread(
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    row_key: ColumnOrName,
+    origin: DataFrame | None = None,
+) -> DataFrame:
     """Add the columns of ``table``, which has one row per key, without a hot key piling up.
 
     A table that is small enough is broadcast. Otherwise the rows are salted by ``row_key``, and a
     row of the table is copied only for the salts that its key really occurs with, so rare keys
-    cost nothing extra. A null key matches nothing.
+    cost nothing extra. These are read from ``origin``, if the rows come from there with both keys
+    unchanged. A null key matches nothing.
     """
+    columns = [*rows.columns, *table.drop(key).columns]
     if fits_broadcast(table):
-        return rows.join(F.broadcast(table), key, "left")
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(row_key), F.lit(SALTS)))
-    copies = salted.select(key, "_salt").distinct().join(table, key)
-    return salted.join(copies, [key, "_salt"], "left").drop("_salt")
+        return rows.join(F.broadcast(table), key, "left").select(columns)
+    salt = F.pmod(F.xxhash64(row_key), F.lit(SALTS)).alias("_salt")
+    copies = (origin or rows).select(key, salt).distinct().join(table, key)
+    return rows.select("*", salt).join(copies, [key, "_salt"], "left").select(columns)
 
 
 def attach_group_figures(

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from shelfloom.functions.arithmetic import ColumnOrName, or_else, row_count
 from shelfloom.workspace import materialize
 
+MAX_WINDOW_ROWS = 1_000_000
+
 _SLICE = "_slice"
 _SERIAL = "_serial"
 
@@ -81,6 +83,29 @@ def with_running_totals(
     )
 
 
+def with_group_totals(
+    rows: DataFrame,
+    key: str,
+    order: Sequence[ColumnOrName],
+    totals: Mapping[str, ColumnOrName],
+    previous: Mapping[str, str] | None = None,
+    max_window_rows: int = MAX_WINDOW_ROWS,
+) -> DataFrame:
+    """:func:`with_running_totals` for mostly small groups, which need only a plain window."""
+    group = Window.partitionBy(key).orderBy(*order)
+    so_far = group.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    added = {name: F.sum(value).over(so_far) for name, value in totals.items()}
+    added |= {name: F.lag(value).over(group) for name, value in (previous or {}).items()}
+
+    sizes = rows.groupBy(F.col(key).alias("_hot")).agg(row_count("_size"))
+    hot = sizes.where(F.col("_size") > max_window_rows)
+    if hot.isEmpty():
+        return rows.withColumns(added)
+    hot, is_hot = materialize(hot), F.col(key).eqNullSafe(F.col("_hot"))
+    sliced = with_running_totals(rows.join(hot, is_hot, "semi"), [key], order, totals, previous)
+    return rows.join(hot, is_hot, "anti").withColumns(added).unionByName(sliced)
+
+
 def _sorted_slices(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     """Store the rows with their slice and a serial number that is consecutive within it."""
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)

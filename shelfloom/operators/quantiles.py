@@ -1,14 +1,16 @@
-"""Exact quartiles and percentile ranks by a distributed sort.
+"""Exact quartiles and percentile ranks for tables of any size.
 
-Spark's ``percentile`` gathers every distinct value in one task. Here the values are numbered in
-parallel and only the six that the three quartiles lie between are fetched.
+Spark's ``percentile`` gathers every distinct value in one task. Here rows are counted per narrow
+range of values, and only the few ranges that a quartile falls into are sorted.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import dataclass
 from decimal import Decimal
+from itertools import accumulate
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Row
@@ -16,7 +18,12 @@ from pyspark.sql import functions as F
 
 from shelfloom.functions.arithmetic import row_count
 from shelfloom.operators.joins import attach_group_figures, overall
-from shelfloom.operators.ordering import number_rows, with_running_totals
+from shelfloom.operators.ordering import with_position, with_running_totals
+
+_RANGE = ["column_no", "range_no"]
+_RANGES_PER_E_FOLD = 64
+# Ranges with more rows than this in all are sorted in parallel, and only the wanted rows fetched.
+_FETCHED_AT_MOST = 20_000
 
 
 @dataclass(frozen=True)
@@ -40,25 +47,46 @@ class Quartiles:
 def quartiles(
     rows: DataFrame, columns: Sequence[str], tie_breaker: str | None = None
 ) -> list[Quartiles]:
-    """The quartiles of several non-null numeric columns, found with a single sort.
+    """The quartiles of several non-null numeric columns, found together in two passes.
 
     Equal values are ordered by ``tie_breaker``, or else by a hash of the row, so that a value
-    which most rows share is spread over several slices as well.
+    which most rows share can be sorted in parallel as well.
     """
     tie = F.col(tie_breaker) if tie_breaker else F.xxhash64(*rows.columns)
     values = rows.select(_stacked(columns), tie.alias("tie"))
-    numbered, value_count = number_rows(values, ["column_no", "value", "tie"], "position")
-    size = value_count // len(columns)
+    magnitude = F.signum("value") * F.log1p(F.abs("value"))
+    values = values.withColumn("range_no", F.floor(magnitude * _RANGES_PER_E_FOLD))
+    # The ranges grow geometrically, so their number is bounded whatever the values are.
+    ranges = sorted(values.groupBy(_RANGE).count().collect())
+    size = sum(count for *_, count in ranges) // len(columns)
     if size == 0:
         return [Quartiles(size) for _ in columns]
 
     steps = [divmod((size - 1) * quarter, 4) for quarter in (1, 2, 3)]
-    starts = range(1, value_count + 1, size)
-    wanted = {start + step + ahead for start in starts for step, _ in steps for ahead in (0, 1)}
-    found = {row.position: row for row in numbered.where(F.col("position").isin(wanted)).collect()}
+    starts = range(1, size * len(columns) + 1, size)
+    places = {step + ahead for step, beyond in steps for ahead in (0, beyond > 0)}
+    found = _at_positions(values, ranges, [start + place for start in starts for place in places])
     return [_read_off(found, start, steps, size) for start in starts]
 
 
+def _at_positions(values: DataFrame, ranges: list[Row], positions: list[int]) -> dict[int, Row]:
+    """The rows at some positions, from 1, of the sorted values, given the size of every range."""
+    ends = list(accumulate(count for *_, count in ranges))
+    homes = {position: bisect_left(ends, position) for position in positions}
+    kept = sorted(set(homes.values()))
+    kept_ends = dict(zip(kept, accumulate(ranges[home]["count"] for home in kept)))
+    among_kept = {own - ends[home] + kept_ends[home]: own for own, home in homes.items()}
+
+    is_kept = " OR ".join("column_no = {} AND range_no = {}".format(*ranges[home]) for home in kept)
+    narrowed = values.where(is_kept).drop("range_no")
+    if kept_ends[kept[-1]] <= _FETCHED_AT_MOST:
+        in_order = narrowed.orderBy(narrowed.columns).limit(max(among_kept)).collect()
+        return {position: in_order[place - 1] for place, position in among_kept.items()}
+    numbered = with_position(narrowed, narrowed.columns, "place")
+    fetched = numbered.where(F.col("place").isin(*among_kept)).collect()
+    return {among_kept[row.place]: row for row in fetched}
+
+
 def _stacked(columns: Sequence[str]) -> Column:
     return F.posexplode(F.array(*columns)).alias("column_no", "value")
 

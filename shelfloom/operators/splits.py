@@ -6,7 +6,6 @@ not depend on how the input is stored, on the size of the cluster or on retried
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from decimal import Decimal
@@ -22,9 +21,8 @@ from shelfloom.workspace import materialize
 SEED = 42
 TEST_SHARE = 0.2
 
-_ROWS_PER_PARTITION = 500_000
-_ROWS_WORTH_A_TASK = 15_000
-_PARTITIONS_OF_SMALL_INPUT = 8
+_ROWS_PER_PARTITION = 250_000
+_SPARE_PARTITIONS = 4
 
 
 def draw(keys: Sequence[str], seed: int = SEED) -> Column:
@@ -56,10 +54,7 @@ def pinned_for_training(rows: DataFrame, keys: Sequence[str], size: int) -> Iter
     Spark ML samples per partition, so only a fixed layout makes a seeded fit repeatable. Lost
     partitions are rebuilt exactly as they were.
     """
-    partitions = max(
-        math.ceil(size / _ROWS_PER_PARTITION),
-        min(size // _ROWS_WORTH_A_TASK + 1, _PARTITIONS_OF_SMALL_INPUT),
-    )
+    partitions = size // _ROWS_PER_PARTITION + _SPARE_PARTITIONS
     pinned = rows.repartition(partitions, *keys).sortWithinPartitions(*keys).persist()
     try:
         pinned.count()

@@ -16,9 +16,12 @@ PAIR = ["subcategory_a", "subcategory_b"]
 
 
 def count_pairs(lines: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The ordered pairs of subcategories that share an order, with their ``pair_count``."""
+    """The ordered pairs of subcategories that share an order, with their ``pair_count``.
+
+    The row without subcategories counts the orders that have at least two lines.
+    """
     classified = with_catalog(lines, catalog, "subcategory")
-    return count_cooccurrences(classified, basket="order_id", item="subcategory")
+    return materialize(count_cooccurrences(classified, basket="order_id", item="subcategory"))
 
 
 def affinity_matrix(pairs: DataFrame, catalog: DataFrame) -> DataFrame:

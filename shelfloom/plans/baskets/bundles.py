@@ -7,7 +7,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfloom.functions.arithmetic import or_else, ratio, row_count
+from shelfloom.functions.arithmetic import or_else, ratio
 from shelfloom.functions.bands import Bands
 from shelfloom.labels import UNKNOWN_PRODUCT
 from shelfloom.operators.dedup import first_per_key
@@ -26,15 +26,14 @@ PRICE_RATES = Bands(
 )
 
 
-def price_pairs(pairs: DataFrame, lines: DataFrame, catalog: DataFrame) -> DataFrame:
+def price_pairs(pairs: DataFrame, catalog: DataFrame) -> DataFrame:
     """Name and price each unordered pair after the first catalog product of either subcategory.
 
     Support relates a pair's count to the orders that have at least two lines.
     """
-    orders = lines.groupBy("order_id").agg(row_count("lines"))
-    is_basket = F.col("order_id").isNotNull() & (F.col("lines") >= 2)
+    baskets = overall(pairs.where(F.col("subcategory_a").isNull()), F.sum("pair_count"))
     bundles = pairs.where(F.col("subcategory_a") < F.col("subcategory_b")).withColumn(
-        "support", ratio("pair_count", overall(orders, F.count_if(is_basket)))
+        "support", ratio("pair_count", baskets)
     )
     flagships = first_per_key(catalog, ["subcategory"], ROW_NO).select(
         "subcategory", or_else("product_name", UNKNOWN_PRODUCT), "list_price"
@@ -75,7 +74,7 @@ def read_priced_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The :func:`price_pairs` of an input folder."""
     tables = Tables(spark, data_dir)
     lines, catalog = tables.lines(), tables.catalog()
-    return price_pairs(count_pairs(lines, catalog), lines, catalog)
+    return price_pairs(count_pairs(lines, catalog), catalog)
 
 
 def bundle_candidates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,8 +10,8 @@ from shelfloom.functions.bands import Bands, translate
 from shelfloom.operators.joins import with_overall
 from shelfloom.operators.quantiles import mean_ranks, quartiles
 from shelfloom.operators.summaries import keep_values
-from shelfloom.plans.customers.rfm import WIN_BACK_SHARE, dealer_totals, with_recency
-from shelfloom.sources.output import Output, publish
+from shelfloom.plans.customers.rfm import WIN_BACK_SHARE, dealer_totals, spend_at_risk, with_recency
+from shelfloom.sources.output import Output, figures_of, publish
 from shelfloom.sources.tables import Tables
 from shelfloom.workspace import materialize
 
@@ -20,11 +20,11 @@ WEIGHTS = (20, 30, 50)
 
 # The segments from the lowest score up, each with its priority, budget share and marketing actions.
 SEGMENT_PLANS = {
-    "流失风险": ("P4", 0.05, "深度回访、问题诊断、挽回激励"),
-    "待激活客户": ("P3", 0.10, "唤醒短信、限时优惠、老客回归礼包"),
-    "普通客户": ("P2", 0.15, "节日问候、常规促销、批量触达"),
-    "潜力客户": ("P1", 0.30, "促销定向推送、满减券刺激、会员升级"),
-    "优质客户": ("P0", 0.40, "VIP专属服务、新品优先体验、积分加倍"),
+    "流失风险": ("P4", 0.05, "由业务员上门了解停购原因，再谈恢复合作的条件"),
+    "待激活客户": ("P3", 0.10, "主动联系，给下一张订单一个有期限的让利"),
+    "普通客户": ("P2", 0.15, "纳入统一的活动通知，不单独投入"),
+    "潜力客户": ("P1", 0.30, "按其常购品类报价，用阶梯返利做大订单"),
+    "优质客户": ("P0", 0.40, "指定专人对接，紧俏货和新货先给他们"),
 }
 SEGMENTS = Bands((20, 40, 60, 80), tuple(SEGMENT_PLANS), upper_included=False)
 FADING_SEGMENTS = SEGMENTS.labels[:2]
@@ -103,12 +103,13 @@ def customer_segment_summary(
     )
 
 
-def high_value_churn_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def high_value_churn_alerts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """List the dealers who spent more than most, yet have slipped into the lowest segments."""
-    return publish(
-        fading_big_spenders(_scores(spark, data_dir)),
-        "customer_id segment score recency_days frequency monetary recoverable",
-    )
+    alerts = fading_big_spenders(_scores(spark, data_dir))
+    Output(spark, out_dir).figures("spend_at_risk", figures_of(spend_at_risk(alerts)))
+    return publish(alerts, "customer_id segment score recency_days frequency monetary recoverable")
 
 
 def _scores(spark: SparkSession, data_dir: str) -> DataFrame:

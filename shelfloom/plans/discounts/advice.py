@@ -74,7 +74,7 @@ def discount_strategy_sheet(
     plan = plan_discounts(Tables(spark, data_dir).price_uploads(), DiscountPolicy(**policy))
     sheet = publish(
         write_up(with_best_bundle(plan, read_priced_pairs(spark, data_dir))),
-        """row_no product_id product_name hotness rate_text new_price profit units_short
-        bundle_name profit_boost strategy""",
+        """row_no product_id product_name hotness rate_text new_price demand revenue profit margin
+        units_short bundle_name bundle_price profit_boost strategy""",
     )
     return Output(spark, out_dir).export("discount_strategy_sheet", sheet)

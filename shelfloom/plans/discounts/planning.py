@@ -159,7 +159,8 @@ def discount_rate_scenarios(spark: SparkSession, data_dir: str, **policy: Any) -
     """Show what every rate on trial would bring for each uploaded product, and which one wins."""
     return publish(
         try_all_rates(Tables(spark, data_dir).price_uploads(), DiscountPolicy(**policy)),
-        "row_no rate_pct new_price demand stock_gap revenue profit margin is_chosen",
+        """row_no product_id rate_pct new_price demand stock_gap revenue revenue_change profit
+        margin is_chosen""",
     )
 
 

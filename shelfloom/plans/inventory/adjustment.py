@@ -15,7 +15,7 @@ from shelfloom.operators.summaries import keep_values, label_counts
 from shelfloom.plans.inventory.items import INVENTORY_COLUMNS, read_items
 from shelfloom.plans.products.hotness import DEAD, HOT, NORMAL, SLOW
 from shelfloom.sources.output import Output, publish
-from shelfloom.workspace import materialize
+from shelfloom.workspace import materialize, run_concurrently
 
 HISTORY_DAYS = 365
 FORECAST_DAYS = 30
@@ -34,16 +34,16 @@ PRIORITIES = {
 
 # The action that each priority stands for.
 ACTIONS = {
-    1: "紧急补货：立即增加50%库存",
-    2: "预防性补货：建议增加20%库存",
-    3: "清仓促销：打折清仓，释放库存",
-    4: "减少库存：降低库存水位",
-    5: "减少补货：暂停补货，消化库存",
-    6: "延迟补货：暂缓补货计划",
-    7: "观察等待：暂不补货",
-    8: "建议下架：停止补货，考虑淘汰",
-    9: "维持现状：热销商品库存充足",
-    10: "维持现状：正常补货节奏",
+    1: "马上下单，把存量提高一半",
+    2: "提前下单，把存量提高两成",
+    3: "降价甩卖，尽快腾出库位",
+    4: "逐步压低存量",
+    5: "先卖完现货，期间不再采购",
+    6: "把下一次采购往后推",
+    7: "不采购，继续看销量",
+    8: "停购，并评估是否退出",
+    9: "卖得好且货够用，无需调整",
+    10: "照常采购",
 }
 URGENT_PRIORITIES = (1, 3)
 
@@ -132,8 +132,12 @@ def inventory_adjustment_plan(
     """
     out = Output(spark, out_dir)
     plan = keep_values(_plan(spark, data_dir), hotness=hotness, health=health, category=categories)
-    out.csv("inventory_adjustment_plan", plan.orderBy("action_priority", "product_id"))
-    out.report("items_per_action", label_counts(plan, ["hotness", "health", "action"], "items"))
+    per_action = label_counts(plan, ["hotness", "health", "action"], "items")
+    run_concurrently(
+        spark,
+        lambda: out.csv("inventory_adjustment_plan", plan.orderBy("action_priority", "product_id")),
+        lambda: out.report("items_per_action", per_action),
+    )
     return publish(
         plan,
         """product_id hotness forecast_qty safety_stock restock_qty turnover_days health

@@ -1,8 +1,8 @@
 -- uses: stocked_items, inventory_adjustment_plan
 SELECT (row_number() OVER (ORDER BY forecast_qty DESC, product_id))::INT AS demand_rank, product_id,
     product_name, hotness, stock, forecast_qty, restock_qty,
-    ['紧急补货：立即增加50%库存', '预防性补货：建议增加20%库存', '清仓促销：打折清仓，释放库存',
-        '减少库存：降低库存水位', '减少补货：暂停补货，消化库存', '延迟补货：暂缓补货计划',
-        '观察等待：暂不补货', '建议下架：停止补货，考虑淘汰', '维持现状：热销商品库存充足',
-        '维持现状：正常补货节奏'][action_priority] AS action
+    ['马上下单，把存量提高一半', '提前下单，把存量提高两成', '降价甩卖，尽快腾出库位',
+        '逐步压低存量', '先卖完现货，期间不再采购', '把下一次采购往后推',
+        '不采购，继续看销量', '停购，并评估是否退出', '卖得好且货够用，无需调整',
+        '照常采购'][action_priority] AS action
 FROM stocked_items JOIN inventory_adjustment_plan USING (product_id) QUALIFY demand_rank <= 20

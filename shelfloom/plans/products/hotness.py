@@ -24,10 +24,10 @@ from shelfloom.workspace import materialize
 # The hotness labels, and the stocking advice that goes with each.
 HOT, NORMAL, SLOW, DEAD = "热销", "正常", "滞销预警", "呆滞"
 STOCKING_ADVICE = {
-    HOT: "优先备货、多仓库分布、安全库存+50%",
-    NORMAL: "常规备货、标准库存",
-    SLOW: "减少备货、促销清仓",
-    DEAD: "建议下架、仓库释放",
+    HOT: "采购排在最前，分仓存放，保底量上调一半",
+    NORMAL: "照现有水平采购即可",
+    SLOW: "少进货，借活动把存货卖掉",
+    DEAD: "不再经营，腾出库位",
 }
 
 RECENT_DAYS = (30, 60, 90)

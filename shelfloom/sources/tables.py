@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfloom.operators.dedup import first_per_key, last_per_key
-from shelfloom.operators.joins import attach
+from shelfloom.operators.joins import attach, attach_spread
 from shelfloom.operators.ordering import with_position
 from shelfloom.sources import csv_files, schemas, typed
 from shelfloom.sources.files import StoragePath
@@ -25,8 +25,14 @@ def newest_counts(counts: DataFrame) -> DataFrame:
 
 
 def with_catalog(lines: DataFrame, catalog: DataFrame, *columns: str) -> DataFrame:
-    """Add catalog columns by ``product_id``; they are null for an unknown product."""
-    return attach(lines, catalog.select("product_id", *columns), ["product_id"])
+    """Add catalog columns by ``product_id``; they are null for an unknown product.
+
+    Lines are spread by their row number. Rows without one are totals, in which no product is hot.
+    """
+    wanted = catalog.select("product_id", *columns)
+    if ROW_NO in lines.columns:
+        return attach_spread(lines, wanted, "product_id", ROW_NO)
+    return attach(lines, wanted, ["product_id"])
 
 
 class Tables:

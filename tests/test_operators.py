@@ -3,6 +3,7 @@
 import random
 from collections import Counter, defaultdict
 from itertools import permutations
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -14,9 +15,11 @@ from shelfloom.operators import cooccurrence
 from shelfloom.operators.dedup import first_per_key, last_per_key
 from shelfloom.operators.encoding import apply_codes, fit_codes
 from shelfloom.operators.joins import attach, attach_group_figures, matrix_cells, side_by_side
-from shelfloom.operators.ordering import top, with_position, with_running_totals
+from shelfloom.operators.ordering import top, with_group_totals, with_position, with_running_totals
 from shelfloom.operators.quantiles import mean_ranks, quartiles
 from shelfloom.operators.splits import is_held_out, pinned_for_training, split_stratified
+from shelfloom.sources.tables import with_catalog
+from shelfloom.workspace import materialize, release
 from tests.comparing import rows_by
 
 
@@ -65,6 +68,13 @@ def test_running_totals_spread_a_single_key_over_tasks(scattered):
     assert max(task.rows for task in per_task) < 1300
 
 
+@pytest.mark.parametrize("max_window_rows", [100, 1000])
+def test_group_totals_are_the_same_with_and_without_hot_groups(scattered, records, max_window_rows):
+    rows, walk = frame(scattered, records), ([F.desc("id")], {"sum": "value"}, {"before": "note"})
+    windowed = with_group_totals(rows, "key", *walk, max_window_rows)
+    assert rows_by(windowed, "id") == rows_by(with_running_totals(rows, ["key"], *walk), "id")
+
+
 def test_top_rows_are_ranked(spark, records):
     leaders = top(frame(spark, records), 3, [F.desc("id")], "rank")
     largest = sorted((record["id"] for record in records), reverse=True)
@@ -79,6 +89,12 @@ def test_quartiles_interpolate_like_numpy(scattered, records, size):
         assert (result.size, list(result.cuts)) == (size, expected.tolist())
 
 
+def test_quartiles_inside_a_value_that_most_rows_share(scattered):
+    value = F.when(F.col("id") < 50_000, 7).otherwise(-F.col("id"))
+    (found,) = quartiles(scattered.range(60_001).withColumn("value", value), ["value"], "id")
+    assert found.boundaries == ((7, 4999), (7, 19_999), (7, 34_999))
+
+
 def test_quartiles_of_nothing_are_unknown(spark):
     (result,) = quartiles(spark.range(0), ["id"])
     assert (result.size, result.cuts) == (0, (None, None, None))
@@ -125,6 +141,34 @@ def test_group_figures_reach_a_hot_groups_rows_in_all_tasks(scattered):
     assert found.task[found.key.isna()].value_counts().max() < 3000
 
 
+@pytest.mark.parametrize("lookup", ["catalog", "codes"])
+def test_lookups_spread_hot_and_null_keys_without_adaptive_help(spark, lookup):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    number = F.expr("CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END").alias("number")
+    lines = session.range(9000).select(F.col("id").alias("row_no"), number)
+    lines = lines.withColumn("product_id", F.lpad("number", 4, "0"))
+    catalog = session.range(9000).toDF("code").withColumn("product_id", F.lpad("code", 4, "0"))
+    if lookup == "catalog":
+        joined = with_catalog(lines, catalog, "code")
+    else:
+        sources = {"code": "product_id"}
+        joined = apply_codes(lines, fit_codes(catalog, sources), sources, ["row_no"])
+    found = joined.withColumn("task", F.spark_partition_id()).toArrow().to_pandas()
+    expected = found.number.fillna(-1 if lookup == "catalog" else 0)
+    assert len(found) == 9000 and found.code.fillna(-1).eq(expected).all()
+    assert found.task.value_counts().max() < 1.3 * 9000 / 8
+
+
+def test_only_scratch_tables_are_released(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "own"))
+    own, scratch = spark.read.parquet(str(tmp_path / "own")), materialize(spark.range(3))
+    files = [Path(table.inputFiles()[0].removeprefix("file://")) for table in (own, scratch)]
+    release(own, scratch)
+    assert [file.exists() for file in files] == [True, False]
+
+
 def test_a_matrix_has_every_cell_once(scattered):
     cells = matrix_cells(scattered.range(3).toDF("row"), scattered.range(5).toDF("col"), "col")
     assert set(rows_by(cells, "row", "col")) == {(row, col) for row in range(3) for col in range(5)}
@@ -157,6 +201,8 @@ def test_cooccurrence_equals_counting_all_pairs(scattered, records, monkeypatch,
         if record["key"] is not None:
             baskets[record["value"]].append(record["key"])
     expected = Counter(pair for items in baskets.values() for pair in permutations(items, 2))
+    sizes = Counter(record["value"] for record in records)
+    expected[None, None] = sum(size >= 2 for size in sizes.values())
     counted = cooccurrence.count_cooccurrences(frame(scattered, records), "value", "key")
     assert {(a, b): count for a, b, count in counted.collect()} == expected
 
@@ -164,7 +210,7 @@ def test_cooccurrence_equals_counting_all_pairs(scattered, records, monkeypatch,
 def test_a_giant_basket_is_counted_without_listing_its_pairs(spark):
     item = (F.col("id") % 2).cast("string")
     lines = spark.range(2_000_000).select(F.lit(1).alias("basket"), item.alias("item"))
-    counted = cooccurrence.count_cooccurrences(lines, "basket", "item").collect()
+    counted = cooccurrence.count_cooccurrences(lines, "basket", "item").dropna().collect()
     assert sorted(row.pair_count for row in counted) == [10**12 - 10**6] * 2 + [10**12] * 2
 
 
