@@ -8,16 +8,21 @@ from shelfloom.ml.baselines import (
 )
 from shelfloom.ml.bundling import bundle_cluster_profiles, bundle_recommendations
 from shelfloom.ml.daily_sales import daily_sales_model_train
+from shelfloom.ml.horizons import product_horizon_forecast
 from shelfloom.ml.hotness import hotness_model_train, inventory_hotness_scoring
 from shelfloom.ml.leaderboard import model_leaderboard
 from shelfloom.ml.listing_demand import listing_demand_model_train, price_response_curves
-from shelfloom.ml.market_potential import expansion_shortlist, market_potential_scan
+from shelfloom.ml.market_potential import (
+    blank_market_heatmap,
+    expansion_shortlist,
+    market_potential_scan,
+)
 from shelfloom.ml.neural_demand import neural_demand_models
-from shelfloom.ml.payments import payment_features, payment_model_train
+from shelfloom.ml.payments import payment_features, payment_model_train, payment_reminder_queue
 from shelfloom.ml.product_clusters import product_hotness_clusters
 from shelfloom.ml.province_demand import province_demand_model_train, province_reorder_plan
 from shelfloom.ml.quantities import order_quantity_features, order_quantity_model_train
-from shelfloom.ml.refund_factors import refund_driver_coefficients
+from shelfloom.ml.refund_factors import refund_driver_coefficients, refund_factor_scoring
 from shelfloom.ml.refunds import (
     feature_importances,
     refund_features,
@@ -118,113 +123,4 @@ from shelfloom.streaming.merges import apply_line_load, apply_stock_load
 from shelfloom.streaming.orders import stream_hourly_payments, stream_order_ingest
 from shelfloom.streaming.uploads import stream_upload_scoring
 
-__all__ = [
-    "cleaning_audit",
-    "clean_retail_orders",
-    "clean_listings",
-    "clean_channel_lines",
-    "clean_products",
-    "prepare_datasets",
-    "retail_order_features",
-    "listing_features",
-    "channel_line_features",
-    "monthly_channel_sales",
-    "latest_month_change",
-    "source_overview",
-    "order_upload_validation",
-    "order_upload_records",
-    "purchase_frequency_bands",
-    "new_customers_by_month",
-    "customer_rfm",
-    "at_risk_key_customers",
-    "customer_value_scores",
-    "customer_segment_summary",
-    "high_value_churn_alerts",
-    "abandoned_order_losses",
-    "top_abandoned_orders",
-    "payment_delay_classes",
-    "ad_hour_advice",
-    "order_value_diagnosis",
-    "province_refund_ranking",
-    "daily_refund_trend",
-    "refund_by_amount_band",
-    "brand_scorecard",
-    "top_brand_profiles",
-    "listing_price_bands",
-    "daily_price_elasticity",
-    "listing_price_history",
-    "listing_title_tags",
-    "listing_category_share",
-    "hit_title_keywords",
-    "province_channel_overlap",
-    "grey_market_alerts",
-    "mask_category_chain",
-    "province_month_features",
-    "approx_market_reach",
-    "approx_quartile_thresholds",
-    "province_sales_map",
-    "region_province_tree",
-    "city_coverage",
-    "province_dealer_coverage",
-    "province_market_stats",
-    "category_market_stats",
-    "market_month_features",
-    "blank_markets",
-    "province_category_matrix",
-    "product_daily_series",
-    "product_daily_features",
-    "product_forward_targets",
-    "product_sequence_samples",
-    "product_hotness_profile",
-    "inventory_adjustment_plan",
-    "inventory_category_strategy",
-    "top_demand_forecasts",
-    "inventory_table_build",
-    "price_list_build",
-    "stock_status_plan",
-    "subcategory_cooccurrence",
-    "product_purchase_stats",
-    "bundle_candidates",
-    "discount_bundle_match",
-    "discount_strategy_sheet",
-    "discount_plan",
-    "discount_rate_scenarios",
-    "discount_category_risk",
-    "classifier_metrics",
-    "roc_curve_points",
-    "regression_metrics",
-    "residual_histogram",
-    "bundle_recommendations",
-    "bundle_cluster_profiles",
-    "daily_sales_model_train",
-    "hotness_model_train",
-    "inventory_hotness_scoring",
-    "model_leaderboard",
-    "listing_demand_model_train",
-    "price_response_curves",
-    "market_potential_scan",
-    "expansion_shortlist",
-    "neural_demand_models",
-    "payment_features",
-    "payment_model_train",
-    "product_hotness_clusters",
-    "province_demand_model_train",
-    "province_reorder_plan",
-    "order_quantity_features",
-    "order_quantity_model_train",
-    "refund_driver_coefficients",
-    "refund_features",
-    "stratified_order_split",
-    "refund_model_train",
-    "refund_risk_report",
-    "feature_importances",
-    "subcategory_clusters",
-    "subcategory_map",
-    "stream_best_snapshots",
-    "stream_price_cuts",
-    "apply_line_load",
-    "apply_stock_load",
-    "stream_order_ingest",
-    "stream_hourly_payments",
-    "stream_upload_scoring",
-]
+__all__ = [name for name, job in globals().items() if callable(job)]

@@ -9,12 +9,12 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfloom.functions.arithmetic import or_else
-from shelfloom.functions.bands import translate
+from shelfloom.functions.bands import Bands, translate
 from shelfloom.ml.store import SavedModels
 from shelfloom.ml.task import ORDINAL, Task
 from shelfloom.ml.training import load_or_train, train
 from shelfloom.operators.joins import attach
+from shelfloom.operators.quantiles import quartiles
 from shelfloom.plans.inventory.adjustment import plan_adjustments, rate_by_quartiles
 from shelfloom.plans.inventory.items import read_items
 from shelfloom.plans.products.hotness import HOT, NORMAL, SLOW, STOCKING_ADVICE, profile_products
@@ -42,31 +42,22 @@ HOTNESS = Task(
 )
 
 
-def describe_items(items: DataFrame, profiles: DataFrame) -> DataFrame:
-    """The model's inputs for each inventory item: its real profile wherever it has one.
+def label_items(items: DataFrame, profiles: DataFrame, models: SavedModels | None) -> DataFrame:
+    """Add ``rule_hotness`` by the quartile rule, ``hotness``, and ``labelled_by`` for its source.
 
-    A marketplace listing has none, so it counts as having sold all its units in one recent sale.
+    The model labels the items that have a sales profile. A marketplace listing has none, only its
+    units: it is hot from the upper quartile of all items' units and slow below their median.
     """
-    units, value = F.col("item_qty"), (F.col("item_qty") * F.col("price")).cast("double")
-    stand_ins = {
-        **dict.fromkeys(("total_qty", "avg_qty", "qty_30", "qty_60", "qty_90"), units),
-        **dict.fromkeys(("total_amount", "avg_amount"), value),
-        "trend": F.lit(1),
-    }
-    stocked = items.drop("category", "subcategory").withColumnRenamed("total_qty", "item_qty")
-    known = profiles.select("product_id", "category", "subcategory", *SALES_FEATURES)
-    return attach(stocked, known, ["product_id"]).withColumns(
-        {name: or_else(name, stand_ins.get(name, 0)) for name in SALES_FEATURES}
-    )
-
-
-def label_items(items: DataFrame, profiles: DataFrame, models: SavedModels | None) -> DataFrame:
-    """Add ``rule_hotness`` by the quartile rule, and ``hotness`` by the model if there is one."""
     ruled = rate_by_quartiles(items).withColumnRenamed("hotness", "rule_hotness")
     if models is None:
         return ruled.withColumns({"hotness": F.col("rule_hotness"), "labelled_by": F.lit("rule")})
-    labelled = models.score(describe_items(ruled, profiles), "hotness")
-    return labelled.withColumns({"total_qty": F.col("item_qty"), "labelled_by": F.lit(models.best)})
+    (units,) = quartiles(ruled, ["total_qty"])
+    by_units = Bands(units.cuts[1:], (SLOW, NORMAL, HOT), upper_included=False).label("total_qty")
+    learnt = models.score(profiles, "learnt").select("product_id", "learnt")
+    source = F.when(F.col("learnt").isNull(), "units_rule").otherwise(models.best)
+    return attach(ruled, learnt, ["product_id"]).withColumns(
+        {"hotness": F.coalesce("learnt", by_units), "labelled_by": source}
+    )
 
 
 def load_if_usable(spark: SparkSession, model_dir: str) -> SavedModels | None:
@@ -81,12 +72,13 @@ def load_if_usable(spark: SparkSession, model_dir: str) -> SavedModels | None:
 
 
 def hotness_model_train(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, **budget: int
 ) -> DataFrame:
     """Train and compare hotness classifiers, and return the best one's label for every product."""
     tables = Tables(spark, data_dir)
     profiles = profile_products(tables.dated_lines(), tables.catalog())
-    return train(HOTNESS, profiles, Output(spark, out_dir)).predictions("predicted")
+    training = train(HOTNESS, profiles, Output(spark, out_dir), **budget)
+    return training.predictions("predicted")
 
 
 def inventory_hotness_scoring(
@@ -94,7 +86,8 @@ def inventory_hotness_scoring(
 ) -> DataFrame:
     """Label all inventory items with the saved hotness model, and derive the action for each.
 
-    If the model does not load, the quartile rule labels the items; ``labelled_by`` tells which.
+    Marketplace listings are labelled by their units. If the model does not load, the quartile rule
+    labels all items. ``labelled_by`` tells which it was.
     """
     tables = Tables(spark, data_dir)
     profiles = profile_products(tables.dated_lines(), tables.catalog())

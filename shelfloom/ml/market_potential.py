@@ -7,7 +7,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfloom.functions.arithmetic import at_least, mean, ratio, row_count
+from shelfloom.functions.arithmetic import at_least, distinct_counts, mean, ratio, row_count, sums
 from shelfloom.functions.bands import Bands
 from shelfloom.ml.store import SavedModels
 from shelfloom.ml.task import REGRESSION, Task
@@ -19,7 +19,8 @@ from shelfloom.operators.summaries import keep_range, keep_values
 from shelfloom.plans.regions import markets
 from shelfloom.plans.regions.markets import MARKET
 from shelfloom.sources.csv_files import read_export
-from shelfloom.sources.output import Output
+from shelfloom.sources.output import Output, figures_of
+from shelfloom.sources.tables import Tables
 from shelfloom.workspace import materialize
 
 # Only what is also known of a market without sales can be a feature.
@@ -47,6 +48,7 @@ POTENTIALS = ("建议放弃", "低潜力", "中潜力", "高潜力")
 FORECAST_MONTH = 6
 OPENING_COST = 5000
 MARKETS_PER_TEAM = 3
+MIN_MAPPED_MARKETS = 5
 
 BLANK_MARKETS = "blank_market_forecasts"
 SCAN_SCHEMA = """
@@ -104,8 +106,46 @@ def shortlist(openings: DataFrame, count: int = 10) -> DataFrame:
     )
 
 
+def heat_map(openings: DataFrame, provinces: int = 8, categories: int = 6) -> DataFrame:
+    """Every cell of the leading provinces by the leading categories; 0 where no market is given.
+
+    Too few markets make no map, and give no rows.
+    """
+
+    def leading(axis: str, count: int) -> DataFrame:
+        totals = openings.groupBy(axis).agg(F.sum("forecast_amount").alias(f"{axis}_total"))
+        return top(totals, count, [F.desc(f"{axis}_total"), axis], f"{axis}_rank")
+
+    columns = overall(leading("category", categories), F.collect_list(F.struct("*")))
+    return (
+        leading("province", provinces)
+        .where(overall(openings, row_count("markets")) >= MIN_MAPPED_MARKETS)
+        .withColumn("columns", columns)
+        .select("*", F.inline("columns"))
+        .join(openings, MARKET, "left")
+        .fillna({"forecast_amount": 0.0})
+        .select(
+            *MARKET,
+            *"province_rank category_rank forecast_amount potential".split(),
+            *"province_total category_total".split(),
+        )
+    )
+
+
+def coverage(dated_lines: DataFrame) -> DataFrame:
+    """One row with the provinces and dealers reached, their sales and the mean per province."""
+    reached = dated_lines.dropna(subset="province").agg(
+        *distinct_counts(provinces="province", customers="customer_id"), *sums("amount")
+    )
+    return reached.withColumn("avg_province_amount", ratio("amount", "provinces"))
+
+
 def market_potential_scan(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, month_no: int = FORECAST_MONTH
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    month_no: int = FORECAST_MONTH,
+    **budget: int,
 ) -> DataFrame:
     """Estimate monthly sales for every province and category, and grade each market's potential."""
     out = Output(spark, out_dir)
@@ -114,7 +154,7 @@ def market_potential_scan(
     provinces = out.table("province_market_stats", markets.describe_provinces(lines, months))
     categories = out.table("category_market_stats", markets.describe_categories(months))
     examples = markets.explain_months(months, provinces, categories)
-    models = train(MARKET_POTENTIAL, examples, out).models
+    models = train(MARKET_POTENTIAL, examples, out, **budget).models
     scan = grade_potential(forecast_markets(months, provinces, categories, models, month_no))
     out.csv("market_potential", scan)
     forecasts = scan.withColumnRenamed("forecast_amount", "amount")
@@ -138,9 +178,42 @@ def expansion_shortlist(
     The markets are those that an earlier scan wrote to ``scan_dir``; without it, one is run first.
     """
     out = Output(spark, out_dir)
-    if scan_dir is None:
-        market_potential_scan(spark, data_dir, out.folder)
-    blank = read_export(spark, f"{scan_dir or out.folder}/{BLANK_MARKETS}.csv", SCAN_SCHEMA)
-    openings = keep_values(blank, potential=potentials, province=provinces)
-    openings = keep_range(openings, "forecast_amount", min_forecast)
+    openings = _blank_markets(data_dir, out, scan_dir, potentials, provinces, min_forecast)
     return shortlist(out.export("expansion_markets", openings, F.desc("forecast_amount"), *MARKET))
+
+
+def blank_market_heatmap(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    scan_dir: str | None = None,
+    potentials: Collection[str] | None = POTENTIALS[-2:],
+    provinces: Collection[str] | None = None,
+    min_forecast: float | None = None,
+) -> DataFrame:
+    """Map the forecasts of the chosen blank markets, and report on them and on present coverage.
+
+    The markets are those that an earlier scan wrote to ``scan_dir``; without it, one is run first.
+    """
+    out = Output(spark, out_dir)
+    chosen = _blank_markets(data_dir, out, scan_dir, potentials, provinces, min_forecast)
+    chosen, totals = materialize(chosen), [row_count("markets"), *sums("forecast_amount")]
+    out.report("blank_markets_per_potential", chosen.groupBy("potential").agg(*totals))
+    out.figures("chosen_blank_markets", figures_of(chosen.agg(*totals)))
+    out.figures("present_coverage", figures_of(coverage(Tables(spark, data_dir).dated_lines())))
+    return heat_map(chosen)
+
+
+def _blank_markets(
+    data_dir: str,
+    out: Output,
+    scan_dir: str | None,
+    potentials: Collection[str] | None,
+    provinces: Collection[str] | None,
+    min_forecast: float | None,
+) -> DataFrame:
+    if scan_dir is None:
+        market_potential_scan(out.spark, data_dir, out.folder)
+    blank = read_export(out.spark, f"{scan_dir or out.folder}/{BLANK_MARKETS}.csv", SCAN_SCHEMA)
+    chosen = keep_values(blank, potential=potentials, province=provinces)
+    return keep_range(chosen, "forecast_amount", min_forecast)

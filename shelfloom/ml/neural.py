@@ -1,19 +1,19 @@
 """Neural regression as a Spark ML stage, which Spark itself offers only for classification.
 
-Training is data-parallel. In each epoch every partition improves the current weights on its own
-rows, one Arrow batch at a time, and Spark averages the results weighted by rows. Only a single
-weight vector ever leaves the executors, and a lost task simply repeats its part of the epoch.
+Training is data-parallel, on one schedule at every size. In each epoch every partition takes a
+fixed number of steps from the current weights, going on through its own rows where it left off,
+and Spark averages the results weighted by rows. By default the steps add up to 256,000 rows, a
+whole partition of the training layout. Only weight vectors ever leave the executors, and a lost
+task simply repeats its part of the epoch.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.param import Param, Params
@@ -24,12 +24,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfloom.ml import networks
-
-# The arithmetic travels with the tasks, so executors need no installed copy of this package.
-cloudpickle.register_pickle_by_value(networks)
+from shelfloom.workspace import ship_library
 
 _BATCH_ROWS = 256
-_MIN_STEPS_PER_EPOCH = 100
 
 
 class _NetworkParams(Params):
@@ -54,11 +51,14 @@ class _NetworkParams(Params):
 class NetworkRegressor(_NetworkParams, Estimator, HasMaxIter, HasStepSize, HasSeed):
     """Learns ``label`` from the standardised vector ``features`` in ``maxIter`` epochs."""
 
+    localSteps = Param(Params._dummy(), "localSteps", "the steps of a partition between averages")
+
     def __init__(self) -> None:
         super().__init__()
-        self._setDefault(maxIter=6, stepSize=0.02, seed=42)
+        self._setDefault(maxIter=20, localSteps=50, stepSize=0.01, seed=42)
 
     def _fit(self, dataset: DataFrame) -> NetworkModel:
+        ship_library(dataset.sparkSession)
         rows = dataset.select(vector_to_array("features").alias("x"), "label").persist()
         try:
             size, inputs, centre, spread = rows.agg(
@@ -79,23 +79,20 @@ class NetworkRegressor(_NetworkParams, Estimator, HasMaxIter, HasStepSize, HasSe
         self, rows: DataFrame, network: networks.Network, start: np.ndarray, epoch: int, size: int
     ) -> np.ndarray:
         step_size = self.getStepSize() * (1 - epoch / self.getMaxIter())
-        seed = self.getSeed() + epoch
-        # A small table is gone through several times, and is held back more by the penalty.
-        passes = math.ceil(_MIN_STEPS_PER_EPOCH / math.ceil(size / _BATCH_ROWS))
-        penalty = 1 / size
+        seed, steps, penalty = self.getSeed(), self.getOrDefault("localSteps"), 1 / size
 
         def improve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            if not (batches := list(batches)):
+                return
+            own = pa.Table.from_batches(batches)
+            y = own["y"].to_numpy()
+            x = own["x"].combine_chunks().flatten().to_numpy().reshape(len(y), -1)
+            turns = np.arange(epoch * steps * _BATCH_ROWS, (epoch + 1) * steps * _BATCH_ROWS)
+            order = np.random.default_rng(seed).permutation(len(y)).take(turns % len(y))
             optimizer = networks.Adam(network, start, step_size, penalty)
-            random, seen = np.random.default_rng(seed), 0
-            for batch in batches:
-                y = batch.column("y").to_numpy()
-                x = batch.column("x").flatten().to_numpy().reshape(len(y), -1)
-                seen += len(y)
-                for _ in range(passes):
-                    order = random.permutation(len(y))
-                    for drawn in np.array_split(order, math.ceil(len(y) / _BATCH_ROWS)):
-                        optimizer.step(x[drawn], y[drawn])
-            yield pa.record_batch({"weights": [optimizer.vector], "rows": [float(seen)]})
+            for drawn in np.split(order, steps):
+                optimizer.step(x[drawn], y[drawn])
+            yield pa.record_batch({"weights": [optimizer.vector], "rows": [float(len(y))]})
 
         improved = rows.mapInArrow(improve, "weights array<double>, rows double")
         average = Summarizer.mean(array_to_vector("weights"), F.col("rows"))
@@ -110,6 +107,7 @@ class NetworkModel(_NetworkParams, Model, DefaultParamsReadable, DefaultParamsWr
     scaling = Param(Params._dummy(), "scaling", "the mean and standard deviation of the label")
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
+        ship_library(dataset.sparkSession)
         inputs = self.getOrDefault("inputs")
         network = self._network(inputs)
         weights = networks.unflatten(network, np.array(self.getOrDefault("weights")))

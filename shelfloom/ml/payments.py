@@ -1,19 +1,23 @@
-"""Whether a new order will be paid: features, classifiers and the baselines to beat."""
+"""Whether a new order will be paid: features, classifiers and the queue of reminders."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfloom.functions.arithmetic import flag
+from shelfloom.functions.arithmetic import at_least, flag
 from shelfloom.functions.bands import ORDER_VALUE_BANDS, Bands
 from shelfloom.functions.dates import is_weekend
 from shelfloom.ml.candidates import CAUTIOUS_TREES
+from shelfloom.ml.store import SavedModels
 from shelfloom.ml.task import BINARY, Task
-from shelfloom.ml.training import encode_in_sample, train, with_decision
+from shelfloom.ml.training import encode_in_sample, load_or_train, train, with_decision
+from shelfloom.operators.dedup import first_per_key
+from shelfloom.operators.ordering import with_position
 from shelfloom.sources.output import Output, publish
 from shelfloom.sources.schemas import ROW_NO
 from shelfloom.sources.tables import Tables
+from shelfloom.workspace import materialize
 
 # Six parts of the day, by the hour at which each begins.
 DAY_PARTS = Bands(
@@ -37,10 +41,11 @@ PAYMENT = Task(
 )
 
 
-def payment_examples(orders: DataFrame) -> DataFrame:
+def payment_examples(orders: DataFrame, *kept: str) -> DataFrame:
     """The orders that have a creation time. One is paid if it has a payment time."""
     return orders.where(F.col("created_at").isNotNull()).select(
         ROW_NO,
+        *kept,
         flag(F.col("paid_at").isNotNull()).alias("is_paid"),
         "gross",
         ORDER_VALUE_BANDS.index("gross").alias("gross_band"),
@@ -51,6 +56,19 @@ def payment_examples(orders: DataFrame) -> DataFrame:
     )
 
 
+def queue_reminders(orders: DataFrame, models: SavedModels) -> DataFrame:
+    """The unpaid orders, as first exported, ranked by their value times their chance of payment."""
+    firsts = first_per_key(orders.dropna(subset="order_id"), ["order_id"], ROW_NO)
+    unpaid = firsts.where(F.col("paid_at").isNull() & (F.col("paid") <= 0))
+    # The model has learnt from amounts as they were typed, so they are clipped only after scoring.
+    scored = models.score(payment_examples(unpaid, "order_id", "created_at"), "probability")
+    valued = publish(
+        scored.withColumns({"gross": at_least("gross", 0), "model_name": F.lit(models.best)}),
+        "order_id row_no gross province created_at model_name probability",
+    ).withColumn("expected_amount", F.col("probability") * F.col("gross"))
+    return with_position(materialize(valued), [F.desc("expected_amount"), ROW_NO], "queue_rank")
+
+
 def payment_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the payment label and features, with pay rates by value, time of day and province."""
     examples = payment_examples(Tables(spark, data_dir).located_orders())
@@ -62,9 +80,20 @@ def payment_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payment_model_train(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, **budget: int
 ) -> DataFrame:
     """Train and compare payment classifiers, and return the best one's verdict on every order."""
     examples = payment_examples(Tables(spark, data_dir).located_orders())
-    training = train(PAYMENT, examples, Output(spark, out_dir))
+    training = train(PAYMENT, examples, Output(spark, out_dir), **budget)
     return with_decision(training.predictions("probability"))
+
+
+def payment_reminder_queue(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
+    """Score all unpaid orders with the saved payment model, and export them in reminder order."""
+    orders, out = Tables(spark, data_dir).located_orders(), Output(spark, out_dir)
+    models = load_or_train(PAYMENT, lambda: payment_examples(orders), out, model_dir)
+    queue = queue_reminders(orders, models)
+    out.csv("payment_reminder_queue", queue.orderBy("queue_rank"))
+    return queue

@@ -23,7 +23,7 @@ def cluster_products(profiles: DataFrame, model_dir: str, clusters: int = 4) ->
     spark = profiles.sparkSession
     labelled = profiles.fillna(UNKNOWN, list(HOTNESS.codes.values()))
     codes = Output(spark, model_dir).table("codes", fit_codes(labelled, HOTNESS.codes))
-    encoded = apply_codes(labelled, codes, HOTNESS.codes)
+    encoded = apply_codes(labelled, codes, HOTNESS.codes, HOTNESS.keys)
     scaling = Scaling.fit(encoded, HOTNESS.features)
     StoragePath(spark, f"{model_dir}/scaling.json").write_json(scaling.coordinates)
     vectors = materialize(encoded.select("product_id", scaling.apply().alias("features")))

@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
+from dataclasses import asdict, dataclass
+
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfloom.functions.arithmetic import at_least, ratio
-from shelfloom.ml.refunds import refund_examples
+from shelfloom.ml.refunds import RISK_ACTIONS, RISK_LEVELS, refund_examples, with_timing
 from shelfloom.ml.scaling import Scaling
 from shelfloom.ml.training import DECISION_THRESHOLD, balanced_weight
 from shelfloom.operators.classification_metrics import binary_metrics, roc_points, tally_scores
 from shelfloom.operators.joins import attach
 from shelfloom.operators.splits import pinned_for_training, split_stratified
 from shelfloom.operators.summaries import literal_rows
-from shelfloom.sources.output import Output, figures_of
+from shelfloom.sources import order_files, schemas
+from shelfloom.sources.files import StoragePath
+from shelfloom.sources.output import Output, figures_of, publish
 from shelfloom.sources.schemas import ROW_NO
 from shelfloom.sources.tables import Tables
 from shelfloom.workspace import materialize, run_concurrently
@@ -23,6 +27,12 @@ from shelfloom.workspace import materialize, run_concurrently
 LABEL = "is_refunded"
 FACTORS = ("gross", "order_hour", "is_weekend", "delay_hours", "province_risk")
 CHECK_SHARE = 0.3
+ASSUMED_PROVINCE_RISK = 0.2
+
+MODEL = "models/refund_factors"
+SCORED_SCHEMA = """
+    upload_id bigint, record_no int, order_id string, gross double, order_hour int, is_weekend int,
+    delay_hours double, probability double, risk_level string, action string"""
 
 
 def risk_factors(orders: DataFrame) -> DataFrame:
@@ -67,17 +77,90 @@ def _with_features(rows: DataFrame, scaling: Scaling) -> DataFrame:
     return rows.select(ROW_NO, LABEL, array_to_vector(scaling.apply()).alias("features"))
 
 
+@dataclass(frozen=True)
+class FactorModel:
+    """A fitted model as plain numbers: each factor's scaling and coefficient, and the intercept."""
+
+    scaling: dict[str, dict[str, float]]
+    coefficients: dict[str, float]
+    intercept: float
+
+    @classmethod
+    def train(cls, rows: DataFrame, folder: str) -> FactorModel | None:
+        """Fit the model and save it in the folder; None if the rows have only one class."""
+        fitted = fit_balanced_logistic(rows)
+        if fitted is None:
+            return None
+        scaling, logistic = fitted
+        coefficients = dict(zip(FACTORS, logistic.coefficients.tolist()))
+        model = cls(scaling.coordinates, coefficients, logistic.intercept)
+        _model_file(rows.sparkSession, folder).write_json(asdict(model))
+        return model
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> FactorModel:
+        return cls(**_model_file(spark, folder).read_json())
+
+    def score(self, orders: DataFrame) -> DataFrame:
+        """Add ``probability``, ``risk_level`` and ``action``, at the usual risk of a province."""
+        factors = Scaling(self.scaling).apply()
+        terms = [factors[at] * self.coefficients[name] for at, name in enumerate(self.scaling)]
+        return (
+            orders.withColumn("province_risk", F.lit(ASSUMED_PROVINCE_RISK))
+            .withColumn("probability", 1 / (1 + F.exp(-sum(terms, F.lit(self.intercept)))))
+            .withColumn("risk_level", RISK_LEVELS.label("probability"))
+            .withColumn("action", RISK_ACTIONS.label("probability"))
+            .drop("province_risk")
+        )
+
+
+def _model_file(spark: SparkSession, folder: str) -> StoragePath:
+    return StoragePath(spark, f"{folder}/model.json")
+
+
+def score_order(
+    spark: SparkSession,
+    model_dir: str,
+    gross: float,
+    order_hour: int,
+    is_weekend: bool,
+    delay_hours: float,
+) -> dict:
+    """The refund probability, risk level and action of one order, by the saved model."""
+    order = literal_rows(
+        spark,
+        [(float(gross), order_hour, int(is_weekend), max(float(delay_hours), 0.0))],
+        "gross double, order_hour int, is_weekend int, delay_hours double",
+    )
+    return figures_of(FactorModel.load(spark, model_dir).score(order))
+
+
 def refund_driver_coefficients(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Explain refund risk by signed coefficients, and report how well such a model predicts."""
-    rows = risk_factors(Tables(spark, data_dir).located_orders())
-    fitted, check = run_concurrently(
-        spark, lambda: fit_balanced_logistic(rows), lambda: check_on_held_out(rows)
+    out, rows = Output(spark, out_dir), risk_factors(Tables(spark, data_dir).located_orders())
+    model, check = run_concurrently(
+        spark, lambda: FactorModel.train(rows, out.path(MODEL)), lambda: check_on_held_out(rows)
     )
-    Output(spark, out_dir).figures("refund_factor_model", check)
-    coefficients = []
-    if fitted is not None:
-        _, model = fitted
-        coefficients = [*zip(FACTORS, model.coefficients.tolist()), ("intercept", model.intercept)]
+    out.figures("refund_factor_model", check)
+    coefficients = [*model.coefficients.items(), ("intercept", model.intercept)] if model else []
     return literal_rows(spark, coefficients, "feature string, coefficient double")
+
+
+def refund_factor_scoring(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
+    """Score the uploaded orders with the five-factor model, and name the action for each.
+
+    The model is that in ``model_dir`` or in the output folder, where it is first fitted if there is
+    none. If the shop's orders allow no model, since all or none were refunded, nothing is scored.
+    """
+    tables, folder = Tables(spark, data_dir), model_dir or Output(spark, out_dir).path(MODEL)
+    if model_dir or _model_file(spark, folder).exists():
+        model = FactorModel.load(spark, folder)
+    else:
+        model = FactorModel.train(risk_factors(tables.located_orders()), folder)
+    nothing = literal_rows(spark, [], SCORED_SCHEMA)
+    records = with_timing(order_files.read_records(tables.raw(schemas.ORDER_UPLOADS)))
+    return publish(model.score(records).select(nothing.columns)) if model else nothing

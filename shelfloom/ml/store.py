@@ -1,7 +1,9 @@
 """A task's trained models, saved with everything that scoring needs.
 
-A model folder holds ``task.json`` (the task with its feature list, and the winner), the encodings
-as Parquet tables under ``encodings/``, and one Spark ML pipeline per candidate.
+A model folder holds one numbered version per training run. A version has ``task.json`` (the task
+with its feature list, and the winner), the encodings as Parquet tables under ``encodings/``, and
+one Spark ML pipeline per candidate. It counts only once it is marked finished, so a run that stops
+midway leaves the version before it in use.
 """
 
 from __future__ import annotations
@@ -21,37 +23,45 @@ from shelfloom.sources.output import Output
 from shelfloom.workspace import materialize, run_concurrently
 
 _CODES = "codes"
+_FINISHED = "/_SUCCESS"
 
 
 class SavedModels:
-    """The models in one folder. Pipelines and encodings are read when first needed."""
+    """The models of one version. Pipelines and encodings are read when first needed."""
 
     def __init__(self, spark: SparkSession, folder: str, task: Task, best: str | None = None):
         self.spark, self.folder, self.task, self.best = spark, folder, task, best
         self._pipelines: dict[str, PipelineModel] = {}
         self._encodings: dict[str, DataFrame] = {}
 
+    @classmethod
+    def begin(cls, spark: SparkSession, folder: str, task: Task) -> SavedModels:
+        """A new, still unfinished version in the model folder."""
+        taken = map(_version_no, StoragePath(spark, f"{folder}/version-*").matches())
+        return cls(spark, f"{folder}/version-{max(taken, default=0) + 1}", task)
+
     @staticmethod
     def exist(spark: SparkSession, folder: str) -> bool:
         """Whether a training run into the folder has finished."""
-        manifest = StoragePath(spark, f"{folder}/task.json")
-        return manifest.exists() and manifest.read_json()["best"] is not None
+        return _latest_finished(spark, folder) is not None
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> SavedModels:
-        """Open the models of a finished training run."""
-        if not cls.exist(spark, folder):
+        """Open the latest finished version in a model folder, or the version that is named."""
+        version = _latest_finished(spark, folder)
+        if version is None:
             raise FileNotFoundError(f"No finished training run has left models in {folder}")
-        stored = StoragePath(spark, f"{folder}/task.json").read_json()
-        return cls(spark, folder, Task(**stored["task"]), stored["best"])
+        stored = StoragePath(spark, f"{version}/task.json").read_json()
+        return cls(spark, version, Task(**stored["task"]), stored["best"])
 
-    def save_manifest(self) -> None:
-        """Record the task and the winner. Without a winner the folder counts as unfinished."""
-        manifest = {"task": asdict(self.task), "best": self.best}
+    def finish(self, best: str) -> None:
+        """Record the task and the winner, and put this version into use."""
+        self.best = best
+        manifest = {"task": asdict(self.task), "best": best}
         StoragePath(self.spark, f"{self.folder}/task.json").write_json(manifest)
+        StoragePath(self.spark, f"{self.folder}{_FINISHED}").write_bytes(b"")
 
     def save_pipeline(self, candidate: str, pipeline: PipelineModel) -> None:
-        StoragePath(self.spark, f"{self.folder}/{candidate}").vacate()
         pipeline.save(f"{self.folder}/{candidate}")
         self._pipelines[candidate] = pipeline
 
@@ -84,7 +94,7 @@ class SavedModels:
         for name, keys in self.task.rates.items():
             rows = attach(rows, self._encoding(name), keys).fillna({name: self.task.unseen_rate})
         if self.task.codes:
-            rows = apply_codes(rows, self._encoding(_CODES), self.task.codes)
+            rows = apply_codes(rows, self._encoding(_CODES), self.task.codes, self.task.keys)
         return rows
 
     def predict(self, encoded: DataFrame, name: str, candidate: str | None = None) -> DataFrame:
@@ -108,3 +118,14 @@ class SavedModels:
             path = f"{self.folder}/encodings/{name}.parquet"
             self._encodings[name] = self.spark.read.parquet(path)
         return self._encodings[name]
+
+
+def _latest_finished(spark: SparkSession, folder: str) -> str | None:
+    if StoragePath(spark, f"{folder}{_FINISHED}").exists():
+        return folder
+    marks = StoragePath(spark, f"{folder}/version-*{_FINISHED}").matches()
+    return max((mark.removesuffix(_FINISHED) for mark in marks), key=_version_no, default=None)
+
+
+def _version_no(path: str) -> int:
+    return int(path.rpartition("-")[2])

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Any
 
 from pyspark.ml.functions import vector_to_array
@@ -14,6 +14,15 @@ from shelfloom.functions.arithmetic import at_least
 
 BINARY, ORDINAL, REGRESSION = "binary", "ordinal", "regression"
 
+# The training budgets that jobs accept, each with the candidates and the parameter that it sets.
+BUDGETS = {
+    "forest_trees": (["forest"], "numTrees"),
+    "forest_depth": (["forest"], "maxDepth"),
+    "boosted_trees": (["boosted"], "maxIter"),
+    "boosted_depth": (["boosted"], "maxDepth"),
+    "epochs": (["neural", "recurrent"], "maxIter"),
+}
+
 
 @dataclass(frozen=True)
 class Task:
@@ -51,6 +60,17 @@ class Task:
     log_target: bool = False
     tuning: Mapping[str, Mapping[str, Any]] = field(default_factory=dict)
 
+    def with_budget(self, **budget: int) -> Task:
+        """The same task with some of the ``BUDGETS`` set."""
+        if unknown := budget.keys() - BUDGETS.keys():
+            raise ValueError(f"{sorted(unknown)} are not among the budgets {list(BUDGETS)}")
+        tuning = {name: dict(parameters) for name, parameters in self.tuning.items()}
+        for name, value in budget.items():
+            candidates, parameter = BUDGETS[name]
+            for candidate in candidates:
+                tuning.setdefault(candidate, {})[parameter] = value
+        return replace(self, tuning=tuning)
+
     def label(self) -> Column:
         """The target as the number that Spark ML learns."""
         target = F.col(self.target)

@@ -16,6 +16,7 @@ from shelfloom.ml.candidates import WEIGHT, build_pipeline, constant_model
 from shelfloom.ml.store import SavedModels
 from shelfloom.ml.task import BINARY, ORDINAL, REGRESSION, Task
 from shelfloom.operators import classification_metrics as classified
+from shelfloom.operators.quantiles import quartiles
 from shelfloom.operators.regression_metrics import as_predictions, error_metrics
 from shelfloom.operators.splits import is_held_out, pinned_for_training
 from shelfloom.sources.files import StoragePath
@@ -44,13 +45,15 @@ class Training:
         return scored.select(*task.keys, task.target, "is_test", winner, name)
 
 
-def train(task: Task, examples: DataFrame, out: Output) -> Training:
+def train(task: Task, examples: DataFrame, out: Output, **budget: int) -> Training:
     """Fit all candidates on the same training rows and pick the best on the held-out rest.
 
     Unless ``examples`` bring their own ``is_test``, a fifth of them is held out by key. Encodings
     are learnt from the training rows only, so they carry no test label. The models go to
     ``models/<task>`` in the output folder, with their metrics and reports beside them.
+    ``budget`` sets any of the task's training budgets, such as ``forest_trees``.
     """
+    task = task.with_budget(**budget)
     if "is_test" not in examples.columns:
         examples = examples.withColumn("is_test", is_held_out(task.keys))
     examples = materialize(examples)
@@ -59,8 +62,7 @@ def train(task: Task, examples: DataFrame, out: Output) -> Training:
         seen = [level for level in task.levels if profile["training_classes"][level]]
         task = replace(task, levels=seen or task.levels[:1])
 
-    models = SavedModels(out.spark, _model_folder(task, out), task)
-    models.save_manifest()
+    models = SavedModels.begin(out.spark, _model_folder(task, out), task)
     models.fit_encodings(examples.where(_is_training()))
     needed = list(dict.fromkeys([*task.keys, *task.features, task.target, "is_test"]))
     encoded = publish(models.encode(examples).select(needed))
@@ -72,8 +74,7 @@ def train(task: Task, examples: DataFrame, out: Output) -> Training:
         tested = materialize(tested.select(task.target, *task.candidates))
 
     metrics = _measure(task, tested, out)
-    models.best = min(task.candidates, key=lambda name: (-_merit(metrics[name], task), name))
-    models.save_manifest()
+    models.finish(min(task.candidates, key=lambda name: (-_merit(metrics[name], task), name)))
     trees = [name for name in task.candidates if name in TREE_MODELS]
     importances = {name: dict(models.importances(name)) for name in trees}
     report = {**profile, "best": models.best, "metrics": metrics, "importances": importances}
@@ -131,7 +132,11 @@ def _profile(task: Task, examples: DataFrame) -> dict[str, Any]:
         describe(target).alias(name),
         describe(F.when(_is_training(), target)).alias(f"training_{name}"),
     )
-    return figures_of(profile)
+    figures = figures_of(profile)
+    if task.kind == REGRESSION:
+        values = examples.select(*task.keys, target.cast("double"))
+        figures["target"]["median"] = quartiles(values, [task.target])[0].median
+    return figures
 
 
 def _spread(target: Column) -> Column:
@@ -140,7 +145,6 @@ def _spread(target: Column) -> Column:
         F.min(value).alias("min"),
         F.max(value).alias("max"),
         F.avg(value).alias("mean"),
-        F.percentile_approx(value, 0.5).alias("approx_median"),
     )
 
 
@@ -187,7 +191,8 @@ def _measure(task: Task, tested: DataFrame, out: Output) -> dict[str, dict[str,
     """Export the test metrics, and return them by candidate; they are empty without test rows."""
     estimates = {name: name for name in task.candidates}
     if task.kind == BINARY:
-        points = classified.roc_points(classified.tally_scores(tested, task.target, estimates))
+        tally = classified.tally_scores(tested, task.target, estimates)
+        points = materialize(classified.roc_points(tally))
         out.csv(f"{task.name}_roc_points", points)
         says_yes = F.col("threshold") > DECISION_THRESHOLD
         metrics = classified.binary_metrics(points, estimates, says_yes)

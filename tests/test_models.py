@@ -3,9 +3,11 @@
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from shelfloom import jobs
+from shelfloom.ml.refund_factors import risk_factors, score_order
 from shelfloom.ml.refunds import REFUND, refund_examples
 from shelfloom.ml.store import SavedModels
 from shelfloom.sources.tables import Tables
@@ -18,8 +20,10 @@ JOBS = """
     province_reorder_plan market_potential_scan inventory_hotness_scoring neural_demand_models
     refund_driver_coefficients refund_features payment_features order_quantity_features
     order_upload_records order_upload_validation blank_markets market_month_features
-    inventory_adjustment_plan stratified_order_split
+    inventory_adjustment_plan stratified_order_split product_horizon_forecast clean_retail_orders
+    product_forward_targets product_daily_features province_dealer_coverage
 """.split()
+ACTIONS = {"高风险": "coupon_and_call", "中风险": "track_and_guide", "低风险": "fulfil"}
 
 
 def auc(labels, scores):
@@ -56,7 +60,8 @@ def test_the_best_of_all_saved_candidates_answers(finished, task, best_by):
     metrics = run.json(f"{task}_metrics").sort_values([best_by, "model_name"], ascending=[0, 1])
     assert set(run.result.model_name) == {metrics.model_name.iloc[0]}
     assert set(run.csv(f"{task}_metrics").model_name) == set(metrics.model_name)
-    assert all((run.folder / "models" / task / name).is_dir() for name in metrics.model_name)
+    saved = run.folder / "models" / task / "version-1"
+    assert all((saved / name).is_dir() for name in metrics.model_name)
     assert run.figures(f"{task}_training")["rows"] == len(run.result)
     assert run.result.notna().all(axis=None)
 
@@ -164,7 +169,9 @@ def test_every_uploaded_record_gets_a_risk(finished):
     assert risks.probability.between(0, 1).all() and risks.delay_hours.ge(0).all()
     levels = np.select([risks.probability > 0.4, risks.probability > 0.2], ["高", "中"], "低")
     assert risks.risk_level.str[0].eq(levels).all()
-    assert run.csv("refund_risk").probability.is_monotonic_decreasing
+    exported = run.csv("refund_risk")
+    assert exported.probability.is_monotonic_decreasing
+    assert exported.action.eq(exported.risk_level.map(ACTIONS)).all()
     rejected = run.json("reports/rejected_uploads")
     assert set(rejected.upload_id) == set(files.upload_id[files.is_accepted == 0])
 
@@ -248,6 +255,7 @@ def test_inventory_is_labelled_by_the_model(finished):
     learnt = finished("hotness_model_train").result.set_index("product_id").predicted
     wholesale = labelled[labelled.channel == "wholesale"]
     assert wholesale.hotness.eq(wholesale.product_id.map(learnt)).all()
+    assert labelled.labelled_by.eq("units_rule").eq(labelled.channel == "online").all()
 
 
 def test_inventory_falls_back_to_the_rule_without_a_model(spark, data_dir, finished, tmp_path):
@@ -302,3 +310,78 @@ def test_stratified_split_follows_neither_position_nor_value(finished):
         assert one_label.is_test.sum() == round(len(one_label) / 5)
     for order in (["row_no"], ["gross", "row_no"]):
         assert_a_fifth_is_held_out(rows.sort_values(order).head(len(rows) // 2))
+
+
+def test_the_reported_median_is_exact(finished):
+    run = finished("province_demand_model_train")
+    assert run.figures("province_demand_training")["target"]["median"] == run.result.qty.median()
+
+
+def test_horizon_forecasts_beat_the_recent_mean(finished):
+    run, day = finished("product_horizon_forecast"), ["product_id", "order_day"]
+    days = finished("product_forward_targets").result
+    days = days.merge(finished("product_daily_features").result[[*day, "avg_7"]])
+    last_days = days.groupby("product_id").order_day.max()
+    metrics = run.json("product_horizon_metrics").set_index("horizon")
+    assert len(run.result) == 3 * len(days) and run.result.forecast_qty.ge(0).all()
+    assert len(run.csv("product_outlook")) == 3 * len(last_days)
+    for horizon, rows in run.result.merge(days, on=day).groupby("horizon"):
+        assert rows.actual_qty.fillna(-1).eq(rows[f"next_{horizon}"].fillna(-1)).all()
+        assert rows.is_latest.eq(rows.order_day == rows.product_id.map(last_days)).all()
+        test = split(rows)[1].dropna(subset="actual_qty")
+        if len(test) >= 300:
+            logs = np.log1p(test.actual_qty)
+            baseline = mse(logs, np.log1p(horizon * test.avg_7))
+            assert mse(logs, np.log1p(test.forecast_qty)) < baseline
+            assert metrics.mse[horizon] == pytest.approx(mse(test.actual_qty, test.forecast_qty))
+
+
+def test_reminders_rank_the_unpaid_orders_by_the_saved_model(spark, data_dir, finished, tmp_path):
+    trained = finished("payment_model_train")
+    options = {"model_dir": str(trained.folder / "models" / "payment")}
+    run = run_job(jobs.payment_reminder_queue, spark, data_dir, tmp_path, **options)
+    orders = finished("clean_retail_orders").result.dropna(subset="created_at")
+    unpaid = orders[orders.paid_at.isna() & orders.paid.eq(0)].merge(trained.result, on="row_no")
+    unpaid["expected_amount"] = unpaid.probability * unpaid.gross
+    expected = unpaid.sort_values(["expected_amount", "row_no"], ascending=[False, True])
+    expected = expected.assign(queue_rank=range(1, len(expected) + 1)).set_index("queue_rank")
+    queue = run.result.set_index("queue_rank").sort_index()
+    pd.testing.assert_frame_equal(queue, expected[queue.columns])
+    assert run.csv("payment_reminder_queue").queue_rank.tolist() == queue.index.tolist() != []
+
+
+def test_uploads_and_single_orders_are_scored_by_the_five_factors(spark, data_dir, finished):
+    fitted = finished("refund_driver_coefficients")
+    scored = run_job(jobs.refund_factor_scoring, spark, data_dir, fitted.folder).result
+    assert len(scored) == len(finished("order_upload_records").result)
+
+    weights = fitted.result.set_index("feature").coefficient
+    intercept, factors = weights.pop("intercept"), list(weights.index)
+    known = risk_factors(Tables(spark, data_dir).located_orders()).toPandas()[factors].astype(float)
+    values = (scored.assign(province_risk=0.2)[factors] - known.mean()) / known.std(ddof=0)
+    assert np.allclose(scored.probability, 1 / (1 + np.exp(-(values @ weights + intercept))))
+    levels = pd.cut(scored.probability, [-1, 0.2, 0.4, 1], labels=list(ACTIONS)[::-1])
+    assert scored.risk_level.eq(levels).all() and scored.action.eq(levels.map(ACTIONS)).all()
+
+    order = scored.iloc[0]
+    single = score_order(spark, f"{fitted.folder}/models/refund_factors", *order[factors[:4]])
+    assert (single["probability"], single["action"]) == (order.probability, order.action)
+
+
+def test_market_filters_apply_before_ranking(spark, data_dir, finished, tmp_path):
+    scan = finished("market_potential_scan")
+    blank = scan.result[scan.result.status == "空白-预测"]
+    provinces, least = sorted(set(blank.province))[1:], float(blank.forecast_amount.quantile(0.2))
+    chosen = blank[blank.province.isin(provinces) & blank.forecast_amount.ge(least)]
+    options = {"potentials": None, "provinces": provinces, "min_forecast": least}
+    picked, mapped = (
+        run_job(job, spark, data_dir, tmp_path, scan_dir=str(scan.folder), **options)
+        for job in (jobs.expansion_shortlist, jobs.blank_market_heatmap)
+    )
+    assert sorted(picked.result.forecast_amount) == sorted(chosen.forecast_amount.nlargest(10))
+    totals = {"markets": len(chosen), "forecast_amount": chosen.forecast_amount.sum()}
+    assert mapped.figures("chosen_blank_markets") == pytest.approx(totals)
+    by_province = chosen.groupby("province").forecast_amount.sum()
+    assert np.allclose(mapped.result.province_total, by_province[mapped.result.province])
+    sales = finished("province_dealer_coverage").result.amount
+    assert mapped.figures("present_coverage")["avg_province_amount"] == pytest.approx(sales.mean())

@@ -32,8 +32,8 @@ def test_averaged_training_learns_a_curve_and_survives_saving(spark, tmp_path, s
     y = 100 + 10 * np.abs(x[:, 3]) + 5 * x[:, 0]
     table = pa.table({"id": np.arange(len(y)), "features": list(x), "label": y})
     rows = spark.createDataFrame(table).withColumn("features", array_to_vector("features"))
-    learner = NetworkRegressor().setParams(maxIter=10, **settings)
-    model = learner.fit(rows.where("id >= 1000").repartition(3, "id"))
+    learner = NetworkRegressor().setParams(**settings)
+    model = learner.fit(rows.where("id >= 1000").repartition(16, "id"))
     PipelineModel([model]).save(str(tmp_path / "network"))
     held_out = PipelineModel.load(str(tmp_path / "network")).transform(rows.where("id < 1000"))
     tested = held_out.select("label", "prediction").toPandas()
