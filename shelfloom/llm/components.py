@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfloom.operators.joins import attach_spread
-from shelfloom.workspace import materialize
+from shelfloom.workspace import materialize, release
 
 
 def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
@@ -29,7 +29,8 @@ def component_roots(links: DataFrame) -> DataFrame:
     """
     links = materialize(links.select("node", "parent").distinct().withColumn("moved", F.lit(True)))
     while not links.where("moved").isEmpty():
-        links = materialize(_contract(links))
+        links, earlier = materialize(_contract(links)), links
+        release(earlier)
     return links.select("node", F.col("parent").alias("root"))
 
 
