@@ -20,7 +20,7 @@ from shelfloom.llm.queries import read_table, segment, toxicity_model
 from shelfloom.llm.simhash import drop_near_duplicates
 from shelfloom.llm.substring_dedup import drop_repeated_passages
 from shelfloom.llm.toxicity import drop_toxic
-from shelfloom.workspace import materialize
+from shelfloom.workspace import materialize, release
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,5 +65,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's ``documents``."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs, earlier = materialize(stage(spark, docs, sf_dir)), docs
+        release(earlier)
     return docs
