@@ -38,15 +38,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents, dealt out anew only if their files give fewer tasks than there are cores."""
+    docs, cores = read_table(spark, data_dir, "documents"), spark.sparkContext.defaultParallelism
+    return docs.repartition(cores) if docs.rdd.getNumPartitions() < cores else docs
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document and benchmark item of whose five-word shingles it holds 80% or more."""
     items = read_table(spark, data_dir, "benchmark")
-    return find_benchmark_items(read_table(spark, data_dir, "documents"), items)
+    return find_benchmark_items(read_documents(spark, data_dir), items)
 
 
 def sampled_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
     """A sampled SentencePiece segmentation of each document, checked by decoding it."""
-    return segment(read_table(spark, data_dir, "documents"))
+    return segment(read_documents(spark, data_dir))
 
 
 def segment(docs: DataFrame) -> DataFrame:
@@ -57,7 +63,7 @@ def segment(docs: DataFrame) -> DataFrame:
 
 def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 50-byte strings of earlier documents."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
     return cut_repeated_passages(docs).select(
         "doc_id",
         _n_bytes().alias("n_bytes"),
@@ -76,7 +82,7 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity with its evidence. A fifth of the labels is held out."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     return toxicity.score_toxicity(docs, toxicity_model(spark, data_dir)).select(
         "doc_id",
         _held_out_for_toxicity().alias("held_out"),
@@ -88,7 +94,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
     """The toxicity model of a folder's documents and those labels that are not held out."""
     labels = read_table(spark, data_dir, "labels").where(~_held_out_for_toxicity())
-    return toxicity.fit_toxicity_model(read_table(spark, data_dir, "documents"), labels)
+    return toxicity.fit_toxicity_model(read_documents(spark, data_dir), labels)
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +113,7 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of being good prose. A quarter of the labels is held out."""
-    docs, held_out = read_table(spark, data_dir, "documents"), _fold(4) == 2
+    docs, held_out = read_documents(spark, data_dir), _fold(4) == 2
     model = quality.fit_quality_model(docs, read_table(spark, data_dir, "labels").where(~held_out))
     return quality.score_quality(docs, model).select(
         "doc_id", held_out.alias("held_out"), *_prediction("quality_score", QUALITY_THRESHOLD)
@@ -122,13 +128,13 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint in hex, and the smallest id among its near duplicates."""
-    groups = near_duplicate_groups(read_table(spark, data_dir, "documents"))
+    groups = near_duplicate_groups(read_documents(spark, data_dir))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's bytes and tokens, and whether it overflows a context of 4,096 tokens."""
-    return count_tokens(read_table(spark, data_dir, "documents")).select(
+    return count_tokens(read_documents(spark, data_dir)).select(
         "doc_id",
         _n_bytes().alias("n_bytes"),
         "n_tokens",

@@ -1,43 +1,25 @@
-"""Exact removal of repeated passages with a distributed suffix array.
+"""Exact removal of the passages that an earlier document already holds.
 
-1. Suffixes sampled at even steps through the corpus give the splitters.
-2. Each task turns its texts into anchored suffixes (see ``suffixes``), settles the copies among
-   them on the spot, and sends the rest to their buckets by their leading bytes.
-3. Each bucket is sorted by multikey quicksort, which makes equal windows neighbours.
-4. A string that a splitter cuts through is compared across the boundary, by one aggregation.
-5. The spans are gathered per document and cut out of its text.
-
-Bytes are compared, never hashes, so the result is exact and does not depend on the sample.
+A distributed suffix array (see ``suffix_array``) finds the repeated spans. They are gathered per
+document, joined to it and cut out of its text.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfloom.llm import arrays, suffix_buckets
-from shelfloom.llm.suffix_buckets import Splitters, merge_spans, sort_and_collapse
-from shelfloom.llm.suffixes import START, Suffixes, anchored_suffixes
-from shelfloom.llm.tasks import Batches, map_batches, unused_name, utf8, with_computed
-from shelfloom.workspace import materialize, shuffles_freed
+from shelfloom.llm import arrays
+from shelfloom.llm.suffix_array import repeated_spans
+from shelfloom.llm.suffix_buckets import merge_spans
+from shelfloom.llm.tasks import unused_name, utf8, with_computed
 
 WINDOW = 50
 MAX_WINDOW = 1024
 BUCKET_BYTES = 4 << 20
-# The most suffixes sampled. It bounds the splitters too, which are broadcast.
-MAX_SAMPLE = 2_000_000
-
-_SAMPLE_PER_BUCKET = 256
-_SUFFIXES_AT_ONCE = 200_000
-_SPAN_FIELDS = ["doc", "checksum", "start", "end"]
-_SPANS = "doc bigint, checksum bigint, start bigint, end bigint, cut_string binary"
-_PARCELS = "bucket int, content binary, origin binary, settled binary"
+
 _CUT = "removed array<struct<start: bigint, end: bigint>>, kept binary"
 
 
@@ -102,7 +84,7 @@ def _with_spans(
     )
     # A text has a bounded number of spans per byte, so these lists are bounded like the texts.
     gathered = (
-        _repeated_spans(texts, window, bucket_bytes)
+        repeated_spans(texts, window, bucket_bytes)
         .groupBy("doc", "checksum")
         .agg(F.collect_set(F.shiftleft("start", 32) + F.col("end")).alias("spans"))
         .select(F.struct("doc", "checksum", "spans").alias(name))
@@ -111,100 +93,6 @@ def _with_spans(
     return docs.join(gathered, same_text, "left").withColumn(name, F.col(name)["spans"])
 
 
-def _repeated_spans(texts: DataFrame, window: int, bucket_bytes: int) -> DataFrame:
-    spark = texts.sparkSession
-    splitters = _sample_splitters(texts, window, bucket_bytes)
-    if splitters is None:
-        return spark.createDataFrame([], _SPANS)
-    shared = spark.sparkContext.broadcast(splitters)
-    parcels = map_batches(texts, lambda batches: _send(batches, shared, window), _PARCELS)
-    buckets = parcels.repartitionById(len(splitters.bounds) + 1, "bucket")
-    with shuffles_freed(spark):
-        spans = materialize(map_batches(buckets, lambda own: _search(own, shared, window), _SPANS))
-
-    # There is at most one cut string per splitter, so their earliest documents can be broadcast.
-    undecided = spans.where(F.col("cut_string").isNotNull())
-    earliest = undecided.groupBy("cut_string").agg(F.min("doc").alias("earliest"))
-    beaten = undecided.join(F.broadcast(earliest), "cut_string").where("doc > earliest")
-    return spans.where(F.col("cut_string").isNull()).unionByName(beaten.drop("earliest"))
-
-
-def _sample_splitters(texts: DataFrame, window: int, bucket_bytes: int) -> Splitters | None:
-    """Splitters from windows taken at even steps; None if no text is as long as a window."""
-    windows = F.length("text").cast("bigint") - window + 1
-    texts = texts.where(windows > 0)
-    (total,) = texts.agg(F.sum(windows)).first()
-    if total is None:
-        return None
-    cores = texts.sparkSession.sparkContext.defaultParallelism
-    buckets = max(math.ceil(total / bucket_bytes), cores)
-    step = F.lit(math.ceil(total / min(buckets * _SAMPLE_PER_BUCKET, MAX_SAMPLE))).cast("bigint")
-    first = F.pmod(F.xxhash64("doc", windows), step) + 1
-    sample = (
-        texts.where(first <= windows)
-        .select("text", "doc", F.explode(F.sequence(first, windows, step)).alias("start"))
-        .select(F.substring("text", F.col("start").cast("int"), window), "doc", "start")
-        .toArrow()
-    )
-    return Splitters.from_sample(_sampled_suffixes(sample, window), buckets)
-
-
-def _sampled_suffixes(sample: pa.Table, window: int) -> Suffixes:
-    """One suffix per sampled window, and one for a window of zeros so that there is always one."""
-    windows, docs, starts = (column.combine_chunks() for column in sample.columns)
-    content = np.pad(arrays.from_binary(windows)[0], (window, 0))
-    names = np.pad(docs.to_numpy()[:, None], ((1, 0), (0, 1)))
-    offsets = np.arange(len(names) + 1) * window
-    suffixes = Suffixes.joined(anchored_suffixes(content, offsets, names, window))
-    suffixes.origin[1:, START] += starts.to_numpy() - 1
-    return suffixes
-
-
-def _send(batches: Batches, splitters: Broadcast[Splitters], window: int) -> Batches:
-    """Parcels of suffixes for the buckets. Spans that are settled already ride along with them."""
-    types = [pa.int32(), pa.binary(), pa.binary(), pa.binary()]
-    for suffixes in _suffix_chunks(batches, window):
-        distinct, settled = sort_and_collapse(suffixes)
-        parcels = [(bucket, *own.pack()) for bucket, own in splitters.value.deal(distinct)]
-        shares = [share.tobytes() for share in np.array_split(merge_spans(settled), len(parcels))]
-        columns = map(pa.array, [*zip(*parcels), shares], types)
-        yield pa.record_batch(list(columns), ["bucket", "content", "origin", "settled"])
-
-
-def _suffix_chunks(batches: Batches, window: int) -> Iterator[Suffixes]:
-    pending: list[Suffixes] = []
-    for batch in batches:
-        names = np.column_stack([batch["doc"].to_numpy(), batch["checksum"].to_numpy()])
-        for suffixes in anchored_suffixes(*arrays.from_binary(batch["text"]), names, window):
-            pending.append(suffixes)
-            if sum(map(len, pending)) >= _SUFFIXES_AT_ONCE:
-                chunk, pending = Suffixes.joined(pending), []
-                yield chunk
-    if pending:
-        yield Suffixes.joined(pending)
-
-
-def _search(batches: Batches, splitters: Broadcast[Splitters], window: int) -> Batches:
-    """The repeated spans of one bucket, and with their bytes those that it cannot decide alone."""
-    parcels = [parcel for batch in batches for parcel in batch.to_pylist()]
-    if not parcels:
-        return
-    ordered, copies = sort_and_collapse(
-        Suffixes.joined(Suffixes.unpack(window, own["content"], own["origin"]) for own in parcels)
-    )
-    settled = np.frombuffer(b"".join(own["settled"] for own in parcels), np.int64).reshape(-1, 4)
-    spans = merge_spans(np.concatenate([settled, copies, suffix_buckets.repeated_windows(ordered)]))
-    yield _span_batch(spans, pa.nulls(len(spans)))
-
-    undecided = splitters.value.on_boundary(parcels[0]["bucket"], ordered)
-    strings = arrays.to_binary(undecided.ahead.flatten(), np.arange(len(undecided) + 1) * window)
-    yield _span_batch(suffix_buckets.covered_spans(undecided), strings)
-
-
-def _span_batch(spans: np.ndarray, cut_strings: pa.Array) -> pa.RecordBatch:
-    return pa.record_batch([*spans.T, cut_strings.cast(pa.binary())], [*_SPAN_FIELDS, "cut_string"])
-
-
 def _cut(texts: pa.Array, spans: pa.ListArray) -> list[pa.Array]:
     content, offsets = arrays.from_binary(texts)
     owners, starts, ends = _maximal_runs(spans)

@@ -7,13 +7,23 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 
 from shelfloom.llm.arrays import first_of_run, owners_of, run_offsets
 from shelfloom.llm.multikey import as_words, multikey_quicksort
-from shelfloom.llm.suffixes import CHECKSUM, DOC, FAR, NEAR, START, Suffixes, as_strings, lead_size
+from shelfloom.llm.suffixes import (
+    ALONE,
+    CHECKSUM,
+    DOC,
+    FAR,
+    NEAR,
+    START,
+    Suffixes,
+    as_strings,
+    lead_size,
+)
 
 # A lead that the sample holds this often could unbalance a bucket on its own.
 _CROWDED_IN_SAMPLE = 8
@@ -46,24 +56,29 @@ class Splitters:
         filled = np.cumsum(weights[order]) * buckets // (len(keys) + 1)
         return Splitters(crowded, np.unique(keys[order[run_offsets(filled)[1:-1]]]))
 
-    def deal(self, suffixes: Suffixes) -> Iterator[tuple[int, Suffixes]]:
-        """The suffixes in groups, each with the number of its bucket."""
-        leads = suffixes.leads
+    def deal(self, suffixes: Suffixes, width: int) -> Iterator[tuple[int, Suffixes]]:
+        """The suffixes by ranges of ``width`` buckets, each group with its range's first bucket."""
+        leads, is_alone = suffixes.leads, suffixes.origin[:, ALONE] == 1
         is_crowded = self.crowded.searchsorted(leads, "right") > self.crowded.searchsorted(leads)
-        crowded, others = np.flatnonzero(is_crowded), np.flatnonzero(~is_crowded)
-        yield from self._by_bucket(suffixes.take(others), leads[others])
-        for first in range(0, len(crowded), _UNBUNDLED_AT_ONCE):
-            singles = suffixes.take(crowded[first : first + _UNBUNDLED_AT_ONCE]).unbundled()
-            yield from self._by_bucket(singles, _full_keys(singles))
+        ordinary = np.flatnonzero(~is_alone & ~is_crowded)
+        yield from self._by_range(suffixes.take(ordinary), leads[ordinary], width)
+
+        crowded = np.flatnonzero(~is_alone & is_crowded)
+        lots = np.array_split(crowded, len(crowded) // _UNBUNDLED_AT_ONCE + 1)
+        unbundled = (suffixes.take(lot).unbundled() for lot in lots)
+        for singles in chain([suffixes.take(np.flatnonzero(is_alone))], unbundled):
+            yield from self._by_range(singles, _full_keys(singles), width)
 
     def on_boundary(self, bucket: int, suffixes: Suffixes) -> Suffixes:
         """The single windows of a bucket whose equals may lie in the buckets beside it."""
-        singles = suffixes.take(np.flatnonzero(suffixes.origin[:, FAR] == 0))
+        singles = suffixes.take(np.flatnonzero(suffixes.origin[:, ALONE]))
         cut_strings = self.bounds[max(bucket - 1, 0) : bucket + 1].astype(f"S{suffixes.window}")
         return singles.take(np.flatnonzero(np.isin(as_strings(singles.ahead), cut_strings)))
 
-    def _by_bucket(self, suffixes: Suffixes, keys: np.ndarray) -> Iterator[tuple[int, Suffixes]]:
-        buckets = self.bounds.searchsorted(keys, "right")
+    def _by_range(
+        self, suffixes: Suffixes, keys: np.ndarray, width: int
+    ) -> Iterator[tuple[int, Suffixes]]:
+        buckets = self.bounds.searchsorted(keys, "right") // width * width
         # Within a group, the order of the documents makes the origins compress well.
         order = np.lexsort((suffixes.origin[:, DOC], buckets))
         for start, end in pairwise(run_offsets(buckets[order])):

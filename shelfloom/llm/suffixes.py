@@ -19,9 +19,10 @@ from numpy.lib.stride_tricks import sliding_window_view
 from shelfloom.llm.arrays import ranges, run_offsets, scramble
 
 # The columns of ``Suffixes.origin``. A suffix stands for the windows that begin from NEAR to FAR
-# bytes before its START. CHECKSUM tells apart different texts that were given the same id.
-DOC, CHECKSUM, START, NEAR, FAR = range(5)
-_ORIGIN_BYTES = 5 * 8
+# bytes before its START. CHECKSUM tells apart different texts that were given the same id,
+# and ALONE flags a window that has been taken from its anchor.
+DOC, CHECKSUM, START, NEAR, FAR, ALONE = range(6)
+_ORIGIN_BYTES = 6 * 8
 
 _POSITION_BITS = 20
 _WINDOWS_AT_ONCE = 1 << 16
@@ -78,7 +79,7 @@ class Suffixes:
         content[:, : self.window] = windows[rows, self.behind.shape[1] - backs]
         origin = self.origin[rows]
         origin[:, START] -= backs
-        origin[:, [NEAR, FAR]] = 0
+        origin[:, [NEAR, FAR, ALONE]] = 0, 0, 1
         return Suffixes(self.window, content, origin)
 
     def pack(self) -> tuple[bytes, bytes]:
@@ -123,7 +124,8 @@ def anchored_suffixes(
         near, far = anchors - starts[runs[1:] - 1], anchors - starts[runs[:-1]]
 
         texts = np.searchsorted(offsets, first + anchors, side="right") - 1
-        origin = np.column_stack([names[texts], first + anchors - offsets[texts], near, far])
+        in_text = first + anchors - offsets[texts]
+        origin = np.column_stack([names[texts], in_text, near, far, np.zeros_like(far)])
         around = sliding_window_view(np.pad(stretch, (reach, window)), reach + window)[anchors]
         yield Suffixes(window, np.roll(around * _coverage(window, origin), window, axis=1), origin)
 

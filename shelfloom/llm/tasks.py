@@ -11,6 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shelfloom.llm.arrays import run_offsets
@@ -56,14 +57,16 @@ def with_computed(
 ) -> DataFrame:
     """Add the columns of ``schema``, replacing those of the same names. No rows move.
 
-    ``compute`` gets a slice of the inputs as Arrow arrays, and returns an array per new column.
+    ``compute`` gets a slice of the inputs as Arrow arrays, and returns each new column's values.
     """
     ship_library(rows.sparkSession)
     added = StructType.fromDDL(schema)
+    types = to_arrow_schema(added).types
 
     def evaluate(structs: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in slices(map(pa.RecordBatch.from_struct_array, structs)):
-            yield pa.StructArray.from_arrays(compute(*batch.columns), added.names)
+            columns = map(pa.array, compute(*batch.columns), types)
+            yield pa.StructArray.from_arrays(list(columns), added.names)
 
     # Unless told otherwise, the optimizer evaluates a function once more for each filter on it.
     evaluate_once = F.arrow_udf(evaluate, added).asNondeterministic()

@@ -38,16 +38,6 @@ SOFT_TERMS = {
     **dict.fromkeys(("cash", "cheap", "download", "free", "girls", "hot", "win"), 0.3),
 }
 
-_JUDGEMENT = pa.schema(
-    [
-        ("rule", pa.string()),
-        ("verdict", pa.string()),
-        ("strict_hits", pa.int32()),
-        ("soft_hits", pa.int32()),
-        ("soft_weight", pa.float64()),
-        ("terms", pa.list_(pa.string())),
-    ]
-)
 _ADDED = (
     "host string, path string, rule string, verdict string, "
     "strict_hits int, soft_hits int, soft_weight double, terms array<string>"
@@ -96,9 +86,9 @@ def judge_urls(
     host, path = (F.regexp_extract(url, "://([^/?#]*)([^?#]*)", group) for group in (1, 2))
     host = F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
 
-    def compute(urls: pa.Array, hosts: pa.Array, paths: pa.Array) -> list[pa.Array]:
+    def compute(urls: pa.Array, hosts: pa.Array, paths: pa.Array) -> list:
         judged = map(judge.value.judge, decoded(urls), hosts.to_pylist(), paths.to_pylist())
-        return [hosts, paths, *map(pa.array, zip(*judged), _JUDGEMENT.types)]
+        return [hosts, paths, *zip(*judged)]
 
     return with_computed(pages, compute, _ADDED, url.cast("binary"), host, path)
 

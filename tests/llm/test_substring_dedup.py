@@ -11,7 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shelfloom.llm import queries, substring_dedup
+from shelfloom.llm import queries, suffix_array
 from shelfloom.llm.multikey import multikey_quicksort
 from shelfloom.llm.substring_dedup import cut_repeated_passages, drop_repeated_passages
 from shelfloom.llm.suffix_buckets import Splitters
@@ -82,14 +82,20 @@ def test_a_string_in_every_document_is_compared_across_buckets(spark):
     assert_exact(spark, [(doc, "=" * 50) for doc in range(300, 0, -1)])
 
 
+def test_several_hops_to_the_buckets_change_nothing(spark, monkeypatch):
+    monkeypatch.setattr(suffix_array, "FAN_OUT", 4)
+    rows = [(doc, f"{prose(doc, 30)}{'=' * (doc % 70)}{prose(doc % 9, 12)}") for doc in range(200)]
+    assert_exact(spark, rows)
+
+
 def test_a_crowded_lead_is_spread_over_buckets():
     texts = [f"{'-' * 200}{doc}".encode() for doc in range(2000)]
     sample = pa.table({"window": [b"-" * 50] * 200, "doc": range(0, 2000, 10), "start": [1] * 200})
-    splitters = Splitters.from_sample(substring_dedup._sampled_suffixes(sample, 50), 2)
+    splitters = Splitters.from_sample(suffix_array._sampled_suffixes(sample, 50), 2)
     loads = np.zeros(len(splitters.bounds) + 1)
     for doc, text in list(enumerate(texts))[::20]:
         batch = pa.record_batch({"text": [text], "doc": [doc], "checksum": [0]})
-        (parcels,) = substring_dedup._send([batch], SimpleNamespace(value=splitters), 50)
+        (parcels,) = suffix_array._send(SimpleNamespace(value=splitters), 50, 1, [batch])
         for own in parcels.to_pylist():
             loads[own["bucket"]] += len(Suffixes.unpack(50, own["content"], own["origin"]))
     assert loads.max() < loads.sum() / 10
