@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfloom.llm.decontamination import drop_contaminated
-from shelfloom.llm.queries import read_table, segment, toxicity_model
+from shelfloom.llm.queries import read_documents, read_table, segment, toxicity_model
 from shelfloom.llm.simhash import drop_near_duplicates
 from shelfloom.llm.substring_dedup import drop_repeated_passages
 from shelfloom.llm.toxicity import drop_toxic
@@ -63,7 +63,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's ``documents``."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     for _, stage in STAGES:
         docs, earlier = materialize(stage(spark, docs, sf_dir)), docs
         release(earlier)
