@@ -27,7 +27,7 @@ def component_roots(links: DataFrame) -> DataFrame:
     skips to its parent's parent, so long chains halve (after Liu and Tarjan: Simple Concurrent
     Labeling Algorithms for Connected Components, 2019). Passes go on until nothing moves.
     """
-    links = materialize(links.select("node", "parent").distinct().withColumn("moved", F.lit(True)))
+    links = links.withColumn("moved", F.lit(True))
     while not links.where("moved").isEmpty():
         links, earlier = materialize(_contract(links)), links
         release(earlier)

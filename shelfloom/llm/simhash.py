@@ -126,7 +126,9 @@ def spanning_links(fingerprints: DataFrame, radius: int, shard_size: int) -> Dat
     ).repartition("cell", "shard")
     sent = F.broadcast(trees) if fits_broadcast(trees) else trees
     searches = probes.join(sent, ["cell", "shard"]).select("probes", "members", "parents")
-    return map_batches(searches, lambda own: _search(own, radius), "node bigint, parent bigint")
+    links = map_batches(searches, lambda own: _search(own, radius), "node bigint, parent bigint")
+    # A task that is run again may report another forest, so only whole forests may be read.
+    return materialize(links)
 
 
 def _shard_trees(fingerprints: DataFrame, radius: int, shard_size: int) -> DataFrame:

@@ -54,12 +54,16 @@ def repeated_spans(texts: DataFrame, window: int, bucket_bytes: int) -> DataFram
     widths = [1]
     while widths[0] * FAN_OUT < buckets:
         widths.insert(0, widths[0] * FAN_OUT)
-    parcels = map_batches(texts, partial(_send, shared, window, widths[0]), _PARCELS)
+    # What goes into a parcel depends on the order of the input. A task that is run again after
+    # some buckets have already read its parcels must pack the very same ones, hence the sorting.
+    ordered = texts.sortWithinPartitions("doc", "checksum")
+    parcels = map_batches(ordered, partial(_send, shared, window, widths[0]), _PARCELS)
     for wide, narrow in pairwise(widths):
         # The parcels for a range of buckets are shared out among as many tasks as it has buckets.
         tasks = F.least(F.lit(wide), buckets - F.col("bucket"))
         spread = parcels.repartitionById(buckets, F.col("bucket") + F.pmod(F.hash("origin"), tasks))
-        parcels = map_batches(spread, partial(_relay, shared, window, narrow), _PARCELS)
+        ordered = spread.sortWithinPartitions("origin", "settled")
+        parcels = map_batches(ordered, partial(_relay, shared, window, narrow), _PARCELS)
     delivered = parcels.repartitionById(buckets, "bucket")
     with shuffles_freed(spark):
         spans = materialize(map_batches(delivered, partial(_search, shared, window), _SPANS))
