@@ -50,7 +50,11 @@ class TermSpace:
 def telling_terms(
     examples: DataFrame, min_evidence: float, min_share: float, max_terms: int
 ) -> np.ndarray:
-    """The sorted hashes of the terms most clearly tied to label 1, by their G statistic."""
+    """The sorted hashes of the terms most clearly tied to label 1, by their G statistic.
+
+    That must exceed the logarithm of the number of examples, as the Bayesian information criterion
+    asks, by ``min_evidence``. A term of a single example is never taken.
+    """
     size, positives = examples.agg(F.count("label"), F.coalesce(F.sum("label"), F.lit(0))).first()
     counted = map_batches(
         examples.select("text", "label"), _count_by_label, "term bigint, docs double, hits double"
@@ -65,7 +69,7 @@ def telling_terms(
         counted.groupBy("term")
         .agg(F.sum("docs").alias("docs"), F.sum("hits").alias("hits"))
         .where((hits * size > docs * positives) & (hits > min_share * docs))
-        .where(evidence >= min_evidence)
+        .where((docs > 1) & (evidence >= F.log(F.lit(size)) + min_evidence))
         .orderBy(evidence.desc(), "term")
         .limit(max_terms)
     )

@@ -43,14 +43,14 @@ class Voting:
         neighbours: The examples that vote.
         max_examples: The most labelled documents that the model is fitted on.
         max_terms: The largest vocabulary.
-        min_evidence: The G statistic that admits a term; 15 is a chance of about 1 in 10,000.
+        min_evidence: How clearly a term's tie to the label must exceed chance for it to be admitted.
         min_toxic_share: The share of a term's examples that the toxic ones must exceed.
     """
 
     neighbours: int = 9
     max_examples: int = 50_000
     max_terms: int = 4096
-    min_evidence: float = 15.0
+    min_evidence: float = 2.0
     min_toxic_share: float = 0.5
 
 
