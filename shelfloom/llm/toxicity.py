@@ -43,7 +43,7 @@ class Voting:
         neighbours: The examples that vote.
         max_examples: The most labelled documents that the model is fitted on.
         max_terms: The largest vocabulary.
-        min_evidence: How clearly a term's tie to the label must exceed chance for it to be admitted.
+        min_evidence: How clearly a term's tie to the label must exceed chance.
         min_toxic_share: The share of a term's examples that the toxic ones must exceed.
     """
 
