@@ -29,12 +29,13 @@ STRICT_TERMS = (
     "warez", "keygen",
 )
 
-# Words of such sites and of spam that have innocent uses too, by how telling they are.
+# Words of such sites, of spam and of ad tracking that have innocent uses too, by how telling they are.
 SOFT_TERMS = {
     **dict.fromkeys(("adult", "erotic", "escort", "escorts", "nude", "nudes", "sex", "sexy"), 0.7),
     **dict.fromkeys(("bet", "bets", "betting", "gambling", "jackpot", "poker", "slots"), 0.7),
     **dict.fromkeys(("crack", "payday", "pills", "replica", "torrent", "torrents"), 0.7),
     **dict.fromkeys(("bonus", "cams", "dating", "loans", "lottery", "pharmacy", "webcam"), 0.5),
+    **dict.fromkeys(("ads", "adserver", "click", "farm", "spam", "track", "tracker"), 0.5),
     **dict.fromkeys(("cash", "cheap", "download", "free", "girls", "hot", "win"), 0.3),
 }
 
