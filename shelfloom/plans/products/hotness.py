@@ -19,7 +19,7 @@ from shelfloom.operators.quantiles import quartiles
 from shelfloom.operators.summaries import label_counts
 from shelfloom.sources.output import Output, publish
 from shelfloom.sources.tables import Tables, with_catalog
-from shelfloom.workspace import materialize
+from shelfloom.workspace import materialize, run_concurrently
 
 # The hotness labels, and the stocking advice that goes with each.
 HOT, NORMAL, SLOW, DEAD = "热销", "正常", "滞销预警", "呆滞"
@@ -90,8 +90,11 @@ def product_hotness_profile(
     """Profile each product's sales, and label it hot, normal or slow against the others."""
     tables, out = Tables(spark, data_dir), Output(spark, out_dir)
     profiles = profile_products(tables.dated_lines(), tables.catalog())
-    profiles = out.export("product_hotness_profile", profiles)
     per_label = label_counts(profiles, "hotness", "products")
     advice = translate("hotness", STOCKING_ADVICE)
-    out.report("products_per_hotness", per_label.withColumn("advice", advice))
+    run_concurrently(
+        spark,
+        lambda: out.csv("product_hotness_profile", profiles),
+        lambda: out.report("products_per_hotness", per_label.withColumn("advice", advice)),
+    )
     return publish(profiles)
