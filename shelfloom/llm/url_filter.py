@@ -29,7 +29,7 @@ STRICT_TERMS = (
     "warez", "keygen",
 )
 
-# Words of such sites, of spam and of ad tracking that have innocent uses too, by how telling they are.
+# Words of such sites, of spam and of ad tracking that have innocent uses too, with their weights.
 SOFT_TERMS = {
     **dict.fromkeys(("adult", "erotic", "escort", "escorts", "nude", "nudes", "sex", "sexy"), 0.7),
     **dict.fromkeys(("bet", "bets", "betting", "gambling", "jackpot", "poker", "slots"), 0.7),
