@@ -18,6 +18,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # One application has one session, and a class loader per session slows down every task.
     "spark.sql.artifact.isolation.enabled": "false",
+    # A job runs hundreds of small plans, which would push each other's compiled code out.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for each column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
