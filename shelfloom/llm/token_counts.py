@@ -8,6 +8,7 @@ directly, and run the merges only on the distinct rest. Nothing is shuffled.
 
 from __future__ import annotations
 
+from codecs import utf_32_le_decode
 from functools import cached_property
 
 import numpy as np
@@ -26,7 +27,7 @@ from shelfloom.llm.words import code_points
 _NO_NORMALIZING = b"\x1a\x06\x12\x00\x18\x00\x20\x00"
 
 _REMEMBERED_PRE_TOKENS = 400_000
-_LONGEST_REMEMBERED = 32
+_LONGEST_REMEMBERED_BYTES = 128
 
 
 def count_tokens(
@@ -61,7 +62,7 @@ class TokenCounter:
         self._model = model
         self._pre_tokenizer = PreTokenizer(list(text_pieces(processor).values()))
         self._proven = to_binary(*code_points(proven_whole_tokens(model)))
-        self._merged: dict[str, int] = {}
+        self._merged: dict[bytes, int] = {}
 
     def count(self, texts: pa.Array) -> list[np.ndarray]:
         """The tokens of each text, and how many of them are proven whole tokens."""
@@ -72,21 +73,22 @@ class TokenCounter:
         distinct, uses = pre_tokens.dictionary, pre_tokens.indices.to_numpy()
 
         is_whole = pc.is_in(distinct, self._proven).to_numpy(zero_copy_only=False)
-        rest = [token.decode("utf-32-le") for token in distinct.filter(~is_whole).to_pylist()]
+        rest = distinct.filter(~is_whole).to_numpy(zero_copy_only=False).tolist()
         tokens = np.ones(len(distinct), np.int64)
         tokens[~is_whole] = self._merge(rest)
         per_text = np.searchsorted(cuts, offsets)
         return [list_sums(tokens[uses], per_text), list_sums(is_whole[uses], per_text)]
 
-    def _merge(self, pre_tokens: list[str]) -> list[int]:
+    def _merge(self, pre_tokens: list[bytes]) -> list[int]:
+        """The number of tokens that each pre-token, given in UTF-32, merges into."""
         if len(self._merged) > _REMEMBERED_PRE_TOKENS:
             self._merged.clear()
         counts = list(map(self._merged.get, pre_tokens))
         unseen = [place for place, count in enumerate(counts) if count is None]
-        encoded = self._merger.encode([pre_tokens[place] for place in unseen], num_threads=1)
-        for place, ids in zip(unseen, encoded):
+        spelled = [utf_32_le_decode(pre_tokens[place])[0] for place in unseen]
+        for place, ids in zip(unseen, self._merger.encode(spelled, num_threads=1)):
             counts[place] = len(ids)
-            if len(pre_tokens[place]) <= _LONGEST_REMEMBERED:
+            if len(pre_tokens[place]) <= _LONGEST_REMEMBERED_BYTES:
                 self._merged[pre_tokens[place]] = len(ids)
         return counts
 
