@@ -43,14 +43,15 @@ class Voting:
         neighbours: The examples that vote.
         max_examples: The most labelled documents that the model is fitted on.
         max_terms: The largest vocabulary.
-        min_evidence: How clearly a term's tie to the label must exceed chance.
+        min_evidence: How clearly a term's tie to the label must exceed chance. Much less than
+            the default lets in terms that a few toxic examples share by accident.
         min_toxic_share: The share of a term's examples that the toxic ones must exceed.
     """
 
     neighbours: int = 9
     max_examples: int = 50_000
     max_terms: int = 4096
-    min_evidence: float = 2.0
+    min_evidence: float = 6.0
     min_toxic_share: float = 0.5
 
 
