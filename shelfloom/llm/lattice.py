@@ -7,6 +7,7 @@ The forward pass depends on the characters alone, so it runs once per distinct p
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 from itertools import pairwise
@@ -24,6 +25,8 @@ NOTHING, RAW_BYTES = -1, -2
 # How far, as a logarithm, the weight of raw bytes lies below that of the rarest piece.
 _RAW_BYTES_PENALTY = 10.0
 _POINT_BITS = 21
+# Few pre-tokens are longer than this, too few to gain from being advanced side by side.
+_LONGEST_IN_STEP = 1024
 
 
 @dataclass(frozen=True)
@@ -35,6 +38,17 @@ class _Lattice:
     lengths: np.ndarray
     chances: np.ndarray
 
+    def draw(self, nodes: np.ndarray, streams: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """An edge into each node: the first at which the chances passed exceed the place's draw."""
+        draws = (scramble(streams + places.view(np.uint64) * GOLDEN) >> 11) * 2.0**-53
+        edges, undecided = self.first_edges[nodes], np.arange(len(nodes))
+        while len(undecided):
+            draws = draws - self.chances[edges[undecided]]
+            beyond = np.flatnonzero(draws >= 0)
+            undecided, draws = undecided[beyond], draws[beyond]
+            edges[undecided] += 1
+        return edges
+
 
 class PathSampler:
     """A trie of the pieces read backwards, in which a node lists the pieces that end its path."""
@@ -72,9 +86,19 @@ class PathSampler:
         walkers_per_text = np.diff(np.searchsorted(cuts, offsets))
         streams = np.repeat(seeds - offsets[:-1].astype(np.uint64) * GOLDEN, walkers_per_text)
         endings = np.full(len(points), NOTHING, np.int32)
+        is_long = remaining > _LONGEST_IN_STEP
+        for walker in np.flatnonzero(is_long):
+            # A draw depends only on its place, so a long pre-token can draw everywhere at once.
+            back = np.arange(remaining[walker])
+            edges = lattice.draw(nodes[walker] - back, streams[walker], places[walker] - back)
+            visited = _visited(lattice.lengths[edges])
+            endings[places[walker] - visited] = lattice.ids[edges[visited]]
+
+        places, nodes, remaining, streams = (
+            own[~is_long] for own in (places, nodes, remaining, streams)
+        )
         while len(places):
-            draws = (scramble(streams + places.view(np.uint64) * GOLDEN) >> 11) * 2.0**-53
-            edges = _pick(lattice.first_edges[nodes], lattice.chances, draws)
+            edges = lattice.draw(nodes, streams, places)
             endings[places] = lattice.ids[edges]
             steps = lattice.lengths[edges]
             going = np.flatnonzero(remaining > steps)
@@ -95,11 +119,13 @@ class PathSampler:
         sources = np.where(lengths < depths[targets], targets - lengths, -1)
 
         totals = np.zeros(len(points) + 1)
-        for low, high in pairwise(run_offsets(depths[nodes]).tolist()):
+        shallow = np.count_nonzero(depths <= _LONGEST_IN_STEP)
+        for low, high in pairwise(run_offsets(depths[nodes[:shallow]]).tolist()):
             edges = slice(bounds[low], bounds[high])
             log_weights[edges] += totals[sources[edges]]
             firsts = bounds[low:high] - edges.start
             totals[nodes[low:high]] = np.logaddexp.reduceat(log_weights[edges], firsts)
+        _sum_node_by_node(nodes[shallow:], bounds[shallow:], sources, log_weights, totals)
 
         chances = np.exp(log_weights - totals[targets])
         # A node's last edge also takes whatever rounding has left over.
@@ -121,12 +147,32 @@ class PathSampler:
         return reached
 
 
-def _pick(edges: np.ndarray, chances: np.ndarray, draws: np.ndarray) -> np.ndarray:
-    """Advance from each node's first edge until the chances passed exceed the draw."""
-    undecided = np.arange(len(edges))
-    while len(undecided):
-        draws = draws - chances[edges[undecided]]
-        beyond = np.flatnonzero(draws >= 0)
-        undecided, draws = undecided[beyond], draws[beyond]
-        edges[undecided] += 1
-    return edges
+def _sum_node_by_node(
+    nodes: np.ndarray,
+    bounds: np.ndarray,
+    sources: np.ndarray,
+    log_weights: np.ndarray,
+    totals: np.ndarray,
+) -> None:
+    """Carry the forward pass on in place. Single elements are read fastest through the buffers."""
+    source, weight, total = sources.data, log_weights.data, totals.data
+    for node, (first, end) in zip(nodes.data, pairwise(bounds.data)):
+        weight[first] = base = weight[first] + total[source[first]]
+        summed = 1.0
+        for edge in range(first + 1, end):
+            weight[edge] = own = weight[edge] + total[source[edge]]
+            if own > base:
+                base, summed = own, summed * math.exp(base - own) + 1
+            else:
+                summed += math.exp(own - base)
+        total[node] = base + math.log(summed)
+
+
+def _visited(steps: np.ndarray) -> np.ndarray:
+    """The places that a walk from 0 stops at, if each place tells how far to go on."""
+    stops = np.zeros(len(steps), bool)
+    step, stop, place = steps.data, stops.data, 0
+    while place < len(step):
+        stop[place] = True
+        place += step[place]
+    return np.flatnonzero(stops)

@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
-from shelfloom.llm import queries
+from shelfloom.llm import lattice, queries
 from shelfloom.llm.pieces import read_model, text_pieces
 from shelfloom.llm.segmentation import (
     Encoder,
@@ -86,6 +86,16 @@ def test_any_text_survives_the_round_trip(library, encoder, texts):
     assert [library.decode(own) for own in ids.to_pylist()] == texts
 
 
+@pytest.mark.parametrize("longest", [0, 3, 10**6])
+def test_long_pre_tokens_get_the_same_draws_as_short_ones(encoder, monkeypatch, longest):
+    texts = as_bytes(["a" * 2500, f"{prose(1, 40)}{' ' * 1500}{'the' * 700}", "", "梦龘 x"])
+    seeds = np.arange(len(texts), dtype=np.uint64)
+    expected = encoder.encode(texts, seeds)
+    monkeypatch.setattr(lattice, "_LONGEST_IN_STEP", longest)
+    assert encoder.encode(texts, seeds) == expected
+    assert encoder.decoder.decode(expected) == texts
+
+
 def test_paths_are_drawn_with_their_exact_probabilities(library, encoder):
     ids = {piece: number for number, piece in text_pieces(library).items()}
     scores = piece_log_probabilities(library)
