@@ -3,7 +3,8 @@
 1. Each text gets a fingerprint, and equal fingerprints collapse into one.
 2. The bits are cut into two blocks more than the radius, so two linked fingerprints agree on two
    whole blocks. Each pair of blocks with its value is a *cell*, and only cell mates are compared.
-3. A cell is cut into shards of bounded size, and each shard becomes a BK-tree.
+3. A cell is cut into a few shards of bounded size, and each shard becomes a BK-tree. A cell that
+   would need more, as in a large group of near copies, is first divided again by its varying bits.
 4. The trees are broadcast to the shards of their cells, whose members search them. Trees beyond
    the session's broadcast limit reach the same shards through a shuffle instead.
 5. Tasks report a spanning forest of the links they found, from which the components follow.
@@ -11,11 +12,12 @@
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import combinations, islice, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -30,7 +32,10 @@ SHINGLE_WORDS = 3
 RADIUS = 3
 MAX_RADIUS = 14
 SHARD_SIZE = 2048
+# The most trees that a fingerprint searches in one cell.
+MAX_SHARDS = 16
 
+_BITS = np.uint64(1) << np.arange(64, dtype=np.uint64)
 _HASH_SEED = 42
 _SHINGLES_AT_ONCE = 1 << 15
 _PROBES_AT_ONCE = 1 << 15
@@ -133,16 +138,8 @@ def spanning_links(fingerprints: DataFrame, radius: int, shard_size: int) -> Dat
 
 def _shard_trees(fingerprints: DataFrame, radius: int, shard_size: int) -> DataFrame:
     """One row per shard: its ``members`` and, as their ``parents``, their BK-tree."""
-    # Two cells that hash alike are merely searched together.
-    cell_keys = [
-        F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in _masks(radius)
-    ]
-    cells = fingerprints.withColumn("cell", F.explode(F.array(cell_keys)))
-    shards = F.ceil(F.count("*") / shard_size).alias("shards")
-    crowded = materialize(cells.groupBy("cell").agg(shards).where("shards > 1"))
     members = (
-        attach_spread(cells, crowded, "cell", "fingerprint")
-        .fillna({"shards": 1})
+        _cells(fingerprints, radius, shard_size)
         .withColumn("shard", F.pmod(F.xxhash64("fingerprint", "cell"), "shards"))
         .groupBy("cell", "shard", "shards")
         .agg(F.sort_array(F.collect_list("fingerprint")).alias("members"))
@@ -151,10 +148,54 @@ def _shard_trees(fingerprints: DataFrame, radius: int, shard_size: int) -> DataF
     return with_computed(members, _grow, "parents array<bigint>", F.col("members"))
 
 
+def _cells(fingerprints: DataFrame, radius: int, shard_size: int) -> DataFrame:
+    """Each fingerprint with each ``cell`` that it is searched in, and that cell's ``shards``.
+
+    Linked fingerprints share a cell. The bits that vary within an overfull cell are dealt into one
+    block more than the radius, so linked members agree on a block and share a smaller cell again.
+    """
+    placed = _divided(fingerprints.withColumn("cell", F.lit(0)), _literals(_masks(radius)))
+    shards = F.ceil(F.count("*") / shard_size).alias("shards")
+    varying = F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint")).alias("varying")
+    is_overfull = (F.col("shards") > MAX_SHARDS) & (F.bit_count("varying") > radius)
+    blocks = F.when(is_overfull, _dealt_bits(F.col("varying"), radius + 1)).alias("blocks")
+    levels = []
+    while True:
+        crowded = placed.groupBy("cell").agg(shards, varying).where("shards > 1")
+        crowded = materialize(crowded.select("cell", "shards", blocks))
+        sized = attach_spread(placed, crowded, "cell", "fingerprint").fillna({"shards": 1})
+        levels.append(sized.where("blocks IS NULL").drop("blocks"))
+        if crowded.where("blocks IS NOT NULL").isEmpty():
+            return reduce(DataFrame.unionByName, levels)
+        placed = _divided(materialize(sized.where("blocks IS NOT NULL")), F.col("blocks"))
+
+
+def _divided(placed: DataFrame, masks: Column) -> DataFrame:
+    """Put each fingerprint, once per mask, with the cell mates that agree with it in those bits."""
+    masked = placed.select("fingerprint", "cell", F.explode(masks).alias("mask"))
+    # Two cells that hash alike are merely searched together.
+    cell = F.xxhash64("cell", "mask", F.col("fingerprint").bitwiseAND(F.col("mask")))
+    return masked.select("fingerprint", cell.alias("cell"))
+
+
+def _dealt_bits(mask: Column, blocks: int) -> Column:
+    """So many masks, to which the set bits of ``mask`` go in turn."""
+    bits = F.filter(_literals(_BITS.view(np.int64).tolist()), lambda bit: mask.bitwiseAND(bit) != 0)
+
+    def block(number: Column) -> Column:
+        own = F.filter(bits, lambda _, place: place % blocks == number)
+        return F.aggregate(own, F.lit(0).cast("bigint"), lambda held, bit: held.bitwiseOR(bit))
+
+    return F.transform(F.sequence(F.lit(0), F.lit(blocks - 1)), block)
+
+
+def _literals(numbers: list[int]) -> Column:
+    return F.lit(numbers).cast("array<bigint>")
+
+
 def _masks(radius: int) -> list[int]:
     """The bits of each pair of blocks, as signed numbers."""
-    bits = np.uint64(1) << np.arange(64, dtype=np.uint64)
-    blocks = [block.sum() for block in np.array_split(bits, radius + 2)]
+    blocks = [block.sum() for block in np.array_split(_BITS, radius + 2)]
     return [int((one | other).view(np.int64)) for one, other in combinations(blocks, 2)]
 
 

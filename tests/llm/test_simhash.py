@@ -2,13 +2,14 @@ from __future__ import annotations
 
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from itertools import combinations
 
 import numpy as np
 import pytest
 from xxhash import xxh64_intdigest
 
-from shelfloom.llm import queries
+from shelfloom.llm import queries, simhash
 from shelfloom.llm.bk_trees import grow_trees, search_trees
 from shelfloom.llm.components import component_roots
 from shelfloom.llm.simhash import drop_near_duplicates, near_duplicate_groups, spanning_links
@@ -76,6 +77,22 @@ def test_crowded_cells_lose_no_link_with_or_without_broadcast(request, session):
     assert smallest_reachable(prints, links) == linked_by_radius(prints)
 
 
+def test_overfull_cells_are_divided_without_parting_any_linked_pair(spark):
+    chance = random.Random(3)
+    unsteady = [*range(12), *range(52, 64)]
+    near = {sum(1 << bit for bit in chance.sample(unsteady, 4)) for _ in range(600)}
+    prints = np.array(sorted(near), np.uint64).view(np.int64).tolist()
+    table = spark.createDataFrame(zip(prints), "fingerprint bigint").coalesce(2)
+    placed = simhash._cells(table, radius=3, shard_size=6).collect()
+    assert max(Counter(row.cell for row in placed).values()) <= 6 * simhash.MAX_SHARDS
+
+    cells = defaultdict(set)
+    for row in placed:
+        cells[row.fingerprint].add(row.cell)
+    linked = [(a, b) for a, b in combinations(prints, 2) if ((a ^ b) % 2**64).bit_count() <= 3]
+    assert linked and all(cells[a] & cells[b] for a, b in linked)
+
+
 def test_components_of_a_chain_and_a_star(spark):
     chain = random.Random(2).sample(range(-20, 20), 40)
     links = [*zip(chain, chain[1:]), *[(150, leaf) for leaf in range(100, 200) if leaf != 150]]
