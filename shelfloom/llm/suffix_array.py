@@ -7,6 +7,9 @@
 3. Each bucket is sorted by multikey quicksort, which makes equal windows neighbours.
 4. A string that a splitter cuts through is compared across the boundary, by one aggregation.
 
+Every hop keeps a copy of its suffixes on disk. They are therefore divided into as many shares as
+there are hops and searched one share after the other, so the disk holds one copy at any size.
+
 Bytes are compared, never hashes, so the result is exact and does not depend on the sample.
 """
 
@@ -14,8 +17,9 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import partial
-from itertools import chain, pairwise
+from dataclasses import dataclass
+from functools import partial, reduce
+from itertools import chain, count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -41,23 +45,43 @@ _SPANS = "doc bigint, checksum bigint, start bigint, end bigint, cut_string bina
 _PARCELS = "bucket int, content binary, origin binary, settled binary"
 
 
+@dataclass(frozen=True)
+class _Share:
+    """The suffixes that are searched in one pass: share ``number`` of as many as ``hops``."""
+
+    window: int
+    number: int = 0
+    hops: int = 1
+
+
 def repeated_spans(texts: DataFrame, window: int, bucket_bytes: int) -> DataFrame:
     """Spans from ``start`` to ``end`` that together cover exactly the repeated windows.
 
     ``texts`` has the bytes ``text``, and ``doc`` and ``checksum``, by which spans name their text.
     """
-    spark = texts.sparkSession
-    splitters = _sample_splitters(texts, window, bucket_bytes)
-    if splitters is None:
-        return spark.createDataFrame([], _SPANS)
+    sample, buckets = _sample(texts, window, bucket_bytes)
+    if sample is None:
+        return texts.sparkSession.createDataFrame([], _SPANS)
+    hops = next(hops for hops in count(1) if FAN_OUT**hops >= buckets)
+    found = []
+    for number in range(hops):
+        own = sample.share(number, hops)
+        splitters = Splitters.from_sample(own, math.ceil(buckets * len(own) / len(sample)))
+        found.append(_search_share(texts, _Share(window, number, hops), splitters))
+    return reduce(DataFrame.unionByName, found)
+
+
+def _search_share(texts: DataFrame, share: _Share, splitters: Splitters) -> DataFrame:
+    """The repeated spans among one share of the suffixes. Its shuffle files are freed on return."""
+    spark, window = texts.sparkSession, share.window
     shared, buckets = spark.sparkContext.broadcast(splitters), len(splitters.bounds) + 1
-    widths = [1]
-    while widths[0] * FAN_OUT < buckets:
-        widths.insert(0, widths[0] * FAN_OUT)
+    # Equal fan-outs make the parcels of all hops as large as they can be.
+    fan_out = math.ceil(buckets ** (1 / share.hops))
+    widths = [fan_out**hop for hop in reversed(range(share.hops))]
     # What goes into a parcel depends on the order of the input. A task that is run again after
     # some buckets have already read its parcels must pack the very same ones, hence the sorting.
     ordered = texts.sortWithinPartitions("doc", "checksum")
-    parcels = map_batches(ordered, partial(_send, shared, window, widths[0]), _PARCELS)
+    parcels = map_batches(ordered, partial(_send, shared, share, widths[0]), _PARCELS)
     for wide, narrow in pairwise(widths):
         # The parcels for a range of buckets are shared out among as many tasks as it has buckets.
         tasks = F.least(F.lit(wide), buckets - F.col("bucket"))
@@ -75,13 +99,13 @@ def repeated_spans(texts: DataFrame, window: int, bucket_bytes: int) -> DataFram
     return spans.where(F.col("cut_string").isNull()).unionByName(beaten.drop("earliest"))
 
 
-def _sample_splitters(texts: DataFrame, window: int, bucket_bytes: int) -> Splitters | None:
-    """Splitters from windows taken at even steps; None if no text is as long as a window."""
+def _sample(texts: DataFrame, window: int, bucket_bytes: int) -> tuple[Suffixes | None, int]:
+    """Windows taken at even steps, or None if no text holds one, and the buckets needed."""
     windows = F.length("text").cast("bigint") - window + 1
     texts = texts.where(windows > 0)
     (total,) = texts.agg(F.sum(windows)).first()
     if total is None:
-        return None
+        return None, 0
     cores = texts.sparkSession.sparkContext.defaultParallelism
     buckets = max(math.ceil(total / bucket_bytes), cores)
     step = F.lit(math.ceil(total / min(buckets * _SAMPLE_PER_BUCKET, MAX_SAMPLE))).cast("bigint")
@@ -92,7 +116,7 @@ def _sample_splitters(texts: DataFrame, window: int, bucket_bytes: int) -> Split
         .select(F.substring("text", F.col("start").cast("int"), window), "doc", "start")
         .toArrow()
     )
-    return Splitters.from_sample(_sampled_suffixes(sample, window), buckets)
+    return _sampled_suffixes(sample, window), buckets
 
 
 def _sampled_suffixes(sample: pa.Table, window: int) -> Suffixes:
@@ -120,8 +144,9 @@ def _of_parcels(batches: Batches, window: int, settled: list[bytes]) -> Iterator
             yield Suffixes.unpack(window, parcel["content"], parcel["origin"])
 
 
-def _send(splitters: Broadcast[Splitters], window: int, width: int, texts: Batches) -> Batches:
-    return _parcels(_of_texts(texts, window), [], splitters.value, width)
+def _send(splitters: Broadcast[Splitters], share: _Share, width: int, texts: Batches) -> Batches:
+    lots = (lot.share(share.number, share.hops) for lot in _of_texts(texts, share.window))
+    return _parcels(filter(len, lots), [], splitters.value, width)
 
 
 def _relay(splitters: Broadcast[Splitters], window: int, width: int, parcels: Batches) -> Batches:
@@ -138,8 +163,8 @@ def _parcels(
         distinct, copies = sort_and_collapse(suffixes)
         parcels = [(bucket, *own.pack()) for bucket, own in splitters.deal(distinct, width)]
         spans = merge_spans(np.concatenate([copies, _take_spans(settled)]))
-        shares = [share.tobytes() for share in np.array_split(spans, len(parcels))]
-        columns = map(pa.array, [*zip(*parcels), shares], types)
+        riders = [own.tobytes() for own in np.array_split(spans, len(parcels))]
+        columns = map(pa.array, [*zip(*parcels), riders], types)
         yield pa.record_batch(list(columns), ["bucket", "content", "origin", "settled"])
 
 

@@ -17,6 +17,7 @@ import zstandard
 from numpy.lib.stride_tricks import sliding_window_view
 
 from shelfloom.llm.arrays import ranges, run_offsets, scramble
+from shelfloom.llm.multikey import as_words
 
 # The columns of ``Suffixes.origin``. A suffix stands for the windows that begin from NEAR to FAR
 # bytes before its START. CHECKSUM tells apart different texts that were given the same id,
@@ -70,6 +71,11 @@ class Suffixes:
     def take(self, rows: np.ndarray) -> Suffixes:
         return Suffixes(self.window, self.content.take(rows, 0), self.origin.take(rows, 0))
 
+    def share(self, number: int, shares: int) -> Suffixes:
+        """One of so many shares, by a hash of the lead. Equal windows fall into the same share."""
+        words = as_words(self.content[:, : lead_size(self.window)])
+        return self.take(np.flatnonzero(scramble(words.sum(axis=1)) % shares == number))
+
     def unbundled(self) -> Suffixes:
         """Every window as a suffix of its own, which begins where the window does."""
         counts = self.origin[:, FAR] - self.origin[:, NEAR] + 1

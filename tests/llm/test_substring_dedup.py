@@ -88,14 +88,29 @@ def test_several_hops_to_the_buckets_change_nothing(spark, monkeypatch):
     assert_exact(spark, rows)
 
 
+def test_shares_without_any_suffix_change_nothing(spark, monkeypatch):
+    monkeypatch.setattr(suffix_array, "FAN_OUT", 2)
+    assert_exact(spark, [(doc, "=" * 50) for doc in range(8)], bucket_bytes=1)
+
+
+def test_shares_divide_the_suffixes_evenly_by_their_leads():
+    batch = pa.record_batch({"text": [prose(1, 9000).encode() * 2], "doc": [1], "checksum": [0]})
+    suffixes = Suffixes.joined(suffix_array._of_texts([batch], 50))
+    shares = [suffixes.share(number, 3) for number in range(3)]
+    assert sum(map(len, shares)) == len(suffixes)
+    assert max(map(len, shares)) < 0.4 * len(suffixes)
+    assert sum(len(set(own.leads)) for own in shares) == len(set(suffixes.leads))
+
+
 def test_a_crowded_lead_is_spread_over_buckets():
     texts = [f"{'-' * 200}{doc}".encode() for doc in range(2000)]
     sample = pa.table({"window": [b"-" * 50] * 200, "doc": range(0, 2000, 10), "start": [1] * 200})
     splitters = Splitters.from_sample(suffix_array._sampled_suffixes(sample, 50), 2)
     loads = np.zeros(len(splitters.bounds) + 1)
+    shared, share = SimpleNamespace(value=splitters), suffix_array._Share(window=50)
     for doc, text in list(enumerate(texts))[::20]:
         batch = pa.record_batch({"text": [text], "doc": [doc], "checksum": [0]})
-        (parcels,) = suffix_array._send(SimpleNamespace(value=splitters), 50, 1, [batch])
+        (parcels,) = suffix_array._send(shared, share, 1, [batch])
         for own in parcels.to_pylist():
             loads[own["bucket"]] += len(Suffixes.unpack(50, own["content"], own["origin"]))
     assert loads.max() < loads.sum() / 10
