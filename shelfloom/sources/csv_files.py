@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 BYTE_ORDER_MARK = "\ufeff"
 
@@ -14,6 +15,9 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
 }
+_CELL = '(?:(?:"[^"]*+")++|[^",]*+)'
+# A line of white space alone does not count, since only the line-wise reader would skip it.
+_WHOLE_RECORD = rf"\A(?![\x00- ]++\z){_CELL}(?:,{_CELL})*+\z"
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -33,5 +37,10 @@ def read_export(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def read_sheet(spark: SparkSession, path: str) -> DataFrame:
-    """Read a sheet saved as CSV by another program, with every column as text."""
-    return spark.read.options(**_DIALECT, multiLine=True).csv(path)
+    """Read a sheet saved as CSV by another program, with every column as text.
+
+    A first scan tells whether every line is a whole record. If so, a large file is read by many
+    tasks. Line breaks within cells, or stray quotes, make one task read each file from its top.
+    """
+    is_splittable = spark.read.text(path).where(~F.col("value").rlike(_WHOLE_RECORD)).isEmpty()
+    return spark.read.options(**_DIALECT, multiLine=not is_splittable).csv(path)

@@ -94,11 +94,13 @@ class Tables:
 
 
 def _number_in_file_order(found: DataFrame) -> DataFrame:
-    """Put ``row_no`` in front: files count in name order, and one task reads each from its top."""
+    """Put ``row_no`` in front: files count in name order, and a file's splits from its top."""
     placed = found.select(
         F.lit(None).cast("bigint").alias(ROW_NO),
         "*",
         F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_split"),
         F.monotonically_increasing_id().alias("_line"),
     )
-    return with_position(placed, ["_file", "_line"], ROW_NO).drop("_file", "_line")
+    order = ["_file", "_split", "_line"]
+    return with_position(placed, order, ROW_NO).drop(*order)

@@ -10,7 +10,7 @@ import pytest
 
 from shelfloom import jobs
 from shelfloom.sources import schemas
-from shelfloom.sources.csv_files import read_export, write_csv
+from shelfloom.sources.csv_files import read_export, read_sheet, write_csv
 from shelfloom.sources.tables import Tables
 from shelfloom.workspace import materialize, shared_folder
 from tests.comparing import assert_same_rows, rows_by
@@ -59,6 +59,20 @@ def test_csv_sheets_are_numbered_in_file_order(spark, tmp_path):
     assert {key: row.list_price for key, row in products.items()} == {"X1": 5, "X2": 7}
 
 
+@pytest.mark.parametrize(("last", "is_split"), [("a,b", True), ("a\nb", False)])
+def test_a_csv_file_is_split_unless_a_cell_holds_a_line_break(spark, tmp_path, last, is_split):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    names = [*(f'面膜 "{number}"' for number in range(300)), last]
+    quoted = (name.replace('"', '""') for name in names)
+    lines = ['"编号",名称,小类,大类,单价', *(f'X1,"{name}",,"",5' for name in quoted)]
+    path = tmp_path / "product_catalog.csv"
+    path.write_text("\r\n".join(lines), "utf-8-sig")
+    assert (read_sheet(session, str(path)).rdd.getNumPartitions() > 1) == is_split
+    raw = Tables(session, str(tmp_path)).raw(schemas.PRODUCT_CATALOG)
+    assert sorted(raw.select("row_no", "product_name").collect()) == list(enumerate(names, 1))
+
+
 def test_typed_columns_of_csv_sheets_are_read_like_other_cells(spark, tmp_path):
     rows = ["日期,编号,标题,价格,销量,评论,店名", '2025/11/3 9:05,L1,面膜,5,"1,200.0",,甲店']
     (tmp_path / "listing_snapshots.csv").write_text("\n".join(rows), "utf-8")
