@@ -15,7 +15,7 @@ from shelfloom.plans.preparation.cleaning import LINE_VALUES, valid_lines
 from shelfloom.sources import schemas, typed
 from shelfloom.sources.output import publish
 from shelfloom.sources.tables import Tables, newest_counts
-from shelfloom.streaming.upsert_table import UpsertTable, key_bucket
+from shelfloom.streaming.upsert_table import UpsertTable
 from shelfloom.workspace import materialize, release
 
 DEALER = "customer_id"
@@ -41,11 +41,9 @@ class DealerLedger:
         week = F.floor(F.unix_date("order_date") / 7)
         self.lines = UpsertTable(spark, f"{folder}/counted_lines", LINE_VALUES, LINES_SCHEMA, week)
         self.orders = UpsertTable(
-            spark, f"{folder}/counted_orders", DEALER_ORDER, ORDERS_SCHEMA, key_bucket("order_id")
-        )
-        self.totals = UpsertTable(
-            spark, f"{folder}/dealer_totals", [DEALER], TOTALS_SCHEMA, key_bucket(DEALER)
+            spark, f"{folder}/counted_orders", DEALER_ORDER, ORDERS_SCHEMA, "order_id"
         )
+        self.totals = UpsertTable(spark, f"{folder}/dealer_totals", [DEALER], TOTALS_SCHEMA, DEALER)
 
     def apply(self, raw_lines: DataFrame) -> None:
         """Merge one load of raw wholesale lines."""
@@ -83,8 +81,8 @@ class StockLedger:
     """Each product's newest warehouse count."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        schema, part = schemas.STOCK_COUNTS.ddl, key_bucket("product_id")
-        self.stock = UpsertTable(spark, f"{folder}/current_stock", ["product_id"], schema, part)
+        schema, key = schemas.STOCK_COUNTS.ddl, "product_id"
+        self.stock = UpsertTable(spark, f"{folder}/current_stock", [key], schema, part=key)
 
     def apply(self, raw_counts: DataFrame) -> None:
         """Merge one load of raw counts. An older count never replaces a newer one."""

@@ -12,7 +12,7 @@ from shelfloom.sources.output import Output, figures_of, publish
 from shelfloom.sources.schemas import ROW_NO
 from shelfloom.sources.tables import Tables
 from shelfloom.streaming.runner import FILES_PER_BATCH, catch_up, read_arrivals
-from shelfloom.streaming.upsert_table import UpsertTable, key_bucket
+from shelfloom.streaming.upsert_table import UpsertTable
 from shelfloom.workspace import materialize, release
 
 ORDERS_SCHEMA = """
@@ -67,10 +67,10 @@ def stream_order_ingest(
     The stream keeps no state. A row that is delivered again is recognised in a stored table of row
     numbers, of which a batch reads only the stretches that it touches.
     """
-    out, by_order = Output(spark, out_dir), key_bucket("order_id")
+    out = Output(spark, out_dir)
     stretch = F.pmod(F.floor(F.col(ROW_NO) / _STRETCH_ROWS), F.lit(_STRETCHES))
     seen = UpsertTable(spark, out.path("seen_rows"), [ROW_NO], "row_no bigint", stretch)
-    table = UpsertTable(spark, out.path("orders"), ["order_id"], ORDERS_SCHEMA, by_order)
+    table = UpsertTable(spark, out.path("orders"), ["order_id"], ORDERS_SCHEMA, "order_id")
 
     def store(batch: DataFrame, version: int) -> None:
         arrived = materialize(clip_amounts(batch).select(ORDER_COLUMNS).dropDuplicates([ROW_NO]))

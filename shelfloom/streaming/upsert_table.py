@@ -17,15 +17,11 @@ from shelfloom.workspace import materialize, release
 
 MAX_VERSIONS_TO_READ = 50
 KEY_BUCKETS = 16
+KEY_BUCKETS_SETTING = "spark.shelfloom.keyBuckets"
 
 _VERSION, _SNAPSHOT, _PART = "version", "snapshot", "part"
 
 
-def key_bucket(*keys: str) -> Column:
-    """A partitioning by a hash of key columns."""
-    return F.pmod(F.xxhash64(*keys), F.lit(KEY_BUCKETS))
-
-
 class UpsertTable:
     """A keyed table stored as numbered folders, each holding only the rows that changed.
 
@@ -37,6 +33,9 @@ class UpsertTable:
     keys, and must stay the same for the table's life. A lookup reads only the parts that it asks
     about. When many versions have piled up in a part that is written to, they are merged into a
     snapshot of that part, and its older files are never read again.
+
+    The name of a key as ``part`` stands for buckets by its hash. A new table takes their number
+    from the session's ``KEY_BUCKETS_SETTING`` and keeps it, whatever later sessions say.
     """
 
     def __init__(
@@ -45,10 +44,14 @@ class UpsertTable:
         folder: str,
         keys: Sequence[str],
         schema: str,
-        part: Column | None = None,
+        part: Column | str | None = None,
     ) -> None:
         self.spark, self.folder, self.keys = spark, folder, list(keys)
         self.schema = StructType.fromDDL(schema)
+        self._layout = StoragePath(spark, f"{folder}/_layout.json")
+        self._buckets = self._bucket_count()
+        if isinstance(part, str):
+            part = F.pmod(F.xxhash64(part), F.lit(self._buckets))
         self._part = F.lit(0) if part is None else part
 
     def next_version(self) -> int:
@@ -59,6 +62,8 @@ class UpsertTable:
 
         Writing the latest version again replaces it, so a batch that comes twice counts once.
         """
+        if self.next_version() == 0:
+            self._layout.write_json({"key_buckets": self._buckets})
         path = self._write(rows, _VERSION, version)
         if version > MAX_VERSIONS_TO_READ and version - 1 not in self._complete(_SNAPSHOT):
             touched = {_number(own) for own in StoragePath(self.spark, f"{path}/*=*").matches()}
@@ -93,6 +98,11 @@ class UpsertTable:
         same_key = [F.col(key).eqNullSafe(F.col("_wanted")[key]) for key in matching.columns]
         return self._scan(self._folders(parts, before).values()).join(wanted, same_key, "left_semi")
 
+    def _bucket_count(self) -> int:
+        if self.next_version() == 0:
+            return int(self.spark.conf.get(KEY_BUCKETS_SETTING, str(KEY_BUCKETS)))
+        return self._layout.read_json()["key_buckets"] if self._layout.exists() else KEY_BUCKETS
+
     def _scan(self, folders: Collection[list[str]]) -> DataFrame:
         versioned = StructType(list(self.schema)).add(_VERSION, "long")
         stored = self.spark.read.schema(versioned).parquet(*chain(*folders))

@@ -177,3 +177,15 @@ def test_only_the_parts_that_are_written_to_are_merged(spark, tmp_path, monkeypa
         table.upsert(spark.range(keys).selectExpr("id", f"{version} AS written_in"), version)
     assert dict(table.read().collect()) == {0: 3, 1: 2}
     assert [part.name for part in tmp_path.glob("snapshot-*/part=*")] == ["part=0"]
+
+
+def test_a_table_keeps_the_buckets_that_it_was_first_written_with(spark, tmp_path):
+    first = spark.newSession()
+    first.conf.set(upsert_table.KEY_BUCKETS_SETTING, "23")
+    UpsertTable(first, str(tmp_path), ["id"], "id bigint", "id").upsert(first.range(500), 0)
+    assert len(list(tmp_path.glob("version-0/part=*"))) == 23
+
+    reopened = UpsertTable(spark, str(tmp_path), ["id"], "id bigint", "id")
+    found = reopened.read(matching=spark.range(3))
+    assert sorted(found.collect()) == [(0,), (1,), (2,)]
+    assert len(found.inputFiles()) <= 3
