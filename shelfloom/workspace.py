@@ -8,7 +8,7 @@ import threading
 import uuid
 import weakref
 import zipfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
@@ -53,9 +53,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage, and it gives the optimizer a measured size, so a later join broadcasts
     the table only if it really is small. The scratch table goes away with the application.
     """
+    return materialize_parts([rows])
+
+
+def materialize_parts(parts: Iterable[DataFrame]) -> DataFrame:
+    """:func:`materialize` for the union of one or more parts with the same columns.
+
+    A part is stored before the next is asked for, so only one at a time holds its resources, and
+    the plan of the result is one scan however many there are.
+    """
+    parts = iter(parts)
+    rows = next(parts)
     spark = rows.sparkSession
     path = fresh_folder(spark, "scratch")
     rows.write.parquet(path)
+    for part in parts:
+        part.write.parquet(path, mode="append")
     stored = spark.read.schema(rows.schema).parquet(path)
     _SCRATCH_FOLDERS[stored] = StoragePath(spark, path)
     _SCRATCH_FOLDERS[stored].discard_on_exit()
