@@ -16,19 +16,26 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfloom.llm.arrays import offsets_of, owners_of, ranges, run_offsets, to_lists
-from shelfloom.llm.tasks import bounded_blocks, decoded, unused_name, utf8, with_computed
+from shelfloom.llm.tasks import (
+    bounded_blocks,
+    decoded,
+    lent_to_executors,
+    unused_name,
+    utf8,
+    with_computed,
+)
 from shelfloom.llm.words import Words
-from shelfloom.workspace import materialize
+from shelfloom.workspace import materialize, materialize_parts, release
 
 # Sketch values beyond the one that guarantees a collision; they weed out chance candidates.
 _SPARE_HASHES = 2
@@ -76,10 +83,16 @@ def find_benchmark_items(
     and an empty table gives no rows.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    found = (_with_matches(texts, index, "text", "matches") for index in _indexes(items, search))
+
+    def found_by_block() -> Iterator[DataFrame]:
+        for index in _indexes(items, search):
+            with lent_to_executors(docs.sparkSession, index) as shared:
+                searched = _with_matches(texts, shared, "text", "matches")
+                yield searched.select("id", F.inline("matches"))
+
     return (
-        reduce(DataFrame.union, found)
-        .select(F.col("id").alias(id_col), F.inline("matches"))
+        materialize_parts(found_by_block())
+        .withColumnRenamed("id", id_col)
         .withColumn("containment", F.col("shared_shingles") / F.col("item_shingles"))
     )
 
@@ -91,9 +104,16 @@ def drop_contaminated(
     text_col: str = "text",
 ) -> DataFrame:
     """The rows, unchanged, in which :func:`find_benchmark_items` finds nothing."""
-    matches = unused_name(docs, "matches")
-    for block, index in enumerate(_indexes(items, search)):
-        searched = _with_matches(materialize(docs) if block else docs, index, text_col, matches)
+    matches, shared, stored = unused_name(docs, "matches"), None, []
+    for index in _indexes(items, search):
+        if shared is not None:
+            # With the survivors of a block stored, its index and its input are needed no more.
+            docs = materialize(docs)
+            shared.destroy()
+            release(*stored)
+            stored = [docs]
+        shared = docs.sparkSession.sparkContext.broadcast(index)
+        searched = _with_matches(docs, shared, text_col, matches)
         docs = searched.where(F.size(matches) == 0).drop(matches)
     return docs
 
@@ -104,8 +124,9 @@ def _indexes(items: DataFrame, search: ContainmentSearch) -> Iterator[ItemIndex]
         yield ItemIndex(block["item_id"].combine_chunks(), decoded(block["text"]), search)
 
 
-def _with_matches(docs: DataFrame, index: ItemIndex, text_col: str, name: str) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(index)
+def _with_matches(
+    docs: DataFrame, shared: Broadcast[ItemIndex], text_col: str, name: str
+) -> DataFrame:
     schema = f"{name} array<struct<{', '.join(f'{field}: bigint' for field in _MATCH_FIELDS)}>>"
     return with_computed(
         docs, lambda texts: [shared.value.matches(Words(decoded(texts)))], schema, utf8(text_col)

@@ -2,13 +2,14 @@
 
 The vectors stay where they are: each task indexes its own in blocks (see ``collision_index``) and
 answers a broadcast block of queries. What a query has found in one block sets its radius in the
-next. Only each task's best per query are shuffled, and merged in two steps.
+next. Only each task's best per query are shuffled, and merged in two steps. The answers to one block
+of queries are stored, and its broadcast is freed, before the next block is fetched.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,8 @@ from pyspark.sql import functions as F
 
 from shelfloom.llm.arrays import Leaders, from_lists, ranges
 from shelfloom.llm.collision_index import CollisionIndex, Hashing
-from shelfloom.llm.tasks import Batches, bounded_blocks, map_batches
+from shelfloom.llm.tasks import Batches, bounded_blocks, lent_to_executors, map_batches
+from shelfloom.workspace import materialize_parts, shuffles_freed
 
 # The components of all query vectors in one broadcast block: 32 MB.
 QUERY_BLOCK_VALUES = 1 << 22
@@ -56,20 +58,26 @@ def nearest_neighbours(
         table.select(*columns).toDF("id", "vector").dropna() for table in (vectors, queries)
     )
     queries = queries.groupBy("id").agg(F.max("vector").alias("vector"))
+    blocks = bounded_blocks(queries, F.size("vector"), block_values)
+    with shuffles_freed(vectors.sparkSession):
+        found = materialize_parts(_answers(blocks, vectors, k, hashing))
+    return found.select("query_id", "rank", F.col("id").alias(id_col), "score")
 
-    found = []
-    for block in bounded_blocks(queries, F.size("vector"), block_values):
-        batches = block.combine_chunks().to_batches()
-        lots = [lot for batch in batches for lot in _usable(batch, _QUERIES_AT_ONCE)]
-        search = partial(_search, vectors.sparkSession.sparkContext.broadcast(lots), k, hashing)
-        found.append(map_batches(vectors, search, "query_id bigint, id bigint, score double"))
 
+def _answers(
+    blocks: Iterator[pa.Table], vectors: DataFrame, k: int, hashing: Hashing
+) -> Iterator[DataFrame]:
+    """The ranked neighbours for each block of queries, readable until the next is asked for."""
     # A query has k rows from every task, which at first are spread over several groups.
-    salt = F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS))
-    contenders = _best(reduce(DataFrame.union, found).withColumn("salt", salt), k, "salt")
-    return _best(contenders.repartition("query_id"), k).select(
-        "query_id", "rank", F.col("id").alias(id_col), "score"
-    )
+    salt = F.pmod(F.xxhash64("id"), F.lit(_MERGE_GROUPS))
+    for block in blocks:
+        batches = block.combine_chunks().to_batches()
+        lots = [lot for batch in batches for lot in _usable(batch, _QUERIES_AT_ONCE)]
+        with lent_to_executors(vectors.sparkSession, lots) as shared:
+            search = partial(_search, shared, k, hashing)
+            found = map_batches(vectors, search, "query_id bigint, id bigint, score double")
+            contenders = _best(found.withColumn("salt", salt), k, "salt").drop("salt")
+            yield _best(contenders.repartition("query_id"), k)
 
 
 def _best(found: DataFrame, k: int, *within: str) -> DataFrame:

@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shelfloom.llm.arrays import run_offsets
-from shelfloom.workspace import ship_library
+from shelfloom.operators.ordering import with_running_totals
+from shelfloom.workspace import materialize, release, ship_library
 
 SLICE_SIZE = 1 << 20
 
@@ -88,11 +90,30 @@ def unused_name(rows: DataFrame, name: str) -> str:
 
 
 def bounded_blocks(rows: DataFrame, weight: Column, limit: int) -> Iterator[pa.Table]:
-    """Fetch a set of search queries in blocks of about ``limit`` weight at most, one at a time.
+    """Fetch a set of search queries in blocks, one at a time. An empty set is one empty block.
 
-    There is always a first block, even if it is empty.
+    Blocks are cut along the running total of the weights, in which a row counts 1 at least. So no
+    block, less its heaviest row, weighs more than ``limit``, however uneven or repeated the rows.
     """
+    weight = F.greatest(weight.cast("bigint"), F.lit(1))
     (total,) = rows.agg(F.sum(weight)).first()
-    count = max(math.ceil((total or 0) / limit), 1)
-    for block in range(count):
-        yield rows.where(F.pmod(F.xxhash64(*rows.columns), F.lit(count)) == block).toArrow()
+    if (total or 0) <= limit:
+        yield rows.toArrow()
+        return
+    end = unused_name(rows, "end")
+    placed = materialize(with_running_totals(rows, [], [F.xxhash64(*rows.columns)], {end: weight}))
+    for start in range(0, total, limit):
+        # The table is stored in this order, so Parquet's statistics skip the other blocks' rows.
+        if block := placed.where(F.col(end).between(start + 1, start + limit)).drop(end).toArrow():
+            yield block
+    release(placed)
+
+
+@contextmanager
+def lent_to_executors(spark: SparkSession, value: object) -> Iterator[Broadcast]:
+    """Broadcast a value, and free it everywhere afterwards. Store what depends on it meanwhile."""
+    shared = spark.sparkContext.broadcast(value)
+    try:
+        yield shared
+    finally:
+        shared.destroy()

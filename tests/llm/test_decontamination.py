@@ -8,6 +8,7 @@ import pytest
 
 from shelfloom.llm import queries
 from shelfloom.llm.decontamination import ContainmentSearch, drop_contaminated, find_benchmark_items
+from shelfloom.workspace import materialize
 from tests.llm.corpus import documents, prose, table_rows
 
 
@@ -70,6 +71,14 @@ def test_dropping_keeps_clean_rows_as_they_are(spark):
     assert sorted(kept.collect()) == [(*row, "matches") for row in rows[6:]]
 
 
+def test_dropping_in_many_blocks_leaves_a_stored_input_readable(spark):
+    items = [(item, prose(item, 20)) for item in range(4)]
+    docs = materialize(documents(spark, [*items, (9, prose(9, 20))]))
+    kept = drop_contaminated(docs, benchmark(spark, items), ContainmentSearch(block_bytes=100))
+    assert [row.doc_id for row in kept.collect()] == [9]
+    assert docs.count() == 5
+
+
 def test_empty_tables(spark):
     rows = [(1, prose(1, 9))]
     assert find_benchmark_items(documents(spark, []), benchmark(spark, rows)).isEmpty()
