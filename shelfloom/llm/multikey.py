@@ -12,14 +12,15 @@ def as_words(strings: np.ndarray) -> np.ndarray:
     count, width = strings.shape
     padded = np.zeros((count, -(-width // 8) * 8), np.uint8)
     padded[:, :width] = strings
-    return padded.view(">u8").astype(np.uint64)
+    return padded.view("<u8").byteswap(inplace=True)
 
 
-def multikey_quicksort(keys: np.ndarray) -> np.ndarray:
+def multikey_quicksort(keys: np.ndarray, runs: np.ndarray | None = None) -> np.ndarray:
     """The order that sorts the rows of ``keys`` lexicographically; equal rows keep their order.
 
     A partition is split three ways on one column, and only its equal part moves on to the next
     column. A prefix that rows share is thus read once, and the rest of a unique row never.
+    Given the offsets of non-empty ``runs`` of rows, each run is sorted on its own.
     """
     count, width = keys.shape
     order = np.arange(count)
@@ -30,7 +31,8 @@ def multikey_quicksort(keys: np.ndarray) -> np.ndarray:
     # The rows of all open partitions, one partition after the other, and their current keys.
     rows, current = np.arange(count), keys[:, 0].copy()
     # For each open partition: where it goes in the result, its size and its current column.
-    places, sizes, columns = np.array([0]), np.array([count]), np.array([0])
+    runs = np.array([0, count]) if runs is None else runs
+    places, sizes, columns = runs[:-1], np.diff(runs), np.zeros(len(runs) - 1, np.int64)
 
     while len(rows):
         offsets = offsets_of(sizes)

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfloom.llm import arrays, suffix_buckets
-from shelfloom.llm.suffix_buckets import Splitters, merge_spans, sort_and_collapse
+from shelfloom.llm.suffix_buckets import Splitters, collapse, merge_spans, sort_and_collapse
 from shelfloom.llm.suffixes import START, Suffixes, anchored_suffixes
 from shelfloom.llm.tasks import Batches, map_batches
 from shelfloom.workspace import materialize, shuffles_freed
@@ -159,8 +159,7 @@ def _parcels(
 ) -> Batches:
     """Parcels of suffixes for ranges of buckets. Spans that are settled ride along with them."""
     types = [pa.int32(), pa.binary(), pa.binary(), pa.binary()]
-    for suffixes in _gathered(lots):
-        distinct, copies = sort_and_collapse(suffixes)
+    for distinct, copies in map(collapse, _gathered(lots)):
         parcels = [(bucket, *own.pack()) for bucket, own in splitters.deal(distinct, width)]
         spans = merge_spans(np.concatenate([copies, _take_spans(settled)]))
         riders = [own.tobytes() for own in np.array_split(spans, len(parcels))]
@@ -169,14 +168,16 @@ def _parcels(
 
 
 def _gathered(lots: Iterator[Suffixes]) -> Iterator[Suffixes]:
-    pending, size = [], 0
-    for suffixes in lots:
-        pending.append(suffixes)
-        if (size := size + len(suffixes)) >= _SUFFIXES_AT_ONCE:
-            gathered, pending, size = Suffixes.joined(pending), [], 0
-            yield gathered
-    if pending:
-        yield Suffixes.joined(pending)
+    """Larger lots. None is kept here, so its memory is free as soon as its reader is done."""
+
+    def filled_up(lot: Suffixes | None) -> Iterator[Suffixes]:
+        size = 0
+        while lot is not None:
+            yield lot
+            size += len(lot)
+            lot = next(lots, None) if size < _SUFFIXES_AT_ONCE else None
+
+    return (Suffixes.joined(filled_up(first)) for first in lots)
 
 
 def _take_spans(settled: list[bytes]) -> np.ndarray:

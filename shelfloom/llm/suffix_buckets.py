@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from itertools import chain, pairwise
 
 import numpy as np
+import pandas as pd
 
 from shelfloom.llm.arrays import first_of_run, owners_of, run_offsets
 from shelfloom.llm.multikey import as_words, multikey_quicksort
@@ -59,15 +60,15 @@ class Splitters:
     def deal(self, suffixes: Suffixes, width: int) -> Iterator[tuple[int, Suffixes]]:
         """The suffixes by ranges of ``width`` buckets, each group with its range's first bucket."""
         leads, is_alone = suffixes.leads, suffixes.origin[:, ALONE] == 1
-        is_crowded = self.crowded.searchsorted(leads, "right") > self.crowded.searchsorted(leads)
+        is_crowded = _places(self.crowded, leads, "right") > _places(self.crowded, leads, "left")
         ordinary = np.flatnonzero(~is_alone & ~is_crowded)
-        yield from self._by_range(suffixes.take(ordinary), leads[ordinary], width)
+        yield from self._by_range(suffixes, ordinary, leads[ordinary], width)
 
         crowded = np.flatnonzero(~is_alone & is_crowded)
         lots = np.array_split(crowded, len(crowded) // _UNBUNDLED_AT_ONCE + 1)
         unbundled = (suffixes.take(lot).unbundled() for lot in lots)
         for singles in chain([suffixes.take(np.flatnonzero(is_alone))], unbundled):
-            yield from self._by_range(singles, _full_keys(singles), width)
+            yield from self._by_range(singles, np.arange(len(singles)), _full_keys(singles), width)
 
     def on_boundary(self, bucket: int, suffixes: Suffixes) -> Suffixes:
         """The single windows of a bucket whose equals may lie in the buckets beside it."""
@@ -76,24 +77,33 @@ class Splitters:
         return singles.take(np.flatnonzero(np.isin(as_strings(singles.ahead), cut_strings)))
 
     def _by_range(
-        self, suffixes: Suffixes, keys: np.ndarray, width: int
+        self, suffixes: Suffixes, rows: np.ndarray, keys: np.ndarray, width: int
     ) -> Iterator[tuple[int, Suffixes]]:
-        buckets = self.bounds.searchsorted(keys, "right") // width * width
+        buckets = _places(self.bounds, keys, "right") // width * width
         # Within a group, the order of the documents makes the origins compress well.
-        order = np.lexsort((suffixes.origin[:, DOC], buckets))
+        order = np.lexsort((suffixes.origin[rows, DOC], buckets))
         for start, end in pairwise(run_offsets(buckets[order])):
-            yield int(buckets[order[start]]), suffixes.take(order[start:end])
+            yield int(buckets[order[start]]), suffixes.take(rows[order[start:end]])
 
 
 def sort_and_collapse(suffixes: Suffixes) -> tuple[Suffixes, np.ndarray]:
     """Sort the suffixes, and take out as spans those that an earlier document has just the same."""
-    reaches = suffixes.origin[:, [NEAR, FAR]].astype(np.uint16, order="C").view(np.uint8)
-    keys = as_words(np.hstack([suffixes.content, reaches]))
-    order = multikey_quicksort(keys)
-    is_later = _has_earlier(suffixes.origin[order, DOC], run_offsets(keys.take(order, 0)))
+    order, is_later = _order_and_copies(suffixes)
     return suffixes.take(order[~is_later]), covered_spans(suffixes.take(order[is_later]))
 
 
+def collapse(suffixes: Suffixes) -> tuple[Suffixes, np.ndarray]:
+    """Like :func:`sort_and_collapse`, but the suffixes that remain keep their order.
+
+    Most suffixes are alone with their lead, and so are nobody's copy and need not be compared.
+    """
+    twins = np.flatnonzero(pd.Index(suffixes.lead_hashes).duplicated(keep=False))
+    order, is_later = _order_and_copies(suffixes.take(twins))
+    copies = twins[order[is_later]]
+    remaining = np.delete(np.arange(len(suffixes)), copies)
+    return suffixes.take(remaining), covered_spans(suffixes.take(copies))
+
+
 def repeated_windows(ordered: Suffixes) -> np.ndarray:
     """The spans of the windows in sorted suffixes that an earlier document holds too.
 
@@ -112,10 +122,10 @@ def repeated_windows(ordered: Suffixes) -> np.ndarray:
         runs = np.cumsum(common < ordered.window - back)[rows]
         contested = _spans_documents(origin[rows, DOC], run_offsets(runs))
         rows, runs = rows[contested], runs[contested]
-        keys = np.column_stack([runs.astype(np.uint64), as_words(behind[rows, reach - back :])])
-        order = multikey_quicksort(keys)
+        keys = as_words(behind[rows, reach - back :])
+        order = multikey_quicksort(keys, run_offsets(runs))
         rows = rows[order]
-        later = origin[rows[_has_earlier(origin[rows, DOC], run_offsets(keys[order]))]]
+        later = origin[rows[_has_earlier(origin[rows, DOC], run_offsets(runs, keys[order]))]]
         spans.append(_spans(later, back, ordered.window - back))
     return np.concatenate(spans)
 
@@ -137,6 +147,23 @@ def merge_spans(spans: np.ndarray) -> np.ndarray:
     return np.column_stack([spans[opens[:-1], :-1], (reached - shifts)[opens[1:]]])
 
 
+def _order_and_copies(suffixes: Suffixes) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted order, and in it whether an earlier document has the very same suffix."""
+    reaches = suffixes.origin[:, [NEAR, FAR]].astype(np.uint16, order="C").view(np.uint8)
+    keys = as_words(np.hstack([suffixes.content, reaches]))
+    order = multikey_quicksort(keys)
+    return order, _has_earlier(suffixes.origin[order, DOC], run_offsets(keys.take(order, 0)))
+
+
+def _places(ordered: np.ndarray, keys: np.ndarray, side: str) -> np.ndarray:
+    """Binary search among strings. Their first word, compared as a number, mostly decides it."""
+    known, sought = (own.astype("S8").view(">u8").astype(np.uint64) for own in (ordered, keys))
+    places = known.searchsorted(sought)
+    tied = np.flatnonzero(np.append(known, np.uint64(0))[places] == sought)
+    places[tied] = ordered.searchsorted(keys[tied], side)
+    return places
+
+
 def _spans(origin: np.ndarray, behind: np.ndarray | int, ahead: np.ndarray | int) -> np.ndarray:
     starts = origin[:, START]
     return np.column_stack([origin[:, DOC], origin[:, CHECKSUM], starts - behind, starts + ahead])

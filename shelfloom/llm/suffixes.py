@@ -68,13 +68,19 @@ class Suffixes:
     def leads(self) -> np.ndarray:
         return as_strings(self.content[:, : lead_size(self.window)])
 
+    @property
+    def lead_hashes(self) -> np.ndarray:
+        words = as_words(self.content[:, : lead_size(self.window)])
+        return scramble(scramble(words[:, 0]) + words[:, -1])
+
     def take(self, rows: np.ndarray) -> Suffixes:
         return Suffixes(self.window, self.content.take(rows, 0), self.origin.take(rows, 0))
 
     def share(self, number: int, shares: int) -> Suffixes:
         """One of so many shares, by a hash of the lead. Equal windows fall into the same share."""
-        words = as_words(self.content[:, : lead_size(self.window)])
-        return self.take(np.flatnonzero(scramble(words.sum(axis=1)) % shares == number))
+        if shares == 1:
+            return self
+        return self.take(np.flatnonzero(self.lead_hashes % shares == number))
 
     def unbundled(self) -> Suffixes:
         """Every window as a suffix of its own, which begins where the window does."""
@@ -89,15 +95,21 @@ class Suffixes:
         return Suffixes(self.window, content, origin)
 
     def pack(self) -> tuple[bytes, bytes]:
-        """The content without its padding, and the origin split into byte planes, compressed."""
+        """The content without its padding, and the origin's non-zero byte planes, compressed."""
         covered = np.hstack([self.behind, self.ahead])[_coverage(self.window, self.origin)]
-        planes = self.origin.view(np.uint8).T
-        return zstandard.compress(covered.data, 3), zstandard.compress(planes.tobytes(), 1)
+        used = np.array([np.bitwise_or.reduce(own) for own in self.origin.T]).view(np.uint8) > 0
+        # One plane always goes along, since its length tells the number of rows.
+        used[0] = True
+        planes = used.tobytes() + self.origin.view(np.uint8).T[used].tobytes()
+        return zstandard.compress(covered.data, 3), zstandard.compress(planes, 1)
 
     @staticmethod
     def unpack(window: int, content: bytes, origin: bytes) -> Suffixes:
-        planes = np.frombuffer(zstandard.decompress(origin), np.uint8).reshape(_ORIGIN_BYTES, -1)
-        origin = planes.T.copy().view(np.int64)
+        packed = np.frombuffer(zstandard.decompress(origin), np.uint8)
+        used = np.flatnonzero(packed[:_ORIGIN_BYTES])
+        planes = packed[_ORIGIN_BYTES:].reshape(len(used), -1)
+        origin = np.zeros((planes.shape[1], _ORIGIN_BYTES // 8), np.int64)
+        origin.view(np.uint8).T[used] = planes
         coverage = _coverage(window, origin)
         around = np.zeros(coverage.shape, np.uint8)
         around[coverage] = np.frombuffer(zstandard.decompress(content), np.uint8)

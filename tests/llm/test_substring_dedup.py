@@ -11,7 +11,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shelfloom.llm import queries, suffix_array
+from shelfloom.llm import queries, suffix_array, suffix_buckets
+from shelfloom.llm.arrays import run_offsets
 from shelfloom.llm.multikey import multikey_quicksort
 from shelfloom.llm.substring_dedup import cut_repeated_passages, drop_repeated_passages
 from shelfloom.llm.suffix_buckets import Splitters
@@ -54,6 +55,48 @@ def test_multikey_quicksort_is_a_stable_sort(rows):
     assert order.tolist() == sorted(range(len(rows)), key=rows.__getitem__)
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.tuples(*[st.integers(0, 3)] * 3), max_size=200))
+def test_multikey_quicksort_sorts_each_run_on_its_own(rows):
+    rows.sort(key=lambda row: row[0])
+    keys = np.array(rows, np.uint64).reshape(-1, 3)
+    order = multikey_quicksort(keys[:, 1:], run_offsets(keys[:, 0]))
+    assert order.tolist() == sorted(range(len(rows)), key=rows.__getitem__)
+
+
+STRINGS = st.lists(
+    st.lists(st.sampled_from([b"\0", b"a", b"\xff", b"aaaaaaa"]), max_size=3).map(b"".join)
+)
+
+
+@settings(deadline=None, database=None)
+@given(STRINGS, STRINGS, st.sampled_from(["left", "right"]))
+def test_searching_by_first_words_equals_searching_by_whole_strings(bounds, keys, side):
+    bounds, keys = np.sort(np.array(bounds, "S24")), np.array(keys, "S16")
+    expected = bounds.searchsorted(keys, side)
+    assert suffix_buckets._places(bounds, keys, side).tolist() == expected.tolist()
+
+
+def test_copies_are_found_alike_with_and_without_sorting_everything():
+    texts = [f"{prose(doc, 40)} {prose(doc % 3, 40)}".encode() for doc in range(30)]
+    batch = pa.record_batch({"text": texts, "doc": range(30, 0, -1), "checksum": [0] * 30})
+    suffixes = Suffixes.joined(suffix_array._of_texts([batch], 50))
+    remaining, copies = suffix_buckets.collapse(suffixes)
+    ordered, expected = suffix_buckets.sort_and_collapse(suffixes)
+    assert len(copies) and sorted(copies.tolist()) == sorted(expected.tolist())
+    assert sorted(remaining.origin.tolist()) == sorted(ordered.origin.tolist())
+
+
+@pytest.mark.parametrize("doc", [0, -1, 2**62])
+@pytest.mark.parametrize("text", [b"\0" * 50, prose(1, 90).encode()], ids=["zeros", "prose"])
+def test_packing_loses_nothing(doc, text):
+    batch = pa.record_batch({"text": [text], "doc": [doc], "checksum": [0]})
+    suffixes = Suffixes.joined(suffix_array._of_texts([batch], 50))
+    unpacked = Suffixes.unpack(50, *suffixes.pack())
+    assert np.array_equal(unpacked.content, suffixes.content)
+    assert np.array_equal(unpacked.origin, suffixes.origin)
+
+
 def test_odd_rows_equal_brute_force(scattered):
     passage, long_text = prose(1, 60), prose(2, 30_000)
     exact = "0123456789" * 5
