@@ -4,6 +4,9 @@ Each hash function is one projection, kept as a sorted array. A vector *collides
 lies in a window around the query's own projection. Widening the windows with the search radius
 stands in for rehashing with wider buckets, and only vectors that collide often enough are verified.
 
+A window's members are the difference of two stored bitsets, and collisions are added up on those
+bitsets, so one machine word counts for 64 vectors at once.
+
 Inner products become distances on the unit sphere: vectors are scaled by the longest and filled up
 to length 1 in an extra coordinate, in which queries are 0 (Neyshabur and Srebro, 2015).
 """
@@ -11,18 +14,20 @@ to length 1 in an extra coordinate, in which queries are 0 (Neyshabur and Srebro
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 from dataclasses import dataclass
+from itertools import zip_longest
 
 import numpy as np
 
 from shelfloom.llm.arrays import Leaders
 
-MAX_VECTORS = 2**16 - 1
-
 # A window reaches this many standard deviations of the projection of a vector at the radius.
 _HALF_WIDTH = 1.5
 _LEAST_RADIUS = 1e-3
-_COUNTERS_AT_ONCE = 1 << 18
+# Each sorted array is cut into so many steps, and windows are widened to whole steps.
+_STEPS = 254
+_COUNTERS_AT_ONCE = 1 << 19
 _VERIFIED_AT_ONCE = 1 << 17
 
 
@@ -49,7 +54,7 @@ class Hashing:
     def threshold(self) -> int:
         chance = math.erf(_HALF_WIDTH / math.sqrt(2))
         spread = math.sqrt(self.projections * chance * (1 - chance))
-        return math.floor(self.projections * chance - self.margin * spread)
+        return max(math.floor(self.projections * chance - self.margin * spread), 0)
 
     def directions(self, dimension: int) -> np.ndarray:
         """Random rotations side by side, scaled so that a unit vector projects with variance 1."""
@@ -60,7 +65,7 @@ class Hashing:
 
 
 class CollisionIndex:
-    """The sorted projections of a block of at most ``MAX_VECTORS`` non-zero vectors."""
+    """The sorted projections of a block of non-zero vectors, at 40 bytes per projected value."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, hashing: Hashing) -> None:
         self._ids, self._vectors, self._hashing = ids, vectors, hashing
@@ -71,7 +76,8 @@ class CollisionIndex:
         projected = self._directions @ np.column_stack([vectors / self._longest, filling]).T
         order = np.argsort(projected, axis=1)
         self._sorted = np.take_along_axis(projected, order, axis=1)
-        self._ranks = np.argsort(order, axis=1).astype(np.uint16)
+        self._step = math.ceil(len(ids) / _STEPS)
+        self._before = [_prefix_bitsets(own, self._step) for own in order]
 
     def search(self, ids: np.ndarray, queries: np.ndarray, leaders: Leaders) -> int:
         """Offer each query's neighbours to its leaders, and tell how many vectors were verified.
@@ -88,21 +94,21 @@ class CollisionIndex:
 
         asking = np.arange(len(ids))
         radii = np.nan_to_num(needed_radii(asking), posinf=self._first_radius())
-        verified = np.zeros((len(ids), len(self._ids)), bool)
+        verified = np.zeros((len(ids), math.ceil(len(self._ids) / 64)), np.uint64)
         while len(asking):
-            firsts, sizes = self._windows(centres[:, asking], radii)
+            firsts, ends = self._windows(centres[:, asking], radii)
             for start in range(0, len(asking), lot):
                 own = slice(start, start + lot)
-                frequent = self._collisions(firsts[:, own], sizes[:, own]) > self._hashing.threshold
-                rows, members = np.nonzero(frequent & ~verified[asking[own]])
+                frequent = self._frequent(firsts[:, own], ends[:, own])
+                rows, members = _set_bits(frequent & ~verified[asking[own]])
                 verified[asking[own]] |= frequent
                 self._verify(ids, queries, asking[own][rows], members, leaders)
             needed = needed_radii(asking)
-            goes_on = (radii < needed) & (sizes < len(self._ids)).any(axis=0)
+            goes_on = (radii < needed) & (ends - firsts < len(self._ids)).any(axis=0)
             has_few = np.isfinite(leaders.scores[asking, 0]) & np.isinf(needed)
             growth = np.where(has_few, self._hashing.fine_growth, self._hashing.growth)
             asking, radii = asking[goes_on], np.minimum(radii * growth, needed)[goes_on]
-        return int(np.count_nonzero(verified))
+        return int(np.bitwise_count(verified).sum())
 
     def _first_radius(self) -> float:
         """The radius at which a typical window holds half an array, too few for far ones."""
@@ -110,20 +116,17 @@ class CollisionIndex:
         return max(np.median(upper - lower) / math.sqrt(2) / _HALF_WIDTH, _LEAST_RADIUS)
 
     def _windows(self, centres: np.ndarray, radii: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The first rank and the size of each query's window in each sorted array."""
+        """The first rank and the end of each query's window in each sorted array."""
         reaches = np.array([-_HALF_WIDTH, _HALF_WIDTH])[:, None] * radii
         bounds = [own.searchsorted(centre + reaches) for own, centre in zip(self._sorted, centres)]
-        firsts, ends = np.array(bounds, np.uint16).swapaxes(0, 1)
-        return firsts, ends - firsts
-
-    def _collisions(self, firsts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        """For each query and vector, the number of the query's windows that hold the vector."""
-        shape = firsts.shape[1], len(self._ids)
-        counts = np.zeros(shape, np.min_scalar_type(self._hashing.projections))
-        # A rank before the window wraps around, so one comparison tests both ends.
-        for ranks, first, size in zip(self._ranks, firsts[:, :, None], sizes[:, :, None]):
-            counts += (ranks - first < size).view(np.uint8)
-        return counts
+        firsts, ends = np.array(bounds).swapaxes(0, 1)
+        return firsts, ends
+
+    def _frequent(self, firsts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """For each query, a bitset of the vectors whose collisions exceed the threshold."""
+        steps = zip(self._before, firsts // self._step, -(-ends // self._step))
+        windows = (before.take(end, 0) ^ before.take(first, 0) for before, first, end in steps)
+        return set_more_often_than(self._hashing.threshold, windows)
 
     def _verify(
         self,
@@ -142,6 +145,41 @@ class CollisionIndex:
         leaders.offer(asking, self._ids[members], scores)
 
 
+def set_more_often_than(threshold: int, bitsets: Iterable[np.ndarray]) -> np.ndarray:
+    """The bits that are set in more than ``threshold`` of the bitsets, of which there are some.
+
+    Carry-save adders yield the binary digits of all counts, lowest first, and each digit is
+    compared with the threshold's as it appears.
+    """
+    above = nothing = np.uint64(0)
+    while bitsets:
+        addends, carries = iter(bitsets), []
+        digit = next(addends)
+        for one, other in zip_longest(addends, addends, fillvalue=nothing):
+            odd = one ^ other
+            carries.append(one & other | odd & digit)
+            digit = digit ^ odd
+        above = digit & above if threshold % 2 else digit | above
+        bitsets, threshold = carries, threshold // 2
+    return np.zeros_like(above) if threshold else above
+
+
+def _prefix_bitsets(order: np.ndarray, step: int) -> np.ndarray:
+    """For each whole number of steps along a sorted array, a bitset of the vectors passed."""
+    bitsets = np.zeros((math.ceil(len(order) / step) + 1, math.ceil(len(order) / 64)), np.uint64)
+    places = (np.arange(len(order)) // step + 1) * bitsets.shape[1] + order // 64
+    np.add.at(bitsets.ravel(), places, np.uint64(1) << (order % 64).astype(np.uint64))
+    return np.bitwise_or.accumulate(bitsets)
+
+
+def _set_bits(bitsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The row and the number of each set bit."""
+    rows, words = np.nonzero(bitsets)
+    bits = np.unpackbits(bitsets[rows, words].view(np.uint8), bitorder="little")
+    found, places = np.divmod(np.flatnonzero(bits.view(bool)), 64)
+    return rows[found], words[found] * 64 + places
+
+
 def _lengths(vectors: np.ndarray) -> np.ndarray:
     largest = np.abs(vectors).max(axis=1)
     return largest * np.linalg.norm(vectors / largest[:, None], axis=1)

@@ -7,7 +7,7 @@ import pytest
 
 from shelfloom.llm import queries
 from shelfloom.llm.arrays import Leaders
-from shelfloom.llm.collision_index import CollisionIndex, Hashing
+from shelfloom.llm.collision_index import CollisionIndex, Hashing, set_more_often_than
 from shelfloom.llm.neighbours import nearest_neighbours
 from tests.llm.corpus import table_rows
 
@@ -59,6 +59,15 @@ def test_the_index_verifies_only_a_fraction_of_the_vectors():
     assert verified < 0.2 * 100 * 8000
 
 
+@pytest.mark.parametrize("count", [1, 2, 3, 8, 37, 128])
+def test_counting_on_bitsets_equals_plain_counting(count):
+    bits = np.random.default_rng(count).random((count, 256)) < np.linspace(0, 1, 256)
+    bitsets = np.packbits(bits, axis=1).view(np.uint64)
+    for threshold in range(2 * count + 2):
+        found = np.unpackbits(set_more_often_than(threshold, iter(bitsets)).view(np.uint8))
+        assert np.array_equal(found, bits.sum(axis=0) > threshold)
+
+
 def test_ties_among_many_copies_go_to_the_smaller_ids(spark):
     table = embeddings(spark, [(own, [0.1, 0.7, 0.3]) for own in range(90, -1, -1)])
     found = nearest_neighbours(table.where("vec_id = 2"), table, 4).collect()
