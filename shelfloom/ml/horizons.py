@@ -55,12 +55,12 @@ def forecast_horizon(examples: DataFrame, horizon: int, out: Output, **budget: i
     """Train and save one horizon's model, and forecast every day with it.
 
     With nothing to learn from, the forecast is the mean of the last seven selling days carried on.
+    The examples are read several times, so they should be stored ones.
     """
     task = horizon_task(horizon)
     is_testable = (F.col("is_test") == 1) & F.col(task.target).isNotNull()
     usable = examples.where(F.col(f"learnable_{horizon}") | is_testable)
-    training = train(task, usable, out, **budget)
-    release(training.examples)
+    training = train(task, usable, out, stored=True, **budget)
     if training.profile["rows"] > training.profile["test_rows"]:
         forecasts = training.models.score(examples, "forecast_qty")
     else:
