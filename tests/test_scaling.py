@@ -1,9 +1,13 @@
 """Jobs store, shuffle and hold no more than they need to. All rows are made up for the tests."""
 
+import re
+
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from shelfloom import jobs
+from shelfloom.ml.quantities import quantity_examples
+from shelfloom.sources.tables import Tables
 from tests.sheets import line, write_sheets
 
 
@@ -45,3 +49,15 @@ def test_all_horizons_share_one_stored_table_of_examples(spark, sales_dir, writt
     forecasts = jobs.product_horizon_forecast(spark, sales_dir, forest_trees=1, forest_depth=1)
     assert forecasts.count() == 2 * 20 * 3
     assert sum("lag_30" in rows.columns for rows in written) == 1
+
+
+def plan_of(rows):
+    """The physical plan of rows that were not run yet, without column numbers."""
+    return re.sub(r"#\d+L?", "", rows._jdf.queryExecution().executedPlan().toString())
+
+
+def test_a_large_catalog_is_not_copied_for_every_salt(scattered, sales_dir):
+    tables = Tables(scattered, sales_dir)
+    examples = quantity_examples(tables.dated_lines(), tables.catalog())
+    assert "keys=[product_id, _salt]" not in plan_of(examples)
+    assert dict(examples.groupBy("category").count().collect()) == {"C0": 325, "未知": 325}
