@@ -7,6 +7,8 @@ from pyspark.sql import DataFrameWriter
 
 from shelfloom import jobs
 from shelfloom.ml.quantities import quantity_examples
+from shelfloom.operators import partitioning
+from shelfloom.plans.products.daily import sales_by_product_day
 from shelfloom.sources.tables import Tables
 from tests.sheets import line, write_sheets
 
@@ -61,3 +63,20 @@ def test_a_large_catalog_is_not_copied_for_every_salt(scattered, sales_dir):
     examples = quantity_examples(tables.dated_lines(), tables.catalog())
     assert "keys=[product_id, _salt]" not in plan_of(examples)
     assert dict(examples.groupBy("category").count().collect()) == {"C0": 325, "未知": 325}
+
+
+def test_daily_sales_and_their_distinct_counts_take_one_shuffle(spark, sales_dir):
+    days = sales_by_product_day(Tables(spark, sales_dir).dated_lines())
+    assert plan_of(days).count("Exchange") == 1 and "Expand" not in plan_of(days)
+    assert days.groupBy("customers", "orders").count().collect() == [(6, 10, 40)]
+
+
+def test_tasks_grow_with_the_input(spark, monkeypatch):
+    monkeypatch.setattr(partitioning, "BYTES_PER_TASK", 8000)
+    spread = [partitioning.spread_by(spark.range(size), ["id"]) for size in (3000, 30_000)]
+    assert [rows.rdd.getNumPartitions() for rows in spread] == [3, 30]
+
+
+def test_input_of_unknown_size_gets_the_sessions_partitions(scattered):
+    rows = scattered.createDataFrame(scattered.sparkContext.parallelize([(1,), (2,)], 1), "id int")
+    assert partitioning.spread_by(rows, ["id"]).rdd.getNumPartitions() == 4
