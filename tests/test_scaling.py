@@ -80,3 +80,19 @@ def test_tasks_grow_with_the_input(spark, monkeypatch):
 def test_input_of_unknown_size_gets_the_sessions_partitions(scattered):
     rows = scattered.createDataFrame(scattered.sparkContext.parallelize([(1,), (2,)], 1), "id int")
     assert partitioning.spread_by(rows, ["id"]).rdd.getNumPartitions() == 4
+
+
+@pytest.fixture
+def small_tasks(monkeypatch):
+    """Treat a few kilobytes of input as work for several tasks."""
+    monkeypatch.setattr(partitioning, "BYTES_PER_TASK", 4000)
+
+
+def assert_repeats_are_found_after_the_shuffle(plan):
+    assert re.search(r"Exchange hashpartitioning\(order_id, order_date, .*REPARTITION_BY_NUM", plan)
+    assert not re.search(r"hashpartitioning\(order_id, order_date, .*ENSURE_REQUIREMENTS", plan)
+
+
+def test_cleaning_holds_no_whole_input_split(spark, sales_dir, written, small_tasks):
+    assert jobs.clean_channel_lines(spark, sales_dir).count() == 600
+    assert_repeats_are_found_after_the_shuffle(plan_of(written[0]))
