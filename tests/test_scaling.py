@@ -8,8 +8,10 @@ from pyspark.sql import DataFrameWriter
 from shelfloom import jobs
 from shelfloom.ml.quantities import quantity_examples
 from shelfloom.operators import partitioning
+from shelfloom.plans.preparation import cleaning, features
 from shelfloom.plans.products.daily import sales_by_product_day
 from shelfloom.sources.tables import Tables
+from tests.comparing import assert_same_rows
 from tests.sheets import line, write_sheets
 
 
@@ -96,3 +98,19 @@ def assert_repeats_are_found_after_the_shuffle(plan):
 def test_cleaning_holds_no_whole_input_split(spark, sales_dir, written, small_tasks):
     assert jobs.clean_channel_lines(spark, sales_dir).count() == 600
     assert_repeats_are_found_after_the_shuffle(plan_of(written[0]))
+
+
+def test_line_features_store_the_lines_once(spark, sales_dir, written):
+    enriched = jobs.channel_line_features(spark, sales_dir)
+    assert enriched.groupBy("order_amount").count().collect() == [(30.0, 600)]
+    assert sum("order_amount" in rows.columns for rows in written) == 2
+
+
+@pytest.mark.parametrize("max_lines", [2, features.MAX_ORDER_LINES_PER_TASK])
+def test_order_totals_are_the_same_with_and_without_large_orders(scattered, awkward_dir, max_lines):
+    tables = Tables(scattered, awkward_dir)
+    lines, products = tables.dated_lines(), cleaning.cleaned_products(tables.catalog())
+    assert_same_rows(
+        features.enrich_lines(features.totalled_lines(lines, max_lines), products),
+        features.enrich_lines(cleaning.cleaned_lines(lines), products),
+    )
