@@ -114,3 +114,9 @@ def test_order_totals_are_the_same_with_and_without_large_orders(scattered, awkw
         features.enrich_lines(features.totalled_lines(lines, max_lines), products),
         features.enrich_lines(cleaning.cleaned_lines(lines), products),
     )
+
+
+def test_preparation_shuffles_no_enriched_line(spark, sales_dir, written):
+    assert jobs.prepare_datasets(spark, sales_dir).first().channel_rows == 600
+    (export,) = [rows for rows in written if "price_gap" in rows.columns]
+    assert plan_of(export).count("Join") == 1
