@@ -8,6 +8,7 @@ from pyspark.sql import DataFrameWriter
 from shelfloom import jobs
 from shelfloom.ml.quantities import quantity_examples
 from shelfloom.operators import partitioning
+from shelfloom.operators.summaries import distinct_per_key
 from shelfloom.plans.preparation import cleaning, features
 from shelfloom.plans.products.daily import sales_by_product_day
 from shelfloom.sources.tables import Tables
@@ -120,3 +121,20 @@ def test_preparation_shuffles_no_enriched_line(spark, sales_dir, written):
     assert jobs.prepare_datasets(spark, sales_dir).first().channel_rows == 600
     (export,) = [rows for rows in written if "price_gap" in rows.columns]
     assert plan_of(export).count("Join") == 1
+
+
+def assert_reach_is_counted_after_the_shuffle(written):
+    plan = plan_of(next(rows for rows in written if "provinces" in rows.columns))
+    assert "Expand" not in plan and "REPARTITION_BY_NUM" in plan
+
+
+def test_distinct_values_are_counted_per_column_without_nulls(scattered):
+    cells = [("a", "x", "x"), ("a", "x", "y"), ("a", None, "y"), ("b", None, None), (None, "x", "")]
+    rows = scattered.createDataFrame(cells, "key string, one string, two string")
+    counts = distinct_per_key(rows, "key", ones="one", twos="two")
+    assert set(counts.collect()) == {("a", 1, 2), ("b", 0, 0), (None, 1, 1)}
+
+
+def test_hotness_training_holds_no_whole_input_split(spark, sales_dir, written):
+    assert jobs.hotness_model_train(spark, sales_dir).count() == 2
+    assert_reach_is_counted_after_the_shuffle(written)
