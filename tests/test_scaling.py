@@ -138,3 +138,8 @@ def test_distinct_values_are_counted_per_column_without_nulls(scattered):
 def test_hotness_training_holds_no_whole_input_split(spark, sales_dir, written):
     assert jobs.hotness_model_train(spark, sales_dir).count() == 2
     assert_reach_is_counted_after_the_shuffle(written)
+
+
+def test_hotness_scoring_holds_no_whole_input_split(spark, sales_dir, written, tmp_path):
+    jobs.inventory_hotness_scoring(spark, sales_dir, model_dir=str(tmp_path))
+    assert_reach_is_counted_after_the_shuffle(written)
