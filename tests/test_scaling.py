@@ -143,3 +143,9 @@ def test_hotness_training_holds_no_whole_input_split(spark, sales_dir, written):
 def test_hotness_scoring_holds_no_whole_input_split(spark, sales_dir, written, tmp_path):
     jobs.inventory_hotness_scoring(spark, sales_dir, model_dir=str(tmp_path))
     assert_reach_is_counted_after_the_shuffle(written)
+
+
+def test_product_profiles_hold_no_whole_input_split(spark, sales_dir, written):
+    profiles = jobs.product_hotness_profile(spark, sales_dir)
+    assert profiles.select("orders", "provinces", "customers").collect() == [(200, 5, 6)] * 2
+    assert_reach_is_counted_after_the_shuffle(written)
