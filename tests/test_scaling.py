@@ -2,10 +2,12 @@
 
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from shelfloom import jobs
+from shelfloom.ml.neural import blocks_of_epoch, shuffled_blocks
 from shelfloom.ml.quantities import quantity_examples
 from shelfloom.operators import partitioning
 from shelfloom.operators.summaries import distinct_per_key
@@ -149,3 +151,13 @@ def test_product_profiles_hold_no_whole_input_split(spark, sales_dir, written):
     profiles = jobs.product_hotness_profile(spark, sales_dir)
     assert profiles.select("orders", "provinces", "customers").collect() == [(200, 5, 6)] * 2
     assert_reach_is_counted_after_the_shuffle(written)
+
+
+@pytest.mark.parametrize("size", [7, 105])
+def test_an_epoch_gets_just_the_blocks_that_it_learns_from(spark, size):
+    rows = spark.range(size, numPartitions=1).selectExpr("array(double(id)) x", "double(id) y")
+    blocks, order = shuffled_blocks(rows, 10, seed=3), np.random.default_rng(3).permutation(size)
+    for epoch in (0, 10, 11):
+        wanted = set(order[np.arange(epoch * 10, epoch * 10 + 10) % size])
+        due = [set(np.frombuffer(it.y)) for it in blocks_of_epoch(blocks, epoch, 10).collect()]
+        assert wanted <= set().union(*due) and all(wanted & block for block in due)
