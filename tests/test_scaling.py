@@ -14,6 +14,7 @@ from shelfloom.operators.summaries import distinct_per_key
 from shelfloom.plans.preparation import cleaning, features
 from shelfloom.plans.products.daily import sales_by_product_day
 from shelfloom.sources.tables import Tables
+from shelfloom.streaming.upsert_table import UpsertTable
 from tests.comparing import assert_same_rows
 from tests.sheets import line, write_sheets
 
@@ -161,3 +162,11 @@ def test_an_epoch_gets_just_the_blocks_that_it_learns_from(spark, size):
         wanted = set(order[np.arange(epoch * 10, epoch * 10 + 10) % size])
         due = [set(np.frombuffer(it.y)) for it in blocks_of_epoch(blocks, epoch, 10).collect()]
         assert wanted <= set().union(*due) and all(wanted & block for block in due)
+
+
+def test_a_large_load_meets_the_stored_rows_in_one_join(scattered, tmp_path, written):
+    table = UpsertTable(scattered, str(tmp_path / "ids"), ["id"], "id long", part="id")
+    table.insert_unseen(scattered.range(60), 0)
+    inserted = table.insert_unseen(scattered.range(40, 100), 1)
+    assert sorted(row.id for row in inserted.collect()) == list(range(60, 100))
+    assert plan_of(written[-1]).count("Join") == 1
