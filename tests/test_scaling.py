@@ -170,3 +170,9 @@ def test_a_large_load_meets_the_stored_rows_in_one_join(scattered, tmp_path, wri
     inserted = table.insert_unseen(scattered.range(40, 100), 1)
     assert sorted(row.id for row in inserted.collect()) == list(range(60, 100))
     assert plan_of(written[-1]).count("Join") == 1
+
+
+def test_the_audit_holds_no_whole_input_split(spark, sales_dir, small_tasks):
+    audit = jobs.cleaning_audit(spark, sales_dir)
+    assert_repeats_are_found_after_the_shuffle(plan_of(audit))
+    assert audit.where("sheet = 'channel_lines'").first().repeats == 50
