@@ -85,3 +85,20 @@ def test_history_one_row_back_is_that_of_the_row_before(days):
     expected = daily.with_history(days).select(*own, *before)
     found = daily.with_history(days, back=1).select(*own, *daily.TRAILING_COLUMNS)
     assert sorted(found.collect()) == sorted(expected.collect())
+
+
+@pytest.mark.parametrize(("busy_rows", "most_at_once"), [(0, 1), (10_000, 2)])
+def test_learners_take_turns_on_many_rows(spark, examples, monkeypatch, busy_rows, most_at_once):
+    running, at_once, fit = set(), [], training.fit_pipeline
+
+    def record(task, candidate, rows):
+        running.add(candidate)
+        at_once.append(len(running))
+        model = fit(task, candidate, rows)
+        running.remove(candidate)
+        return model
+
+    monkeypatch.setattr(training, "fit_pipeline", record)
+    monkeypatch.setattr(training, "BUSY_ROWS_PER_CORE", busy_rows)
+    training.train(UNITS, examples, Output(spark))
+    assert len(at_once) == 2 and max(at_once) == most_at_once
