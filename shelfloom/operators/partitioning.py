customer_rfm: count orders in the shuffle that removes repeats

Symptom: customer_rfm shuffled 224 MB for 45 MB of wholesale lines.
Evidence: Removing repeats scattered each order's lines over all tasks (156 MB), so 2.46 million dealer-order pairs had to be shuffled again to count orders (58 MB).
Fix: Shuffle the lines by order and drop repeats there with one sort instead of two hash tables. A first pass over order ids and dates finds very large orders, whose lines are still spread over all tasks.
Effect: at 1 GB of input CPU 806 -> 756 s, shuffle 2.59 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.53 GB, longest task 35 -> 27 s, peak JVM execution memory of a task 218 -> 189 MB; at 6 GB of input CPU 3146 -> 2801 s, shuffle 16.44 -> 8.54 GB, spill 8.25 -> 7.00 GB, read 2.92 -> 3.22 GB, longest task 48 -> 50 s, peak JVM execution memory of a task 973 -> 973 MB; with hot keys, at 1 GB of input CPU 908 -> 765 s, shuffle 2.57 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.54 GB, longest task 42 -> 31 s, peak JVM execution memory of a task 218 -> 187 MB.

@@ -9,12 +9,20 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from shelfloom.functions.arithmetic import row_count
+from shelfloom.operators.joins import overall
 
 # Of compressed input: some 300,000 wholesale lines in Parquet.
 BYTES_PER_TASK = 4 * 2**20
 _LEAST_BYTES_PER_TASK = 2**18
 
+# A key is hot above this share of a task's rows, which is four times an average bucket's.
+HOT_SHARE_OF_TASK = 1 / 8
+_BUCKETS_PER_TASK = 32
+
 
 def spread_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Bring equal keys together, with a task for every ``BYTES_PER_TASK`` that the rows come from.
@@ -30,6 +38,22 @@ def spread_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.repartition(max(math.ceil(size / BYTES_PER_TASK), busy_cores), *keys)
 
 
+def hot_key_condition(rows: DataFrame, key: str) -> Column | None:
+    """A condition that holds for all keys too frequent for :func:`spread_by`; None without any.
+
+    Rows are counted per hash bucket and not per key, so little is shuffled, and only the numbers
+    of the overfull buckets are fetched. The condition also holds for other keys in those buckets.
+    """
+    size = _source_bytes(rows)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = partitions if size is None else size // BYTES_PER_TASK + 1
+    bucket = F.pmod(F.xxhash64(key), F.lit(tasks * _BUCKETS_PER_TASK))
+    buckets = rows.groupBy(bucket.alias("bucket")).agg(row_count("rows"))
+    most_rows = overall(buckets, F.sum("rows")) / tasks * HOT_SHARE_OF_TASK
+    overfull = [row.bucket for row in buckets.where(F.col("rows") > most_rows).collect()]
+    return bucket.isin(overfull) if overfull else None
+
+
 def _source_bytes(rows: DataFrame) -> int | None:
     unknown = rows.sparkSession._jsparkSession.sessionState().conf().defaultSizeInBytes()
     sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()

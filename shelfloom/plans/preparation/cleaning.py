@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfloom import labels
 from shelfloom.functions.arithmetic import at_least, one_if_zero, row_count
 from shelfloom.operators.dedup import first_per_key
-from shelfloom.operators.partitioning import spread_by
+from shelfloom.operators.partitioning import hot_key_condition, spread_by
 from shelfloom.sources import schemas
 from shelfloom.sources.output import Output, figures_of, publish
 from shelfloom.sources.schemas import ROW_NO
@@ -77,16 +77,40 @@ def valid_lines(dated_lines: DataFrame) -> DataFrame:
     return clipped.withColumn("amount", F.when(is_off, computed).otherwise(stated))
 
 
-def cleaned_lines(dated_lines: DataFrame, together: Sequence[str] = LINE_VALUES) -> DataFrame:
+def cleaned_lines(
+    dated_lines: DataFrame, together: Sequence[str] = LINE_VALUES, by_sorting: bool = False
+) -> DataFrame:
     """Valid lines without repeats, each with the ``row_no`` of its first appearance.
 
-    Lines that agree on the values named in ``together`` end up in the same task.
+    Lines that agree on the values named in ``together`` end up in the same task. With
+    ``by_sorting`` a task holds its lines once and not in two hash tables, but holds every copy of
+    a line too, so it is for groups of checked size.
     """
     valid = spread_by(valid_lines(dated_lines), together)
-    first = valid.groupBy(LINE_VALUES).agg(F.min(ROW_NO).alias(ROW_NO))
+    if by_sorting:
+        copies = Window.partitionBy(LINE_VALUES)
+        # Any copy will do, so ``row_no`` is shuffled only for callers that use it.
+        copy_no = F.row_number().over(copies.orderBy(F.lit(0)))
+        numbered = valid.withColumns({ROW_NO: F.min(ROW_NO).over(copies), "copy_no": copy_no})
+        first = numbered.where(F.col("copy_no") == 1)
+    else:
+        first = valid.groupBy(LINE_VALUES).agg(F.min(ROW_NO).alias(ROW_NO))
     return first.select(ROW_NO, *LINE_VALUES)
 
 
+def cleaned_lines_by_order(dated_lines: DataFrame) -> DataFrame:
+    """:func:`cleaned_lines` with the lines of each order shuffled together.
+
+    What they share then compresses in the shuffle, and their orders can be counted where they
+    arrive. A first pass finds orders too large for that, whose lines are spread over all tasks.
+    """
+    is_large = hot_key_condition(dated_lines.dropna(subset="order_id"), "order_id")
+    if is_large is None:
+        return cleaned_lines(dated_lines, ["order_id"], by_sorting=True)
+    usual = cleaned_lines(dated_lines.where(~is_large), ["order_id"], by_sorting=True)
+    return usual.unionByName(cleaned_lines(dated_lines.where(is_large)))
+
+
 def cleaned_products(catalog: DataFrame) -> DataFrame:
     """The catalog with gaps labelled and no negative price."""
     gaps = {

@@ -5,8 +5,10 @@ import re
 import numpy as np
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from shelfloom import jobs
+from shelfloom.definitions import sql_definition
 from shelfloom.ml.neural import blocks_of_epoch, shuffled_blocks
 from shelfloom.ml.quantities import quantity_examples
 from shelfloom.operators import partitioning
@@ -15,7 +17,7 @@ from shelfloom.plans.preparation import cleaning, features
 from shelfloom.plans.products.daily import sales_by_product_day
 from shelfloom.sources.tables import Tables
 from shelfloom.streaming.upsert_table import UpsertTable
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.sheets import line, write_sheets
 
 
@@ -176,3 +178,55 @@ def test_the_audit_holds_no_whole_input_split(spark, sales_dir, small_tasks):
     audit = jobs.cleaning_audit(spark, sales_dir)
     assert_repeats_are_found_after_the_shuffle(plan_of(audit))
     assert audit.where("sheet = 'channel_lines'").first().repeats == 50
+
+
+@pytest.fixture(scope="module")
+def hot_orders_dir(tmp_path_factory):
+    """Small orders with gaps and late repeats, one large order, and one line sent many times."""
+    small = [
+        line(order_id=f"W{no // 3}", customer_id=f"K{no % 7}" if no % 7 else None, qty=str(no))
+        for no in range(900)
+    ]
+    large = [line(order_id="large", qty=str(no)) for no in range(600)]
+    copies = [line(order_id="copied", city=None)] * 300
+    odd = [line(order_id=None), line(order_id=" "), line(order_id=" large", qty="5"), {}]
+    lines = small + large + copies + odd + small[:20] + large[:20]
+    folder = tmp_path_factory.mktemp("hot_orders")
+    return write_sheets(folder, channel_lines=lines, product_catalog=[{"product_id": "X1"}])
+
+
+def shuffle_keys(rows):
+    return re.findall(r"Exchange hashpartitioning\((.*), \d+\), [A-Z]", plan_of(rows))
+
+
+def test_dealer_tiers_shuffle_their_orders_once(spark, sales_dir, written, small_tasks):
+    assert jobs.customer_rfm(spark, sales_dir).count() == 7
+    assert shuffle_keys(written[0]) == ["customer_id", "order_id"]
+    assert "row_no" not in plan_of(written[0])
+
+
+@pytest.mark.parametrize("folder", ["sales_dir", "hot_orders_dir", "awkward_dir", "empty_dir"])
+def test_cleaning_by_order_gives_the_same_lines(scattered, request, folder):
+    lines = Tables(scattered, request.getfixturevalue(folder)).dated_lines()
+    assert_same_rows(cleaning.cleaned_lines_by_order(lines), cleaning.cleaned_lines(lines))
+
+
+def test_only_large_orders_are_spread_over_tasks(scattered, hot_orders_dir, small_tasks):
+    lines = cleaning.cleaned_lines_by_order(Tables(scattered, hot_orders_dir).dated_lines())
+    placed = lines.select("order_id", F.spark_partition_id().alias("task")).toPandas()
+    tasks = placed.groupby("order_id").task.nunique()
+    assert tasks["large"] > 1 and (tasks == 1).mean() > 0.9
+
+
+def test_dealer_tiers_count_a_spread_order_once(scattered, hot_orders_dir, small_tasks):
+    scores = jobs.customer_rfm(scattered, hot_orders_dir)
+    assert_matches_sql(scores, sql_definition("customer_rfm"), hot_orders_dir)
+
+
+@pytest.mark.parametrize("hot", [-1, None])
+def test_hot_keys_are_found_in_input_of_unknown_size(scattered, hot):
+    keys = scattered.sparkContext.parallelize([(key,) for key in [*range(4000), *[hot] * 1000]], 2)
+    rows = scattered.createDataFrame(keys, "id int")
+    others = rows.where(~partitioning.hot_key_condition(rows, "id"))
+    assert 3900 < others.count() <= 4000 and others.where(F.col("id").eqNullSafe(hot)).isEmpty()
+    assert partitioning.hot_key_condition(others, "id") is None
