@@ -230,3 +230,14 @@ def test_hot_keys_are_found_in_input_of_unknown_size(scattered, hot):
     others = rows.where(~partitioning.hot_key_condition(rows, "id"))
     assert 3900 < others.count() <= 4000 and others.where(F.col("id").eqNullSafe(hot)).isEmpty()
     assert partitioning.hot_key_condition(others, "id") is None
+
+
+def test_the_inventory_plan_shuffles_lines_by_order(spark, sales_dir, written, small_tasks):
+    (item,) = jobs.inventory_adjustment_plan(spark, sales_dir).collect()
+    assert item.forecast_qty == pytest.approx(300 * 30 / 365)
+    assert [keys for keys in shuffle_keys(written[0]) if "order_id" in keys] == ["order_id"]
+
+
+def test_the_inventory_plan_counts_spread_lines_once(scattered, hot_orders_dir, small_tasks):
+    plan = jobs.inventory_adjustment_plan(scattered, hot_orders_dir)
+    assert_matches_sql(plan, sql_definition("inventory_adjustment_plan"), hot_orders_dir)
