@@ -13,6 +13,7 @@ from shelfloom.ml.neural import blocks_of_epoch, shuffled_blocks
 from shelfloom.ml.quantities import quantity_examples
 from shelfloom.operators import partitioning
 from shelfloom.operators.summaries import distinct_per_key
+from shelfloom.plans.inventory.items import online_items
 from shelfloom.plans.preparation import cleaning, features
 from shelfloom.plans.products.daily import sales_by_product_day
 from shelfloom.sources.tables import Tables
@@ -241,3 +242,30 @@ def test_the_inventory_plan_shuffles_lines_by_order(spark, sales_dir, written, s
 def test_the_inventory_plan_counts_spread_lines_once(scattered, hot_orders_dir, small_tasks):
     plan = jobs.inventory_adjustment_plan(scattered, hot_orders_dir)
     assert_matches_sql(plan, sql_definition("inventory_adjustment_plan"), hot_orders_dir)
+
+
+def test_the_inventory_shuffles_titles_of_stocked_listings_only(scattered, awkward_dir, written):
+    jobs.inventory_table_build(scattered, awkward_dir)
+    before_shuffle = plan_of(written[0]).rpartition("partial_min_by(title")[2]
+    assert re.search("BroadcastHashJoin.*LeftSemi", before_shuffle.partition("FileScan")[0], re.S)
+
+
+def test_stocked_listings_are_ranked_by_their_first_snapshot_in_each_shop(scattered, tmp_path):
+    cells = [
+        (None, "S1", "no id", 99),
+        ("grown", "S1", "first", 1),
+        ("grown", "S1", "later", 90),
+        ("shared", "S1", "weaker shop", 2),
+        (" shared", None, None, 8),
+        ("shared", None, "later", 70),
+        ("tied", "S1", "earlier", 5),
+        ("tied", "S1", "earlier", 5),
+        ("tied", "S2", "other shop", 5),
+        ("also tied", "S1", "too late", 5),
+        ("uncounted", "S1", "no sales", None),
+    ]
+    snapshots = [dict(zip(("listing_id", "shop", "title", "sale_count"), it)) for it in cells]
+    tables = Tables(scattered, write_sheets(tmp_path, listing_snapshots=snapshots))
+    items = online_items(cleaning.cleaned_listings(tables.snapshots()), count=2)
+    stocked = sorted(items.select("product_id", "product_name", "total_qty").collect())
+    assert stocked == [("TB-shared", "未知商品", 8), ("TB-tied", "earlier", 5)]
